@@ -1,0 +1,65 @@
+"""Approximate frequent items with mergeable Misra-Gries summaries.
+
+Each partition summarizes its items into at most ``k`` counters (Misra and
+Gries, 1982; merge rule of Agarwal et al., 2012); the summaries, at most
+``k`` rows per partition, are shuffled and merged instead of the items. Every
+estimate undercounts by at most ``N / (k + 1)`` for ``N`` items, so any item
+whose share exceeds ``1 / (k + 1)`` is kept.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Keep the ``k`` largest counters after subtracting the (k+1)-th largest."""
+    if len(counts) <= k:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="mergesort")
+    cut = ordered.iloc[k]
+    kept = ordered.iloc[:k] - cut
+    return kept[kept > 0]
+
+
+def frequent_items(df: DataFrame, column: str, k: int = 200) -> DataFrame:
+    """``(item, count)`` estimates for the frequent non-null values of ``column``.
+
+    ``count`` is at most the true count and at least the true count minus
+    ``N / (k + 1)``.
+    """
+    items = df.select(F.col(column).alias("item")).filter(F.col("item").isNotNull())
+    item_type = items.schema["item"].dataType.simpleString()
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = pd.Series(dtype="int64")
+        for batch in batches:
+            total = total.add(batch["item"].value_counts(), fill_value=0).astype("int64")
+            total = _reduce(total, k)
+        yield pd.DataFrame({"item": total.index, "count": total.values.astype("int64")})
+
+    partial = items.mapInPandas(summarize, f"item {item_type}, count bigint")
+    merged = partial.groupBy("item").agg(F.sum("count").alias("count"))
+    # The (k+1)-th largest merged counter, as a scalar subquery.
+    cut = (
+        merged.orderBy(F.col("count").desc())
+        .limit(k + 1)
+        .agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)))
+        .scalar()
+    )
+    return merged.select("item", (F.col("count") - cut).alias("count")).filter(F.col("count") > 0)
+
+
+def approx_top_violation_codes(df: DataFrame, n: int = 20, k: int = 200) -> DataFrame:
+    """Up to ``n`` most frequent violation codes with approximate counts, highest first."""
+    codes = df.select(F.explode("violation_num_list").alias("code"))
+    return (
+        frequent_items(codes, "code", k)
+        .select(F.col("item").cast("int").alias("code"), F.col("count").cast("bigint").alias("count"))
+        .orderBy(F.col("count").desc(), F.col("code").asc())
+        .limit(n)
+    )

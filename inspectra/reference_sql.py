@@ -1,0 +1,42 @@
+"""Reference SQL (DuckDB dialect) stating what each query returns, for tests.
+
+Each ``.sql`` file beside the code it checks is one query over views named
+after the input tables. Files that read the cleaned table refer to
+``clean_inspections`` and ``filter_inspections``; :func:`reference_sql`
+prefixes them with those definitions as common table expressions.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_PACKAGES = ["inspectra.plans", "inspectra.operators", "inspectra.functions"]
+_BASES = ["clean_inspections", "filter_inspections"]
+
+
+def _sql_files() -> dict[str, str]:
+    found: dict[str, str] = {}
+    for package in _PACKAGES:
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql"):
+                found[entry.name[:-4]] = entry.read_text(encoding="utf-8").strip().rstrip(";")
+    return found
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to a complete DuckDB statement."""
+    texts = _sql_files()
+    out: dict[str, str] = {}
+    for name, body in texts.items():
+        needed = [b for b in _BASES if b != name and b in body and b in texts]
+        if "filter_inspections" in needed and "clean_inspections" not in needed:
+            needed.insert(0, "clean_inspections")
+        if needed:
+            ctes = ",\n".join(f"{b} AS (\n{texts[b]}\n)" for b in _BASES if b in needed)
+            if body.lstrip()[:5].upper() == "WITH ":
+                out[name] = f"WITH {ctes},\n{body.lstrip()[5:]}"
+            else:
+                out[name] = f"WITH {ctes}\n{body}"
+        else:
+            out[name] = body
+    return out
