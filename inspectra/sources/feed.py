@@ -63,7 +63,7 @@ def _rows(records: list[dict], offset: int) -> Iterator[tuple]:
 def read_page(options: dict[str, str], page: FeedPage) -> Iterator[tuple]:
     transport = make_transport(options)
     retries = int(options.get("retries", "3"))
-    page_size = int(options.get("pageSize", DEFAULT_PAGE_SIZE))
+    page_size = int(options.get("pagesize", DEFAULT_PAGE_SIZE))
     offset, limit = page.offset, page.limit
     while True:
         records = fetch_with_retry(transport, offset, limit, retries)
@@ -80,15 +80,20 @@ def read_page(options: dict[str, str], page: FeedPage) -> Iterator[tuple]:
         limit = page_size
 
 
+def _lower_keys(options) -> dict[str, str]:
+    """Spark hands options over case-insensitively; keep them under lower-case keys."""
+    return {str(k).lower(): v for k, v in dict(options).items()}
+
+
 class FeedPageReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
-        self.options = dict(options)
+        self.options = _lower_keys(options)
 
     def partitions(self) -> list[FeedPage]:
-        page_size = int(self.options.get("pageSize", DEFAULT_PAGE_SIZE))
+        page_size = int(self.options.get("pagesize", DEFAULT_PAGE_SIZE))
         retries = int(self.options.get("retries", "3"))
         transport = make_transport(self.options)
-        cap = self.options.get("maxRecords")
+        cap = self.options.get("maxrecords")
         total = probe_total(transport, retries)
         if cap is not None:
             return plan_pages(0, min(total, int(cap)), page_size, open_ended=False)
@@ -100,7 +105,7 @@ class FeedPageReader(DataSourceReader):
 
 class FeedStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
-        self.options = dict(options)
+        self.options = _lower_keys(options)
 
     def initialOffset(self) -> dict:
         return {"next": 0}
@@ -110,7 +115,7 @@ class FeedStreamReader(DataSourceStreamReader):
         return {"next": probe_total(make_transport(self.options), retries)}
 
     def partitions(self, start: dict, end: dict) -> list[FeedPage]:
-        page_size = int(self.options.get("pageSize", DEFAULT_PAGE_SIZE))
+        page_size = int(self.options.get("pagesize", DEFAULT_PAGE_SIZE))
         return plan_pages(int(start["next"]), int(end["next"]), page_size, open_ended=False)
 
     def read(self, partition: FeedPage) -> Iterator[tuple]:

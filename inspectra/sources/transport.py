@@ -73,9 +73,10 @@ class HttpFeedTransport:
 
 def make_transport(options: dict[str, str]):
     """Build the transport named by the ``transport`` option (``parquet`` or ``http``)."""
+    options = {str(k).lower(): v for k, v in options.items()}
     kind = options.get("transport", "parquet")
     if kind == "parquet":
-        visible = options.get("visibleRecords")
+        visible = options.get("visiblerecords")
         return ParquetFeedTransport(options["path"], int(visible) if visible else None)
     if kind == "http":
         return HttpFeedTransport(options["url"], options.get("order", ":id"), float(options.get("timeout", "60")))
