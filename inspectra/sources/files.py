@@ -12,7 +12,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from inspectra.schema import INSPECTIONS_SCHEMA, RAW_SCHEMA
 
 # CSV options that keep text exactly: quotes doubled, outer spaces kept,
-# multi-line values allowed, and only an unquoted empty field read as null.
+# multi-line values allowed. Null is written as an unquoted empty field and
+# empty text as a quoted one (""). On reading, the parser already returns
+# null for an unquoted empty field; the null marker is set to a NUL
+# character so that a quoted "" stays empty text.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -20,11 +23,11 @@ _CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+_CSV_WRITE_OPTIONS = {**_CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000"}
 
 _LIST_COLUMNS = {"violations_list": "array<string>", "violation_num_list": "array<int>"}
 
@@ -59,7 +62,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType = RAW_SCHEMA, a
 def export_inspections_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write inspections as CSV with a header; list columns become JSON list text."""
     out = df.withColumns({c: F.to_json(F.col(c)) for c in _LIST_COLUMNS if c in df.columns})
-    out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**_CSV_WRITE_OPTIONS).csv(path)
 
 
 def restore_list(c: str, element_type: str) -> F.Column:
@@ -73,7 +76,7 @@ def read_inspections_csv(spark: SparkSession, path: str) -> DataFrame:
     text_schema = StructType(
         [f if f.name not in _LIST_COLUMNS else StructField(f.name, StringType(), True) for f in INSPECTIONS_SCHEMA.fields]
     )
-    raw = spark.read.schema(text_schema).options(**_CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(text_schema).options(**_CSV_READ_OPTIONS).csv(path)
     return raw.withColumns({c: restore_list(c, t) for c, t in _LIST_COLUMNS.items()}).withColumn(
         "violations", F.when(F.col("violations") != "", F.col("violations"))
     )
