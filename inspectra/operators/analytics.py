@@ -133,14 +133,19 @@ def zip_result_crosstab(df: DataFrame, results: Sequence[str] | None = None) ->
     """Counts per padded ZIP and result: one column per result, gaps as 0, plus ``total_inspections``.
 
     Rows without a ZIP or a result are left out. With ``results`` given, only
-    those results get columns, but the total still counts every result.
+    those results get columns, but the total still counts every result. All
+    counts come from one grouped aggregation (conditional counts rather than
+    a pivot plus a separate total), so the rows are read and shuffled once.
+    Without ``results`` the distinct results are listed first (a small
+    aggregate) to fix the columns.
     """
-    rows = df.filter(F.col("zip").isNotNull() & F.col("results").isNotNull()).withColumn("zip", pad_zip(F.col("zip")))
+    rows = df.filter(F.col("zip").isNotNull() & F.col("results").isNotNull())
     if results is None:
         results = [r["results"] for r in rows.select("results").distinct().orderBy("results").collect()]
-    wide = rows.groupBy("zip").pivot("results", list(results)).agg(F.count(F.lit(1))).na.fill(0, subset=list(results))
-    totals = rows.groupBy("zip").agg(F.count(F.lit(1)).alias("total_inspections"))
-    return wide.join(totals, "zip")
+    counts = [F.count_if(F.col("results") == F.lit(r)).cast("bigint").alias(r) for r in results]
+    return rows.groupBy(pad_zip(F.col("zip")).alias("zip")).agg(
+        *counts, F.count(F.lit(1)).alias("total_inspections")
+    )
 
 
 def zip_result_percent(crosstab: DataFrame, results: Sequence[str]) -> DataFrame:

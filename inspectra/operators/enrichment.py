@@ -136,12 +136,10 @@ def geocode_lookup(requests: DataFrame, cache: DataFrame) -> DataFrame:
 
 def zip_centroid_join(summary: DataFrame, centroids: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Attach centroids to per-ZIP rows; ZIPs without a centroid with coordinates are dropped."""
-    known, rows = materialize(
-        centroids.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-            "zip", "latitude", "longitude"
-        )
+    known = centroids.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "zip", "latitude", "longitude"
     )
-    side = F.broadcast(known) if rows <= max_rows else known
+    side = F.broadcast(known) if centroids.count() <= max_rows else known
     return summary.join(side, "zip", "inner")
 
 

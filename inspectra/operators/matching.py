@@ -20,7 +20,7 @@ from inspectra.functions.similarity import (
     normalize_canonical,
     normalize_raw_city,
 )
-from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join, materialize
+from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 
 DEFAULT_THRESHOLD = 80
 # Largest vocabulary that is broadcast; a longer one is joined by length band with a shuffle.
@@ -52,9 +52,14 @@ def _score(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _vocabulary_side(vocabulary: DataFrame) -> DataFrame:
-    vocab, rows = materialize(vocabulary)
-    return F.broadcast(vocab) if rows <= MAX_VOCABULARY_ROWS else vocab
+def _vocabulary_side(vocabulary: DataFrame, city_names: DataFrame) -> DataFrame:
+    """Broadcast the prepared vocabulary when the name table is within the size limit.
+
+    The limit is checked on the name table itself (a metadata count for a
+    stored table), since preparing it adds at most a bounded number of rows
+    per name.
+    """
+    return F.broadcast(vocabulary) if city_names.count() <= MAX_VOCABULARY_ROWS else vocabulary
 
 
 def city_similarity(feed: DataFrame, city_names: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def city_similarity(feed: DataFrame, city_names: DataFrame) -> DataFrame:
     so its size is the number of distinct raw cities times the vocabulary.
     """
     cities = distinct_raw_cities(feed)
-    vocab = _vocabulary_side(prepare_vocabulary(city_names))
+    vocab = _vocabulary_side(prepare_vocabulary(city_names), city_names)
     pairs = cities.join(vocab, how="inner", on=F.lit(True))
     return _score(pairs).select("raw_city", "ordinal", "score")
 
@@ -96,14 +101,25 @@ def city_map(feed: DataFrame, city_names: DataFrame, threshold: float = DEFAULT_
     cities = distinct_raw_cities(feed)
     vocab = prepare_vocabulary(city_names)
     if 0 < threshold < 200:
-        pairs = cities.join(_vocabulary_side(_length_bands(vocab, threshold)), "raw_len")
+        pairs = cities.join(_vocabulary_side(_length_bands(vocab, threshold), city_names), "raw_len")
     else:
-        pairs = cities.join(_vocabulary_side(vocab), how="inner", on=F.lit(True))
-    scored = _score(pairs).filter(F.lit(200) * F.col("lcs") >= F.lit(threshold) * (F.col("raw_len") + F.col("norm_len")))
+        pairs = cities.join(_vocabulary_side(vocab, city_names), how="inner", on=F.lit(True))
+    # The threshold test rides inside the maximum instead of filtering the
+    # pairs, so the LCS is evaluated once per pair (a filter would be pushed
+    # into the join condition and evaluated again for the projection).
+    scored = _score(pairs).withColumn(
+        "qualifies", F.lit(200) * F.col("lcs") >= F.lit(threshold) * (F.col("raw_len") + F.col("norm_len"))
+    )
     best = scored.groupBy("raw_city").agg(
-        F.max(F.struct(F.col("score"), (-F.col("ordinal")).alias("neg_ordinal"), F.col("canonical"))).alias("best")
+        F.max(
+            F.struct(
+                F.col("qualifies"), F.col("score"), (-F.col("ordinal")).alias("neg_ordinal"), F.col("canonical")
+            )
+        ).alias("best")
+    )
+    return best.filter(F.col("best.qualifies")).select(
+        "raw_city", F.col("best.canonical").alias("city"), F.col("best.score").alias("score")
     )
-    return best.select("raw_city", F.col("best.canonical").alias("city"), F.col("best.score").alias("score"))
 
 
 def fuzzy_standardize_cities(

@@ -431,4 +431,18 @@ def streaming_clean_append(spark: SparkSession, tables_dir: str, page_size: int
     )
 
 
+
+def zip_result_map(spark: SparkSession, tables_dir: str, results: Sequence[str] = DEFAULT_OUTCOMES) -> DataFrame:
+    """The table behind the ZIP map: per padded ZIP of the filtered rows, each outcome's share.
+
+    One column per listed outcome holds its percent of the ZIP's rows with a
+    result (to one decimal, half to even); ``total_inspections`` counts every
+    row with a result, listed or not; the ZIP's centroid is attached and ZIPs
+    without one are dropped.
+    """
+    crosstab = analytics.zip_result_crosstab(filter_inspections(spark, tables_dir), results)
+    percent = analytics.zip_result_percent(crosstab, results)
+    return enrichment.zip_centroid_join(percent, table(spark, tables_dir, "zip_centroids"))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

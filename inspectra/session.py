@@ -34,11 +34,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
-
-    A reliable checkpoint survives the loss of any executor, unlike a cached
-    or locally checkpointed frame.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialize ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    The result has no lineage to recompute: it survives the loss of any
+    executor, unlike a cached or locally checkpointed frame. Writing Parquet
+    computes the frame once (an RDD checkpoint computes it twice unless it is
+    cached first), and the files carry row counts and column statistics, so
+    a later ``count()`` or size check reads only their footers.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
-from inspectra.schema import FEED_FIELDS, RAW_SCHEMA
+from inspectra.schema import RAW_SCHEMA
 from inspectra.sources.transport import FeedPageError, fetch_with_retry, make_transport, probe_total
 
 DEFAULT_PAGE_SIZE = 290_342
@@ -55,26 +55,33 @@ def plan_pages(start: int, end: int, page_size: int, open_ended: bool) -> list[F
     return pages
 
 
-def _rows(records: list[dict], offset: int) -> Iterator[tuple]:
-    for i, record in enumerate(records):
-        yield (offset + i, *[None if record.get(f) is None else str(record.get(f)) for f in FEED_FIELDS])
+def _with_positions(table, offset: int):
+    """Prepend ``ingest_seq`` (offset plus position in the page) to a page's Arrow table."""
+    import numpy as np
+    import pyarrow as pa
 
+    seq = pa.array(np.arange(offset, offset + table.num_rows, dtype="int64"))
+    return table.add_column(0, pa.field("ingest_seq", pa.int64(), nullable=False), seq)
 
-def read_page(options: dict[str, str], page: FeedPage) -> Iterator[tuple]:
+
+def read_page(options: dict[str, str], page: FeedPage) -> Iterator:
+    """Arrow record batches of one planned page (and, for the last page, any pages after it)."""
     transport = make_transport(options)
     retries = int(options.get("retries", "3"))
     page_size = int(options.get("pagesize", DEFAULT_PAGE_SIZE))
     offset, limit = page.offset, page.limit
     while True:
-        records = fetch_with_retry(transport, offset, limit, retries)
-        if len(records) > limit:
-            raise FeedPageError(f"page at offset {offset} returned {len(records)} records for a limit of {limit}")
-        if not page.last and len(records) < limit:
+        table = fetch_with_retry(transport, offset, limit, retries, arrow=True)
+        got = table.num_rows
+        if got > limit:
+            raise FeedPageError(f"page at offset {offset} returned {got} records for a limit of {limit}")
+        if not page.last and got < limit:
             raise FeedPageError(
-                f"page at offset {offset} returned {len(records)} of {limit} planned records; the feed changed while read"
+                f"page at offset {offset} returned {got} of {limit} planned records; the feed changed while read"
             )
-        yield from _rows(records, offset)
-        if not page.last or len(records) < limit:
+        if got:
+            yield from _with_positions(table, offset).to_batches()
+        if not page.last or got < limit:
             return
         offset += limit
         limit = page_size
@@ -99,7 +106,7 @@ class FeedPageReader(DataSourceReader):
             return plan_pages(0, min(total, int(cap)), page_size, open_ended=False)
         return plan_pages(0, total, page_size, open_ended=True)
 
-    def read(self, partition: FeedPage) -> Iterator[tuple]:
+    def read(self, partition: FeedPage) -> Iterator:
         yield from read_page(self.options, partition)
 
 
@@ -118,7 +125,7 @@ class FeedStreamReader(DataSourceStreamReader):
         page_size = int(self.options.get("pagesize", DEFAULT_PAGE_SIZE))
         return plan_pages(int(start["next"]), int(end["next"]), page_size, open_ended=False)
 
-    def read(self, partition: FeedPage) -> Iterator[tuple]:
+    def read(self, partition: FeedPage) -> Iterator:
         yield from read_page(self.options, partition)
 
     def commit(self, end: dict) -> None:

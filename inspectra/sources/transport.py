@@ -33,7 +33,9 @@ class ParquetFeedTransport:
         self.path = path
         self.visible_records = visible_records
 
-    def fetch(self, offset: int, limit: int) -> list[dict[str, Any]]:
+    def fetch_arrow(self, offset: int, limit: int):
+        """The page as an Arrow table of the feed fields, in feed order."""
+        import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
@@ -41,13 +43,15 @@ class ParquetFeedTransport:
         if self.visible_records is not None:
             end = min(end, self.visible_records)
         if end <= offset:
-            return []
+            return pa.table({f: pa.array([], pa.string()) for f in FEED_FIELDS})
         dataset = ds.dataset(self.path, format="parquet")
         seq = pc.field("ingest_seq")
         table = dataset.to_table(columns=["ingest_seq", *FEED_FIELDS], filter=(seq >= offset) & (seq < end))
-        table = table.sort_by("ingest_seq")
-        rows = table.to_pylist()
-        return [{k: v for k, v in row.items() if k != "ingest_seq" and v is not None} for row in rows]
+        return table.sort_by("ingest_seq").select(FEED_FIELDS)
+
+    def fetch(self, offset: int, limit: int) -> list[dict[str, Any]]:
+        rows = self.fetch_arrow(offset, limit).to_pylist()
+        return [{k: v for k, v in row.items() if v is not None} for row in rows]
 
 
 class HttpFeedTransport:
@@ -83,11 +87,29 @@ def make_transport(options: dict[str, str]):
     raise ValueError(f"unknown feed transport {kind!r}")
 
 
-def fetch_with_retry(transport, offset: int, limit: int, retries: int = 3, backoff: float = 0.5) -> list[dict]:
+def page_as_arrow(transport, offset: int, limit: int):
+    """One page as an Arrow table of the sixteen feed fields as text."""
+    import pyarrow as pa
+
+    if hasattr(transport, "fetch_arrow"):
+        table = transport.fetch_arrow(offset, limit)
+    else:
+        records = transport.fetch(offset, limit)
+        if not isinstance(records, list):
+            raise FeedPageError(f"page at offset {offset} is not a list of records")
+        table = pa.table(
+            {f: pa.array([None if r.get(f) is None else str(r.get(f)) for r in records], pa.string()) for f in FEED_FIELDS}
+        )
+    return table.select(FEED_FIELDS).cast(pa.schema([(f, pa.string()) for f in FEED_FIELDS]))
+
+
+def fetch_with_retry(transport, offset: int, limit: int, retries: int = 3, backoff: float = 0.5, arrow: bool = False):
     """Fetch one page, retrying with exponential backoff; raise :class:`FeedPageError` at the end."""
     last: Exception | None = None
     for attempt in range(retries + 1):
         try:
+            if arrow:
+                return page_as_arrow(transport, offset, limit)
             return transport.fetch(offset, limit)
         except Exception as exc:  # any transport failure is retried, then reported
             last = exc

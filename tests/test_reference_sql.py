@@ -65,6 +65,7 @@ JOBS = {
     "streaming_clean_append": jobs.streaming_clean_append,
     "stream_daily_results": jobs.stream_daily_results,
     "geocode_coverage": jobs.geocode_coverage,
+    "zip_result_map": jobs.zip_result_map,
 }
 
 SQL = reference_sql()
