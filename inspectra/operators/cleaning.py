@@ -104,14 +104,14 @@ def with_inspection_date(df: DataFrame, column: str = "inspection_date") -> Data
     return df.withColumn(column, parse_feed_date(F.col(column)))
 
 
-def zip_backfill(df: DataFrame, fixes: DataFrame) -> DataFrame:
+def zip_backfill(df: DataFrame, fixes: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
     """Fill a null ZIP from hand-kept address corrections.
 
     An address whose correction rows all agree on one ZIP supplies it (exact
     address text; repeated rows count once). Other addresses leave the ZIP null.
     Run it before ZIP parsing.
     """
-    from inspectra.operators.joins import lookup_join
+    from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
 
     agreed = (
         fixes.groupBy("address")
@@ -119,5 +119,6 @@ def zip_backfill(df: DataFrame, fixes: DataFrame) -> DataFrame:
         .filter(F.col("_fix_n") == 1)
         .select("address", "_fix_zip")
     )
-    joined = lookup_join(df, agreed, ["address"], "left", salt_from=["ingest_seq"])
+    limit = DEFAULT_MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    joined = lookup_join(df, agreed, ["address"], "left", salt_from=["ingest_seq"], max_broadcast_rows=limit)
     return joined.withColumn("zip", F.coalesce(F.col("zip"), F.col("_fix_zip"))).drop("_fix_zip")

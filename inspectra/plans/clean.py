@@ -34,6 +34,7 @@ from inspectra.operators.cleaning import (
     zip_backfill,
 )
 from inspectra.operators.enrichment import backfill_coordinates, geocode_cache, with_address_key
+from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
 from inspectra.operators.matching import DEFAULT_THRESHOLD, city_map, fuzzy_standardize_cities
 from inspectra.functions.numbers import to_whole_number
 from inspectra.schema import FEED_FIELDS, INSPECTION_COLUMNS, INSPECTIONS_SCHEMA
@@ -57,6 +58,7 @@ def clean_rows(
     mapping: DataFrame,
     cache: DataFrame,
     zip_fixes: DataFrame | None = None,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Apply the row rules after deduplication.
 
@@ -65,6 +67,8 @@ def clean_rows(
     :func:`~inspectra.operators.enrichment.geocode_cache` output. The result
     keeps helper columns (``ingest_seq``, ``raw_city``, ``city_score``,
     ``raw_latitude``, ``raw_longitude``, ``address_key``, ``backfilled``).
+    Lookups with more than ``max_broadcast_rows`` rows are joined by salted
+    shuffle joins instead of broadcasts.
     """
     x = coalesce_names(first)
     x = x.filter(license_kept(F.col("license_number"))).withColumn(
@@ -73,12 +77,12 @@ def clean_rows(
     x = with_facility_clean(x.filter(F.col("facility_type").isNotNull()))
     x = x.filter(F.col("risk").isNotNull())
     x = x.filter(F.col("state") == F.lit("IL"))
-    x = fuzzy_standardize_cities(x, mapping)
+    x = fuzzy_standardize_cities(x, mapping, max_broadcast_rows=max_broadcast_rows)
     if zip_fixes is not None:
-        x = zip_backfill(x, zip_fixes)
+        x = zip_backfill(x, zip_fixes, max_broadcast_rows)
     x = x.filter(F.col("zip").isNotNull()).withColumn("zip", stored_zip(F.col("zip")))
     x = x.withColumnsRenamed({"latitude": "raw_latitude", "longitude": "raw_longitude"})
-    x = backfill_coordinates(with_address_key(x), cache)
+    x = backfill_coordinates(with_address_key(x), cache, max_broadcast_rows)
     x = with_inspection_date(x)
     x = x.filter(result_kept(F.col("results")))
     entries = split_violations(F.col("violations"))
@@ -98,11 +102,12 @@ def clean_inspections_detail(
     replies: DataFrame,
     zip_fixes: DataFrame | None = None,
     threshold: float = DEFAULT_THRESHOLD,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Cleaned inspections with the helper columns of :func:`clean_rows`."""
     raw = raw_records(feed)
     mapping = city_map(raw, city_names, threshold)
-    return clean_rows(first_copies(raw), mapping, geocode_cache(replies), zip_fixes)
+    return clean_rows(first_copies(raw), mapping, geocode_cache(replies), zip_fixes, max_broadcast_rows)
 
 
 def to_table_schema(df: DataFrame) -> DataFrame:

@@ -375,11 +375,15 @@ def csv_export_reload(spark: SparkSession, tables_dir: str, path: str | None = N
 
 
 def raw_json_roundtrip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Raw records saved as JSON lines and as one JSON array file, each read back and tagged."""
+    """Raw records saved as JSON lines and as JSON array files, each read back and tagged.
+
+    The array form writes one self-contained JSON array file per partition,
+    so no single task has to hold the whole feed.
+    """
     base = path or work_dir(spark, "raw-json")
     raw = raw_records(feed(spark, tables_dir))
     files.write_json_lines(raw, f"{base}/lines")
-    files.write_json_arrays(raw.coalesce(1), f"{base}/array")
+    files.write_json_arrays(raw, f"{base}/array")
     lines = files.read_json(spark, f"{base}/lines").withColumn("form", F.lit("lines"))
     array = files.read_json(spark, f"{base}/array", array=True).withColumn("form", F.lit("array"))
     return lines.unionByName(array).select("form", "ingest_seq", *FEED_FIELDS)

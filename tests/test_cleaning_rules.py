@@ -135,3 +135,15 @@ def test_result_independent_of_partitioning(spark):
     one = sorted(map(tuple, clean_inspections(records.coalesce(1), vocabulary(spark), replies(spark, [])).collect()))
     many = sorted(map(tuple, clean_inspections(records.repartition(7), vocabulary(spark), replies(spark, [])).collect()))
     assert one == many
+
+
+def test_salted_fallback_gives_the_same_rows(spark, data_root):
+    tables = f"{data_root}/odd"
+    feed_df = spark.read.parquet(f"{tables}/inspection_feed.parquet")
+    names = spark.read.parquet(f"{tables}/city_names.parquet")
+    geo = spark.read.parquet(f"{tables}/geocode_replies.parquet")
+    fixes = spark.read.parquet(f"{tables}/zip_fixes.parquet")
+    broadcast = clean_inspections_detail(feed_df, names, geo, fixes)
+    salted = clean_inspections_detail(feed_df, names, geo, fixes, max_broadcast_rows=0)
+    cols = [f.name for f in INSPECTIONS_SCHEMA.fields] + ["backfilled"]
+    assert sorted(map(tuple, broadcast.select(cols).collect())) == sorted(map(tuple, salted.select(cols).collect()))
