@@ -176,3 +176,46 @@ def approx_distinct_licenses_by_zip(df: DataFrame, relative_error: float = 0.01)
         .groupBy(pad_zip(F.col("zip")).alias("zip"))
         .agg(F.approx_count_distinct("license_number", rsd=relative_error).cast("bigint").alias("licenses"))
     )
+
+
+def violation_trend_by_year(df: DataFrame) -> DataFrame:
+    """``(year, code, count)``: occurrences of each violation code per inspection year (repeats count)."""
+    return (
+        df.filter(F.col("inspection_date").isNotNull())
+        .select(F.year("inspection_date").cast("int").alias("year"), F.explode("violation_num_list").alias("code"))
+        .filter(F.col("code").isNotNull())
+        .groupBy("year", "code")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+
+
+def reinspection_lag(df: DataFrame) -> DataFrame:
+    """Per failed inspection: the same license's next inspection date and the days until it.
+
+    ``(inspection_id, license_number, inspection_date, next_inspection_date, days)``;
+    the next date is the earliest inspection of the license strictly after
+    the failed one (any result), null when there is none. Rows without a
+    license or a date are left out.
+
+    The "next date" is found on the distinct ``(license, date)`` pairs rather
+    than on the inspections: a license has at most one pair per calendar
+    day, so even a facility holding a third of all rows yields a small
+    window partition. The pairs are then joined back to the failed
+    inspections, with salting when they are too many to broadcast.
+    """
+    from inspectra.operators.joins import lookup_join
+    from pyspark.sql import Window
+
+    dated = df.filter(F.col("license_number").isNotNull() & F.col("inspection_date").isNotNull())
+    days = dated.select("license_number", "inspection_date").distinct()
+    following = Window.partitionBy("license_number").orderBy("inspection_date")
+    nexts = days.withColumn("next_inspection_date", F.lead("inspection_date").over(following))
+    failed = dated.filter(is_failure(F.col("results"))).select("inspection_id", "license_number", "inspection_date")
+    joined = lookup_join(failed, nexts, ["license_number", "inspection_date"], "left", salt_from=["inspection_id"])
+    return joined.select(
+        "inspection_id",
+        "license_number",
+        "inspection_date",
+        "next_inspection_date",
+        F.datediff("next_inspection_date", "inspection_date").alias("days"),
+    )

@@ -449,4 +449,14 @@ def zip_result_map(spark: SparkSession, tables_dir: str, results: Sequence[str]
     return enrichment.zip_centroid_join(percent, table(spark, tables_dir, "zip_centroids"))
 
 
+def violation_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each violation code per year among the filtered inspections."""
+    return analytics.violation_trend_by_year(filter_inspections(spark, tables_dir))
+
+
+def reinspection_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from each failed inspection to the same license's next inspection."""
+    return analytics.reinspection_lag(clean_inspections(spark, tables_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -66,6 +66,8 @@ JOBS = {
     "stream_daily_results": jobs.stream_daily_results,
     "geocode_coverage": jobs.geocode_coverage,
     "zip_result_map": jobs.zip_result_map,
+    "violation_trend_by_year": jobs.violation_trend_by_year,
+    "reinspection_lag": jobs.reinspection_lag,
 }
 
 SQL = reference_sql()
