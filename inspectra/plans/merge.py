@@ -47,6 +47,20 @@ def read_published(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(inspections_ddl() + ", epoch bigint").parquet(table_path).select(*INSPECTION_COLUMNS)
 
 
+def merge_log_path(ledger_path: str) -> str:
+    """Where the per-slice merge log of a ledger lives."""
+    return f"{ledger_path.rstrip('/')}-log"
+
+
+def read_merge_log(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """``(epoch, first_seq, last_seq, records, published)``, one row per merged slice."""
+    path = merge_log_path(ledger_path)
+    ddl = "first_seq bigint, last_seq bigint, records bigint, published bigint, epoch bigint"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    return spark.read.schema(ddl).parquet(path)
+
+
 def merge_feed_slice(
     raw_slice: DataFrame,
     epoch: int,
@@ -56,7 +70,11 @@ def merge_feed_slice(
     replies: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> int:
-    """Merge raw feed records (``ingest_seq`` plus feed fields) as ``epoch``; return rows published."""
+    """Merge raw feed records (``ingest_seq`` plus feed fields) as ``epoch``; return rows published.
+
+    Besides the table and the ledger of decided ids, a merge log records the
+    feed positions each slice covered.
+    """
     spark = raw_slice.sparkSession
     raw = raw_slice.select("ingest_seq", *FEED_FIELDS)
     seen = read_ledger(spark, ledger_path, before_epoch=epoch).select(F.col("inspection_id").alias("id"))
@@ -75,4 +93,11 @@ def merge_feed_slice(
         F.lit(epoch).cast("bigint").alias("epoch"),
     )
     ledger.write.mode("overwrite").options(**overwrite).partitionBy("epoch").parquet(ledger_path)
-    return published.count()
+    rows = published.count()
+    log = raw.agg(
+        F.min("ingest_seq").alias("first_seq"),
+        F.max("ingest_seq").alias("last_seq"),
+        F.count(F.lit(1)).alias("records"),
+    ).select("*", F.lit(rows).cast("bigint").alias("published"), F.lit(epoch).cast("bigint").alias("epoch"))
+    log.write.mode("overwrite").options(**overwrite).partitionBy("epoch").parquet(merge_log_path(ledger_path))
+    return rows

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inspectra.plans.clean import clean_inspections
-from inspectra.plans.merge import merge_feed_slice, read_published
+from inspectra.plans.merge import merge_feed_slice, read_merge_log, read_published
 from inspectra.sources.feed import feed_stream
 from inspectra.streaming.daily_results import stream_daily_results
 from inspectra.streaming.ingest import resume_feed_ingest
@@ -88,3 +88,5 @@ def test_merge_replay_is_idempotent(spark, stored_feed, scratch):
     for epoch, part in ((0, first), (1, rest), (1, rest)):
         merge_feed_slice(part, epoch, f"{scratch}/t", f"{scratch}/l", city_names, geo)
     assert store_rows(read_published(spark, f"{scratch}/t")) == store_rows(clean_inspections(raw, city_names, geo))
+    log = {r.epoch: (r.first_seq, r.last_seq, r.records) for r in read_merge_log(spark, f"{scratch}/l").collect()}
+    assert log == {0: (0, 5, 6), 1: (6, 11, 6)}
