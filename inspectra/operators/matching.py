@@ -21,6 +21,7 @@ from inspectra.functions.similarity import (
     normalize_raw_city,
 )
 from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
+from inspectra.session import cpu_partitions
 
 DEFAULT_THRESHOLD = 80
 # Largest vocabulary that is broadcast; a longer one is joined by length band with a shuffle.
@@ -37,9 +38,16 @@ def prepare_vocabulary(city_names: DataFrame) -> DataFrame:
     ).select("ordinal", "canonical", "norm", F.length("norm").alias("norm_len"), char_masks(F.col("norm")).alias("masks"))
 
 
-def distinct_raw_cities(feed: DataFrame, column: str = "city") -> DataFrame:
-    """Distinct non-null raw city texts with their normalized form."""
+def distinct_raw_cities(feed: DataFrame, column: str = "city", partitions: int | None = None) -> DataFrame:
+    """Distinct non-null raw city texts with their normalized form.
+
+    The distinct texts are few bytes but each costs one similarity
+    computation per vocabulary entry, so they are dealt round-robin over
+    ``partitions`` tasks (a fixed count that adaptive execution does not
+    coalesce) instead of the one or two partitions their byte size would get.
+    """
     cities = feed.select(F.col(column).alias("raw_city")).filter(F.col("raw_city").isNotNull()).distinct()
+    cities = cities.repartition(partitions or cpu_partitions(feed.sparkSession))
     norm = normalize_raw_city(F.col("raw_city"))
     return cities.select("raw_city", norm.alias("raw_norm")).withColumn("raw_len", F.length("raw_norm"))
 

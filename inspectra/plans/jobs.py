@@ -49,7 +49,7 @@ from inspectra.plans import quality
 from inspectra.plans.clean import clean_inspections as clean_op
 from inspectra.plans.clean import clean_inspections_detail, first_copies, raw_records
 from inspectra.schema import DEFAULT_OUTCOMES, FEED_FIELDS, REQUIRED_FIELDS
-from inspectra.session import work_dir
+from inspectra.session import spread, work_dir
 from inspectra.sources import catalog, files
 from inspectra.sources.feed import DEFAULT_PAGE_SIZE, feed_stream, fetch_feed_pages as fetch_op
 from inspectra.streaming.clean_append import streaming_clean_append as stream_clean_op
@@ -65,7 +65,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "inspection_feed")
+    """The stored feed, spread over the cluster when it arrives in too few splits."""
+    return spread(table(spark, tables_dir, "inspection_feed"))
 
 
 def _feed_options(tables_dir: str, page_size: int = DEFAULT_PAGE_SIZE, **extra) -> dict[str, str]:

@@ -47,3 +47,24 @@ def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = work_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``minimum`` partitions when it has fewer.
+
+    A large input already arrives in many file splits and is returned as is;
+    a small or unsplittable one (say, a single Parquet row group) would
+    otherwise pin every downstream step to one task. ``minimum`` defaults to
+    the session's default parallelism. Counting partitions only plans the
+    scan; it runs no job.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def cpu_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy steps over small data (at least the default parallelism)."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
