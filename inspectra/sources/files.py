@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -71,12 +71,22 @@ def restore_list(c: str, element_type: str) -> F.Column:
     return F.coalesce(parsed, F.array().cast(element_type))
 
 
-def read_inspections_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an inspections CSV export under the table schema, restoring the list columns."""
+def read_inspections_csv(spark: SparkSession, path: str, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """Read an inspections CSV export under the table schema, restoring the list columns.
+
+    Text such as ``NA`` or ``None`` is kept as text; list any tokens that
+    should read as null in ``null_tokens`` (they apply to text columns).
+    """
     text_schema = StructType(
         [f if f.name not in _LIST_COLUMNS else StructField(f.name, StringType(), True) for f in INSPECTIONS_SCHEMA.fields]
     )
     raw = spark.read.schema(text_schema).options(**_CSV_READ_OPTIONS).csv(path)
+    if null_tokens:
+        tokens = list(null_tokens)
+        text_columns = [
+            f.name for f in INSPECTIONS_SCHEMA.fields if f.dataType == StringType() and f.name not in _LIST_COLUMNS
+        ]
+        raw = raw.withColumns({c: F.when(~F.col(c).isin(tokens), F.col(c)) for c in text_columns})
     return raw.withColumns({c: restore_list(c, t) for c, t in _LIST_COLUMNS.items()}).withColumn(
         "violations", F.when(F.col("violations") != "", F.col("violations"))
     )

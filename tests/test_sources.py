@@ -97,3 +97,23 @@ def test_raw_records_drop_unread_columns(spark, data_root):
     assert raw_records(df).columns == ["ingest_seq", *FEED_FIELDS]
     assert raw_records(df.select("ingest_seq", *FEED_FIELDS)).columns == ["ingest_seq", *FEED_FIELDS]
     assert F is not None
+
+
+def test_csv_null_tokens(spark, scratch):
+    rows = [(1, "NA", "NA", 2, "R", "Risk", "N/A", "Lakemont", "IL", "1", dt.date(2020, 1, 1), "Canvass", "None",
+             1.0, 2.0, "v", "r", ["NA"], [1])]
+    df = spark.createDataFrame(rows, INSPECTIONS_SCHEMA)
+    files.export_inspections_csv(df, f"{scratch}/csv")
+    kept = files.read_inspections_csv(spark, f"{scratch}/csv").first()
+    assert (kept.dba_name, kept.address, kept.results) == ("NA", "N/A", "None")
+    nulled = files.read_inspections_csv(spark, f"{scratch}/csv", null_tokens=["NA", "N/A", "None"]).first()
+    assert (nulled.dba_name, nulled.address, nulled.results, nulled.violations_list) == (None, None, None, ["NA"])
+
+
+def test_run_query_binds_values(spark):
+    from inspectra.sources.catalog import run_query
+
+    spark.createDataFrame([("4711",), ("x' OR '1'='1",)], "zip string").createOrReplaceTempView("zips_for_test")
+    hostile = "x' OR '1'='1"  # made-up injection attempt
+    assert run_query(spark, "SELECT * FROM zips_for_test WHERE zip = :z", z=hostile).count() == 1
+    assert run_query(spark, "SELECT * FROM zips_for_test WHERE zip = :z", z="4711' OR '1'='1").count() == 0
