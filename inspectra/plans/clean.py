@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inspectra.functions import split_violations, violation_codes
+from inspectra.functions import classify_facility, split_violations, violation_codes
 from inspectra.operators.cleaning import (
     coalesce_names,
     drop_unread_columns,
@@ -103,11 +103,19 @@ def clean_inspections_detail(
     zip_fixes: DataFrame | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    with_category: bool = False,
 ) -> DataFrame:
-    """Cleaned inspections with the helper columns of :func:`clean_rows`."""
+    """Cleaned inspections with the helper columns of :func:`clean_rows`.
+
+    ``with_category`` adds ``facility_category``, the keyword-rule category
+    of the raw facility type (opt-in; the published table does not carry it).
+    """
     raw = raw_records(feed)
     mapping = city_map(raw, city_names, threshold)
-    return clean_rows(first_copies(raw), mapping, geocode_cache(replies), zip_fixes, max_broadcast_rows)
+    out = clean_rows(first_copies(raw), mapping, geocode_cache(replies), zip_fixes, max_broadcast_rows)
+    if with_category:
+        out = out.withColumn("facility_category", classify_facility(F.col("facility_type")))
+    return out
 
 
 def to_table_schema(df: DataFrame) -> DataFrame:

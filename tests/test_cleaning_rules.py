@@ -147,3 +147,31 @@ def test_salted_fallback_gives_the_same_rows(spark, data_root):
     salted = clean_inspections_detail(feed_df, names, geo, fixes, max_broadcast_rows=0)
     cols = [f.name for f in INSPECTIONS_SCHEMA.fields] + ["backfilled"]
     assert sorted(map(tuple, broadcast.select(cols).collect())) == sorted(map(tuple, salted.select(cols).collect()))
+
+
+def test_hot_id_and_hot_town(spark, capsys):
+    # Made-up skewed feed: one id carries a third of the records, one town nearly all.
+    changes = []
+    for i in range(300):
+        if i % 3 == 0:
+            changes.append({"inspection_id": "777", "results": "Fail" if i == 0 else "Pass"})
+        else:
+            changes.append({"inspection_id": str(5000 + i), "city": "CHICAGO" if i % 10 else "EVANSTON"})
+    records = feed(spark, changes)
+    df = clean_inspections_detail(records, vocabulary(spark), replies(spark, []))
+    rows = {r.inspection_id: r for r in df.collect()}
+    assert rows[777].ingest_seq == 0 and rows[777].results == "Fail"
+    assert len(rows) == 1 + 200
+    capsys.readouterr()
+    df.explain()
+    plan = capsys.readouterr().out
+    assert "Window" not in plan and "partial_min" in plan
+
+
+def test_opt_in_category_leaves_rows_unchanged(spark):
+    records, names, geo = feed(spark, CASES), vocabulary(spark), replies(spark, [])
+    plain = clean_inspections_detail(records, names, geo)
+    tagged = clean_inspections_detail(records, names, geo, with_category=True)
+    cols = [f.name for f in INSPECTIONS_SCHEMA.fields]
+    assert sorted(map(tuple, plain.select(cols).collect())) == sorted(map(tuple, tagged.select(cols).collect()))
+    assert {r.facility_category for r in tagged.collect()} == {"restaurant"}
