@@ -4,7 +4,7 @@ They compile to built-in Catalyst expressions, so they stay inside the JVM and
 whole-stage code generation; none of them is a Python UDF.
 """
 
-from inspectra.functions.dates import feed_date, parse_feed_date
+from inspectra.functions.dates import parse_feed_date
 from inspectra.functions.facility import FACILITY_RULES, classify_facility
 from inspectra.functions.geo import geojson_point, reply_is_usable
 from inspectra.functions.numbers import rounded_ratio, to_whole_number
@@ -26,7 +26,6 @@ __all__ = [
     "FACILITY_RULES",
     "address_key",
     "classify_facility",
-    "feed_date",
     "geojson_point",
     "lcs_length",
     "normalize_canonical",

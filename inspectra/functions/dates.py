@@ -21,8 +21,3 @@ def parse_feed_date(c: Column) -> Column:
         c.rlike(_FEED_TIMESTAMP),
         F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"),
     )
-
-
-def feed_date(c: Column) -> Column:
-    """Alias of :func:`parse_feed_date`, for use in ``select`` lists."""
-    return parse_feed_date(c)

@@ -9,8 +9,6 @@ lands in a single shuffle partition.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,19 +157,25 @@ def city_match_audit(feed: DataFrame, city_names: DataFrame, threshold: float =
     """Per distinct raw city (null as one group): records, best score and the chosen name.
 
     ``canonical`` is null when the best score is under ``threshold``, i.e.
-    when the records are dropped.
+    when the records are dropped. Best score and choice come from one
+    scoring pass over the full score matrix: the pair with the highest score
+    (ties to the smallest ordinal) is the choice exactly when it reaches the
+    threshold.
     """
     records = feed.groupBy(F.col("city").alias("raw_city")).agg(F.count(F.lit(1)).alias("records"))
-    scores = city_similarity(feed, city_names).groupBy("raw_city").agg(F.max("score").alias("best_score"))
-    chosen = city_map(feed, city_names, threshold).select("raw_city", F.col("city").alias("canonical"))
-    return (
-        records.join(scores, "raw_city", "left")
-        .join(chosen, "raw_city", "left")
-        .select("raw_city", "records", "canonical", "best_score")
+    cities = distinct_raw_cities(feed)
+    vocab = _vocabulary_side(prepare_vocabulary(city_names), city_names)
+    scored = _score(cities.join(vocab, how="inner", on=F.lit(True))).withColumn(
+        "qualifies", F.lit(200) * F.col("lcs") >= F.lit(threshold) * (F.col("raw_len") + F.col("norm_len"))
     )
-
-
-def band_limits(length: int, threshold: float = DEFAULT_THRESHOLD) -> tuple[int, int]:
-    """The raw lengths that can reach ``threshold`` against a name of ``length`` characters."""
-    t = float(threshold)
-    return max(1, math.ceil(length * t / (200.0 - t) - 1e-6)), max(1, math.floor(length * (200.0 - t) / t + 1e-6))
+    best = scored.groupBy("raw_city").agg(
+        F.max(
+            F.struct(F.col("score"), (-F.col("ordinal")).alias("neg_ordinal"), F.col("canonical"), F.col("qualifies"))
+        ).alias("best")
+    )
+    chosen = best.select(
+        "raw_city",
+        F.when(F.col("best.qualifies"), F.col("best.canonical")).alias("canonical"),
+        F.col("best.score").alias("best_score"),
+    )
+    return records.join(chosen, "raw_city", "left").select("raw_city", "records", "canonical", "best_score")

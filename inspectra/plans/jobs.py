@@ -19,9 +19,7 @@ from inspectra.functions import (
     classify_facility,
     normalize_facility,
     parse_feed_date,
-    split_violations,
     to_whole_number,
-    violation_codes,
 )
 from inspectra.operators import analytics, enrichment, graph, matching, profiling, sketches
 from inspectra.operators.cleaning import (
@@ -458,6 +456,3 @@ def violation_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reinspection_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from each failed inspection to the same license's next inspection."""
     return analytics.reinspection_lag(clean_inspections(spark, tables_dir))
-
-
-__all__ = [name for name in dir() if not name.startswith("_")]
