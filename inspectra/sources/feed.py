@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from inspectra.schema import RAW_SCHEMA
-from inspectra.sources.transport import FeedPageError, fetch_with_retry, make_transport, probe_total
+from inspectra.sources.transport import FeedPageError, feed_total, fetch_with_retry, make_transport
 
 DEFAULT_PAGE_SIZE = 290_342
 SOURCE_NAME = "inspection_feed_pages"
@@ -101,7 +101,7 @@ class FeedPageReader(DataSourceReader):
         retries = int(self.options.get("retries", "3"))
         transport = make_transport(self.options)
         cap = self.options.get("maxrecords")
-        total = probe_total(transport, retries)
+        total = feed_total(transport, retries)
         if cap is not None:
             return plan_pages(0, min(total, int(cap)), page_size, open_ended=False)
         return plan_pages(0, total, page_size, open_ended=True)
@@ -119,7 +119,7 @@ class FeedStreamReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         retries = int(self.options.get("retries", "3"))
-        return {"next": probe_total(make_transport(self.options), retries)}
+        return {"next": feed_total(make_transport(self.options), retries)}
 
     def partitions(self, start: dict, end: dict) -> list[FeedPage]:
         page_size = int(self.options.get("pagesize", DEFAULT_PAGE_SIZE))

@@ -33,6 +33,13 @@ class ParquetFeedTransport:
         self.path = path
         self.visible_records = visible_records
 
+    def total(self) -> int:
+        """Records the stored feed serves (from Parquet metadata)."""
+        import pyarrow.dataset as ds
+
+        stored = ds.dataset(self.path, format="parquet").count_rows()
+        return stored if self.visible_records is None else min(stored, self.visible_records)
+
     def fetch_arrow(self, offset: int, limit: int):
         """The page as an Arrow table of the feed fields, in feed order."""
         import pyarrow as pa
@@ -118,6 +125,19 @@ def fetch_with_retry(transport, offset: int, limit: int, retries: int = 3, backo
     raise FeedPageError(f"page at offset {offset} failed after {retries + 1} attempts: {last}") from last
 
 
+def feed_total(transport, retries: int = 3) -> int:
+    """Number of records the feed holds: from the transport when it can tell, else by probing."""
+    if hasattr(transport, "total"):
+        last: Exception | None = None
+        for _ in range(retries + 1):
+            try:
+                return int(transport.total())
+            except Exception as exc:  # a failed count is retried like a page
+                last = exc
+        raise FeedPageError(f"could not count the feed: {last}") from last
+    return probe_total(transport, retries)
+
+
 def probe_total(transport, retries: int = 3, known_at_least: int = 0) -> int:
     """Number of records the feed holds, found with one-record probes.
 

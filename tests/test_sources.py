@@ -117,3 +117,25 @@ def test_run_query_binds_values(spark):
     hostile = "x' OR '1'='1"  # made-up injection attempt
     assert run_query(spark, "SELECT * FROM zips_for_test WHERE zip = :z", z=hostile).count() == 1
     assert run_query(spark, "SELECT * FROM zips_for_test WHERE zip = :z", z="4711' OR '1'='1").count() == 0
+
+
+def test_failed_check_keeps_previous_table(spark, scratch):
+    from inspectra.operators.constraints import ConstraintViolation
+    from inspectra.sources.catalog import replace_table
+
+    def rows(ids, name="A"):
+        return spark.createDataFrame(
+            [(i, name, name, 1, "R", "Risk", "addr", "Lakemont", "IL", "1", dt.date(2020, 1, 1), "Canvass", "Pass",
+              1.0, 2.0, None, "r", [""], []) for i in ids],
+            INSPECTIONS_SCHEMA,
+        )
+
+    replace_table(rows([1, 2, 3]), "replace_check_test", f"{scratch}/v1")
+    with pytest.raises(ConstraintViolation):
+        replace_table(rows([4, 4, 5]), "replace_check_test", f"{scratch}/v2")
+    with pytest.raises(ConstraintViolation):
+        replace_table(rows([6], name="x" * 256), "replace_check_test", f"{scratch}/v3")
+    assert sorted(r.inspection_id for r in spark.table("replace_check_test").collect()) == [1, 2, 3]
+    replaced = replace_table(rows([7, 8]), "replace_check_test", f"{scratch}/v4")
+    assert sorted(r.inspection_id for r in replaced.collect()) == [7, 8]
+    assert [f.name for f in replaced.schema] == [f.name for f in INSPECTIONS_SCHEMA]
