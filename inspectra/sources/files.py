@@ -41,15 +41,22 @@ def write_json_arrays(df: DataFrame, path: str, mode: str = "errorifexists") ->
     """Save records as JSON array files: each partition becomes one file holding one array.
 
     Every file is a complete JSON document, so a reader with ``multiLine``
-    can read them in parallel. A single file needs a single partition.
+    can read them in parallel. The text is produced one Arrow batch at a
+    time (the opening bracket, the elements joined by commas, the closing
+    bracket on its own line), so a partition is never held in memory whole.
+    A single file needs a single partition.
     """
     lines = df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
 
     def wrap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
+        opened = False
         for batch in batches:
-            parts.extend(batch["value"].tolist())
-        yield pd.DataFrame({"value": ["[" + ",\n".join(parts) + "]"]})
+            if batch.empty:
+                continue
+            prefix = "," if opened else "["
+            opened = True
+            yield pd.DataFrame({"value": [prefix + ",\n".join(batch["value"].tolist())]})
+        yield pd.DataFrame({"value": ["]" if opened else "[]"]})
 
     lines.mapInPandas(wrap, "value string").write.mode(mode).text(path)
 
