@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.operators.enrichment import geocode_cache
+from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, materialize
 from inspectra.operators.matching import DEFAULT_THRESHOLD, city_map
 from inspectra.plans.clean import clean_rows, first_copies, to_table_schema
 from inspectra.schema import FEED_FIELDS, INSPECTION_COLUMNS, inspections_ddl
@@ -69,6 +70,7 @@ def merge_feed_slice(
     city_names: DataFrame,
     replies: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> int:
     """Merge raw feed records (``ingest_seq`` plus feed fields) as ``epoch``; return rows published.
 
@@ -77,9 +79,13 @@ def merge_feed_slice(
     """
     spark = raw_slice.sparkSession
     raw = raw_slice.select("ingest_seq", *FEED_FIELDS)
-    seen = read_ledger(spark, ledger_path, before_epoch=epoch).select(F.col("inspection_id").alias("id"))
-    fresh = first_copies(raw).join(seen, "id", "left_anti")
-    fresh = cut_lineage(fresh)
+    firsts, count = materialize(first_copies(raw))
+    ledger_ids = read_ledger(spark, ledger_path, before_epoch=epoch).select(F.col("inspection_id").alias("id"))
+    if count <= max_broadcast_rows:
+        # Only the ledger entries of this slice's ids matter: the slice's ids
+        # are broadcast into a semi join, so the ledger is scanned but never shuffled.
+        ledger_ids = ledger_ids.join(F.broadcast(firsts.select("id")), "id", "left_semi")
+    fresh = cut_lineage(firsts.join(ledger_ids, "id", "left_anti"))
     cleaned = clean_rows(fresh, city_map(raw, city_names, threshold), geocode_cache(replies))
     published = to_table_schema(cleaned).withColumn("epoch", F.lit(epoch).cast("bigint"))
     published = cut_lineage(published)
