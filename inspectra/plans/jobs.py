@@ -225,22 +225,30 @@ def backfill_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geocode_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incomplete rows, how many were resolved, and the distinct keys looked up and found."""
+    """Incomplete rows, how many were resolved, and the distinct keys looked up and found.
+
+    One pass over the cleaned rows: incomplete rows are grouped by address
+    key (null keys form one group), the per-key groups meet the reply cache,
+    and the groups fold into a single row.
+    """
     detail = _detail(spark, tables_dir)
     incomplete = detail.filter(enrichment.coordinates_missing(detail))
-    rows = incomplete.agg(
-        F.count(F.lit(1)).alias("incomplete"),
-        F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).cast("bigint").alias("resolved"),
+    per_key = incomplete.groupBy("address_key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("resolved"),
+    )
+    cache = geocode_cache(spark, tables_dir).select(
+        F.col("query").alias("address_key"),
+        (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("found"),
     )
-    lookup = enrichment.geocode_lookup(enrichment.geocode_requests(incomplete), geocode_cache(spark, tables_dir))
-    keys = lookup.agg(F.count(F.lit(1))).scalar()
-    keys_found = lookup.agg(F.count_if("found").cast("bigint")).scalar()
-    return rows.select(
-        "incomplete",
-        "resolved",
-        (F.col("incomplete") - F.col("resolved")).alias("unresolved"),
-        keys.alias("keys"),
-        keys_found.alias("keys_found"),
+    keyed = per_key.join(cache, "address_key", "left")
+    has_key = F.col("address_key").isNotNull()
+    return keyed.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("incomplete"),
+        F.coalesce(F.sum("resolved"), F.lit(0)).cast("bigint").alias("resolved"),
+        F.coalesce(F.sum(F.col("n") - F.col("resolved")), F.lit(0)).cast("bigint").alias("unresolved"),
+        F.count_if(has_key).cast("bigint").alias("keys"),
+        F.count_if(has_key & F.coalesce(F.col("found"), F.lit(False))).cast("bigint").alias("keys_found"),
     )
 
 
