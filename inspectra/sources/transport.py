@@ -83,9 +83,19 @@ class HttpFeedTransport:
 
 
 def make_transport(options: dict[str, str]):
-    """Build the transport named by the ``transport`` option (``parquet`` or ``http``)."""
+    """Build the transport named by the ``transport`` option.
+
+    ``parquet`` and ``http`` are built in; ``package.module:ClassName`` names
+    any other transport class, which is constructed with the (lower-cased)
+    options and must be importable on the executors.
+    """
     options = {str(k).lower(): v for k, v in options.items()}
     kind = options.get("transport", "parquet")
+    if ":" in kind and not kind.startswith(("http:", "https:")):
+        import importlib
+
+        module_name, class_name = kind.split(":", 1)
+        return getattr(importlib.import_module(module_name), class_name)(options)
     if kind == "parquet":
         visible = options.get("visiblerecords")
         return ParquetFeedTransport(options["path"], int(visible) if visible else None)

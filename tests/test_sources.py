@@ -139,3 +139,14 @@ def test_failed_check_keeps_previous_table(spark, scratch):
     replaced = replace_table(rows([7, 8]), "replace_check_test", f"{scratch}/v4")
     assert sorted(r.inspection_id for r in replaced.collect()) == [7, 8]
     assert [f.name for f in replaced.schema] == [f.name for f in INSPECTIONS_SCHEMA]
+
+
+def test_failed_requests_are_retried(spark, small_feed, scratch):
+    os.makedirs(f"{scratch}/markers")
+    options = dict(transport="tests.flaky_transport:FirstAttemptFails", path=small_feed, markers=f"{scratch}/markers", pageSize=2)
+    df = feed_source.fetch_feed_pages(spark, f"{scratch}/landing", retries=1, **options)
+    assert sorted(r.ingest_seq for r in df.collect()) == [0, 1, 2, 3, 4]
+    os.makedirs(f"{scratch}/markers2")
+    options["markers"] = f"{scratch}/markers2"
+    with pytest.raises(Exception):
+        feed_source.fetch_feed_pages(spark, f"{scratch}/landing2", retries=0, **options).count()
