@@ -15,8 +15,9 @@ from inspectra.functions import address_key, geojson_point, pad_zip, reply_is_us
 from inspectra.functions.geo import parse_reply
 from inspectra.operators.joins import (
     DEFAULT_MAX_BROADCAST_ROWS,
-    materialize,
+    SizedFrame,
     salted_join,
+    sized,
 )
 from inspectra.session import cut_lineage
 
@@ -63,7 +64,7 @@ def coordinates_missing(df: DataFrame) -> F.Column:
 
 def backfill_coordinates(
     df: DataFrame,
-    cache: DataFrame,
+    cache: DataFrame | SizedFrame,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Final ``latitude``/``longitude`` and ``backfilled`` for rows with raw coordinate text.
@@ -78,13 +79,12 @@ def backfill_coordinates(
     joined only to the rows that need it: the rows are materialized once,
     split, and the incomplete part is joined with salting.
     """
-    lookup, rows = materialize(
-        cache.select(
-            F.col("query").alias("address_key"),
-            F.col("latitude").alias("_geo_lat"),
-            F.col("longitude").alias("_geo_lon"),
-        )
+    table = sized(cache).select(
+        F.col("query").alias("address_key"),
+        F.col("latitude").alias("_geo_lat"),
+        F.col("longitude").alias("_geo_lon"),
     )
+    lookup, rows = table.df, table.rows
 
     def finish(joined: DataFrame) -> DataFrame:
         missing = coordinates_missing(joined)

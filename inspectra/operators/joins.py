@@ -13,6 +13,8 @@ columns, so a key that holds a third of all fact rows is still spread over
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +26,39 @@ DEFAULT_SALT_BUCKETS = 32
 _SALT = "__salt"
 
 
+@dataclass(frozen=True)
+class SizedFrame:
+    """A materialized frame together with its exact row count."""
+
+    df: DataFrame
+    rows: int
+
+    def select(self, *cols) -> SizedFrame:
+        """A projection of the frame; the row count is unchanged."""
+        return SizedFrame(self.df.select(*cols), self.rows)
+
+
 def materialize(lookup: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``lookup`` and return it with its exact row count."""
     fixed = cut_lineage(lookup)
     return fixed, fixed.count()
 
 
+def sized(lookup: DataFrame | SizedFrame) -> SizedFrame:
+    """``lookup`` materialized and counted, unless it already is."""
+    if isinstance(lookup, SizedFrame):
+        return lookup
+    return SizedFrame(*materialize(lookup))
+
+
+def materialize_all(lookups: Sequence[DataFrame]) -> list[SizedFrame]:
+    """Materialize independent lookups as concurrent Spark jobs (one driver thread each)."""
+    if len(lookups) <= 1:
+        return [sized(x) for x in lookups]
+    with ThreadPoolExecutor(max_workers=len(lookups)) as pool:
+        return list(pool.map(sized, lookups))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -48,7 +77,7 @@ def salted_join(
 
 def lookup_join(
     facts: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | SizedFrame,
     on: Sequence[str],
     how: str = "left",
     salt_from: Sequence[str] | None = None,
@@ -58,9 +87,10 @@ def lookup_join(
     """Join ``facts`` to a lookup that is unique on ``on``.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. The lookup
-    is broadcast only after its row count has been checked.
+    is broadcast only after its row count has been checked; a
+    :class:`SizedFrame` is used as is.
     """
-    lookup, rows = materialize(lookup)
-    if rows <= max_broadcast_rows:
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how, salt_from or facts.columns[:1], salt_buckets)
+    table = sized(lookup)
+    if table.rows <= max_broadcast_rows:
+        return facts.join(F.broadcast(table.df), list(on), how)
+    return salted_join(facts, table.df, on, how, salt_from or facts.columns[:1], salt_buckets)

@@ -18,7 +18,7 @@ from inspectra.functions.similarity import (
     normalize_canonical,
     normalize_raw_city,
 )
-from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
+from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, SizedFrame, lookup_join, sized
 from inspectra.session import cpu_partitions
 
 DEFAULT_THRESHOLD = 80
@@ -130,7 +130,7 @@ def city_map(feed: DataFrame, city_names: DataFrame, threshold: float = DEFAULT_
 
 def fuzzy_standardize_cities(
     df: DataFrame,
-    mapping: DataFrame,
+    mapping: DataFrame | SizedFrame,
     column: str = "city",
     keep_raw: str | None = "raw_city",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -139,7 +139,7 @@ def fuzzy_standardize_cities(
     renamed = df.withColumnRenamed(column, "raw_city")
     joined = lookup_join(
         renamed,
-        mapping.withColumnRenamed("city", "_canonical").withColumnRenamed("score", "city_score"),
+        sized(mapping).select("raw_city", F.col("city").alias("_canonical"), F.col("score").alias("city_score")),
         ["raw_city"],
         "inner",
         salt_from=["ingest_seq"] if "ingest_seq" in df.columns else None,

@@ -34,7 +34,7 @@ from inspectra.operators.cleaning import (
     zip_backfill,
 )
 from inspectra.operators.enrichment import backfill_coordinates, geocode_cache, with_address_key
-from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS
+from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, SizedFrame, materialize_all
 from inspectra.operators.matching import DEFAULT_THRESHOLD, city_map, fuzzy_standardize_cities
 from inspectra.functions.numbers import to_whole_number
 from inspectra.schema import FEED_FIELDS, INSPECTION_COLUMNS, INSPECTIONS_SCHEMA
@@ -55,8 +55,8 @@ def first_copies(raw: DataFrame) -> DataFrame:
 
 def clean_rows(
     first: DataFrame,
-    mapping: DataFrame,
-    cache: DataFrame,
+    mapping: DataFrame | SizedFrame,
+    cache: DataFrame | SizedFrame,
     zip_fixes: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -111,8 +111,9 @@ def clean_inspections_detail(
     of the raw facility type (opt-in; the published table does not carry it).
     """
     raw = raw_records(feed)
-    mapping = city_map(raw, city_names, threshold)
-    out = clean_rows(first_copies(raw), mapping, geocode_cache(replies), zip_fixes, max_broadcast_rows)
+    # The two lookups are independent small jobs: materialize them concurrently.
+    mapping, cache = materialize_all([city_map(raw, city_names, threshold), geocode_cache(replies)])
+    out = clean_rows(first_copies(raw), mapping, cache, zip_fixes, max_broadcast_rows)
     if with_category:
         out = out.withColumn("facility_category", classify_facility(F.col("facility_type")))
     return out

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.operators.enrichment import geocode_cache
-from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, materialize
+from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, materialize, materialize_all
 from inspectra.operators.matching import DEFAULT_THRESHOLD, city_map
 from inspectra.plans.clean import clean_rows, first_copies, to_table_schema
 from inspectra.schema import FEED_FIELDS, INSPECTION_COLUMNS, inspections_ddl
@@ -86,7 +86,8 @@ def merge_feed_slice(
         # are broadcast into a semi join, so the ledger is scanned but never shuffled.
         ledger_ids = ledger_ids.join(F.broadcast(firsts.select("id")), "id", "left_semi")
     fresh = cut_lineage(firsts.join(ledger_ids, "id", "left_anti"))
-    cleaned = clean_rows(fresh, city_map(raw, city_names, threshold), geocode_cache(replies))
+    mapping, cache = materialize_all([city_map(raw, city_names, threshold), geocode_cache(replies)])
+    cleaned = clean_rows(fresh, mapping, cache, max_broadcast_rows=max_broadcast_rows)
     published = to_table_schema(cleaned).withColumn("epoch", F.lit(epoch).cast("bigint"))
     published = cut_lineage(published)
     overwrite = {"partitionOverwriteMode": "dynamic"}
