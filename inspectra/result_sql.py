@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns, for tests.
+"""Result SQL (DuckDB dialect) stating what each query returns, for tests.
 
 Each ``.sql`` file in :mod:`inspectra.plans` states one query over views
 named after the input tables (``inspection_feed``, ``city_names``,
@@ -58,7 +58,7 @@ def compose(body: str, name: str | None = None, blocks: dict[str, str] | None =
     return f"WITH {ctes}\n{body}"
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name to a complete DuckDB statement, for every query with reference SQL."""
+def result_sql() -> dict[str, str]:
+    """Query name to a complete DuckDB statement, for every query with result SQL."""
     texts = sql_texts()
     return {name: compose(body, name, texts) for name, body in texts.items() if name not in BUILDING_BLOCKS[:5]}

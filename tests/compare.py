@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with the DuckDB reference SQL over the same tables."""
+"""Helpers that compare a Spark result with the DuckDB result SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def run_reference(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+def run_expected_sql(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
@@ -51,16 +51,16 @@ def normalized(rows) -> Counter:
 
 def diff(spark_df, sql: str, tables_dir: str, limit: int = 5) -> str | None:
     """None when the multisets of rows agree; otherwise a short description."""
-    columns, ref_rows = run_reference(sql, tables_dir)
+    columns, expected_rows = run_expected_sql(sql, tables_dir)
     if [c.lower() for c in columns] != [c.lower() for c in spark_df.columns]:
-        return f"columns differ: spark {spark_df.columns} reference {columns}"
+        return f"columns differ: spark {spark_df.columns} sql {columns}"
     got = normalized(spark_df.collect())
-    want = normalized(ref_rows)
+    want = normalized(expected_rows)
     if got == want:
         return None
     extra = list((got - want).elements())[:limit]
     missing = list((want - got).elements())[:limit]
     return (
-        f"rows differ: spark {sum(got.values())} reference {sum(want.values())}; "
-        f"only in spark {extra}; only in reference {missing}"
+        f"rows differ: spark {sum(got.values())} sql {sum(want.values())}; "
+        f"only in spark {extra}; only in sql {missing}"
     )

@@ -1,9 +1,9 @@
-"""Every job that has reference SQL gives the same rows as DuckDB over the same tables."""
+"""Every job that has result SQL gives the same rows as DuckDB over the same tables."""
 
 import pytest
 
 from inspectra.plans import jobs
-from inspectra.reference_sql import reference_sql
+from inspectra.result_sql import result_sql
 from tests.compare import diff
 
 JOBS = {
@@ -70,16 +70,16 @@ JOBS = {
     "reinspection_lag": jobs.reinspection_lag,
 }
 
-SQL = reference_sql()
+SQL = result_sql()
 
 
-def test_every_reference_statement_has_a_job():
+def test_every_result_statement_has_a_job():
     assert set(SQL) <= set(JOBS), set(SQL) - set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference(spark, data_root, folder, name):
+def test_matches_result_sql(spark, data_root, folder, name):
     tables = f"{data_root}/{folder}"
     problem = diff(JOBS[name](spark, tables), SQL[name], tables)
     assert problem is None, problem
