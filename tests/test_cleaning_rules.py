@@ -175,3 +175,24 @@ def test_opt_in_category_leaves_rows_unchanged(spark):
     cols = [f.name for f in INSPECTIONS_SCHEMA.fields]
     assert sorted(map(tuple, plain.select(cols).collect())) == sorted(map(tuple, tagged.select(cols).collect()))
     assert {r.facility_category for r in tagged.collect()} == {"restaurant"}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_published_table_laws(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    names = spark.read.parquet(f"{tables}/city_names.parquet")
+    df = clean_inspections(
+        spark.read.parquet(f"{tables}/inspection_feed.parquet"), names, spark.read.parquet(f"{tables}/geocode_replies.parquet")
+    )
+    laws = df.agg(
+        F.count("*").alias("n"),
+        F.countDistinct("inspection_id").alias("ids"),
+        F.count_if(F.col("inspection_id").isNull()).alias("null_ids"),
+        F.count_if(~F.col("dba_name").eqNullSafe(F.col("aka_name"))).alias("names_differ"),
+        F.count_if(F.col("state") != "IL").alias("other_states"),
+        F.count_if(F.col("license_number") == 0).alias("zero_licenses"),
+        F.count_if(F.col("results").isin("Out of Business", "Business Not Located")).alias("excluded"),
+    ).first()
+    assert laws.n == laws.ids and laws.null_ids == 0 and laws.names_differ == 0
+    assert laws.other_states == 0 and laws.zero_licenses == 0 and laws.excluded == 0
+    assert df.join(names.select(F.col("canonical").alias("city")), "city", "left_anti").count() == 0
