@@ -196,3 +196,21 @@ def test_published_table_laws(spark, data_root, folder):
     assert laws.n == laws.ids and laws.null_ids == 0 and laws.names_differ == 0
     assert laws.other_states == 0 and laws.zero_licenses == 0 and laws.excluded == 0
     assert df.join(names.select(F.col("canonical").alias("city")), "city", "left_anti").count() == 0
+
+
+def test_zip_corrections_are_opt_in(spark):
+    # Made-up records without a ZIP, and made-up corrections for their addresses.
+    records = feed(spark, [
+        {"inspection_id": "61", "zip": None, "address": "5 FIX ST"},
+        {"inspection_id": "62", "zip": None, "address": "6 TWO ZIPS ST"},
+        {"inspection_id": "63", "zip": None, "address": "7 NO FIX ST"},
+        {"inspection_id": "64", "zip": None, "address": "5 fix st"},
+    ])
+    fixes = spark.createDataFrame(
+        [("5 FIX ST", "060601"), ("5 FIX ST", "060601"), ("6 TWO ZIPS ST", "60601"), ("6 TWO ZIPS ST", "60602")],
+        "address string, zip string",
+    )
+    names, geo = vocabulary(spark), replies(spark, [])
+    assert clean_inspections(records, names, geo).count() == 0
+    fixed = {r.inspection_id: r.zip for r in clean_inspections(records, names, geo, zip_fixes=fixes).collect()}
+    assert fixed == {61: "60601"}
