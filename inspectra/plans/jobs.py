@@ -464,3 +464,10 @@ def violation_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reinspection_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from each failed inspection to the same license's next inspection."""
     return analytics.reinspection_lag(clean_inspections(spark, tables_dir))
+
+
+def repeat_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses with runs of two or more consecutive failed inspections."""
+    from inspectra.operators.runs import repeat_failures as runs_op
+
+    return runs_op(clean_inspections(spark, tables_dir))

@@ -156,3 +156,38 @@ def test_report_filter_reaches_the_scan(spark, small_dir, scratch, capsys):
 def test_sql_filter_treats_values_as_data(spark, small_dir):
     hostile = "4711' OR '1'='1"  # made-up injection attempt
     assert jobs.sql_filtered_inspections(spark, small_dir, zip_code=hostile).count() == 0
+
+
+def brute_runs(rows):
+    by_license = {}
+    for lic, day, i, result in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        by_license.setdefault(lic, []).append(result.strip().lower() == "fail" if result else False)
+    out = {}
+    for lic, flags in by_license.items():
+        lengths, run = [], 0
+        for failed in flags + [False]:
+            if failed:
+                run += 1
+            elif run:
+                lengths.append(run)
+                run = 0
+        if lengths and max(lengths) >= 2:
+            out[lic] = (max(lengths), sum(1 for x in lengths if x >= 2))
+    return out
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 13])
+def test_repeat_failures_against_brute_force(spark, partitions):
+    import datetime as dt
+
+    from inspectra.operators.runs import repeat_failures
+
+    rnd = random.Random(partitions)
+    rows = []
+    for i in range(600):
+        lic = 1 if i % 3 else rnd.randint(2, 30)  # license 1 is a made-up hot facility with most rows
+        day = dt.date(2015, 1, 1) + dt.timedelta(days=rnd.randint(0, 400))
+        rows.append((lic, day, i, rnd.choice(["Fail", " fail", "Pass", None, "FAIL", "Pass w/ Conditions"])))
+    table = made_up_table(spark, [(i, "N", lic, "4711", day, res) for lic, day, i, res in rows])
+    got = {r.license_number: (r.longest_run, r.runs) for r in repeat_failures(table, partitions).collect()}
+    assert got == brute_runs(rows)

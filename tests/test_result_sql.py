@@ -68,6 +68,7 @@ JOBS = {
     "zip_result_map": jobs.zip_result_map,
     "violation_trend_by_year": jobs.violation_trend_by_year,
     "reinspection_lag": jobs.reinspection_lag,
+    "repeat_failures": jobs.repeat_failures,
 }
 
 SQL = result_sql()
