@@ -21,26 +21,7 @@ from inspectra.functions import (
     parse_feed_date,
     to_whole_number,
 )
-from inspectra.operators import analytics, enrichment, graph, matching, profiling, sketches
-from inspectra.operators.cleaning import (
-    clean_license as clean_license_op,
-)
-from inspectra.operators.cleaning import (
-    coalesce_names as coalesce_names_op,
-)
-from inspectra.operators.cleaning import (
-    coerce_zip as coerce_zip_op,
-)
-from inspectra.operators.cleaning import (
-    exclude_results as exclude_results_op,
-)
-from inspectra.operators.cleaning import (
-    filter_state as filter_state_op,
-)
-from inspectra.operators.cleaning import (
-    require_not_null as require_not_null_op,
-)
-from inspectra.operators.cleaning import zip_backfill as zip_backfill_op
+from inspectra.operators import analytics, cleaning, enrichment, graph, matching, profiling, runs, sketches
 from inspectra.operators.constraints import check_constraints as check_constraints_op
 from inspectra.operators.ranking import rank_by_fail_rate as rank_op
 from inspectra.plans import quality
@@ -89,7 +70,7 @@ def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def require_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records carrying every field the cleaning needs."""
-    return require_not_null_op(feed(spark, tables_dir)).select("ingest_seq", *REQUIRED_FIELDS)
+    return cleaning.require_not_null(feed(spark, tables_dir)).select("ingest_seq", *REQUIRED_FIELDS)
 
 
 def coerce_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,23 +87,23 @@ def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coalesce_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coalesce_names_op(feed(spark, tables_dir)).select("ingest_seq", "dba_name", "aka_name")
+    return cleaning.coalesce_names(feed(spark, tables_dir)).select("ingest_seq", "dba_name", "aka_name")
 
 
 def clean_license(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_license_op(feed(spark, tables_dir)).select("ingest_seq", "license_number")
+    return cleaning.clean_license(feed(spark, tables_dir)).select("ingest_seq", "license_number")
 
 
 def filter_state(spark: SparkSession, tables_dir: str, value: str = "IL") -> DataFrame:
-    return filter_state_op(feed(spark, tables_dir), value).select("ingest_seq", "state")
+    return cleaning.filter_state(feed(spark, tables_dir), value).select("ingest_seq", "state")
 
 
 def coerce_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coerce_zip_op(feed(spark, tables_dir)).select("ingest_seq", "zip")
+    return cleaning.coerce_zip(feed(spark, tables_dir)).select("ingest_seq", "zip")
 
 
 def exclude_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return exclude_results_op(feed(spark, tables_dir)).select("ingest_seq", "results")
+    return cleaning.exclude_results(feed(spark, tables_dir)).select("ingest_seq", "results")
 
 
 def normalize_facility_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +145,7 @@ def violation_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zip_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records without a ZIP, with the ZIP their address's corrections agree on (if any)."""
     missing = feed(spark, tables_dir).filter(F.col("zip").isNull()).select("ingest_seq", "address", "zip")
-    return zip_backfill_op(missing, table(spark, tables_dir, "zip_fixes")).select("ingest_seq", "address", "zip")
+    return cleaning.zip_backfill(missing, table(spark, tables_dir, "zip_fixes")).select("ingest_seq", "address", "zip")
 
 
 def cleaning_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,6 +449,4 @@ def reinspection_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licenses with runs of two or more consecutive failed inspections."""
-    from inspectra.operators.runs import repeat_failures as runs_op
-
-    return runs_op(clean_inspections(spark, tables_dir))
+    return runs.repeat_failures(clean_inspections(spark, tables_dir))
