@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from inspectra.functions import classify_facility, pad_zip, rounded_ratio, strip_whitespace
 from inspectra.schema import DEFAULT_OUTCOMES
+from inspectra.session import cut_lineage
 
 DEFAULT_AFTER = dt.date(2012, 1, 1)
 
@@ -81,12 +82,14 @@ def inspections_by_year(df: DataFrame, outcomes: Sequence[str] = DEFAULT_OUTCOME
 def result_distribution(df: DataFrame) -> DataFrame:
     """``(result, count, percent)`` per non-null result; percent of all non-null results, unrounded.
 
-    The total is a scalar subquery over the grouped counts, evaluated once and
-    folded in as a constant, so no row of the grouped output moves to a
-    single partition.
+    The grouped counts (one row per distinct result) are materialized once;
+    the total is a scalar subquery over them, folded in as a constant, so
+    the input is aggregated only once and no row moves to a single partition.
     """
-    counts = df.filter(F.col("results").isNotNull()).groupBy(F.col("results").alias("result")).agg(
-        F.count(F.lit(1)).alias("count")
+    counts = cut_lineage(
+        df.filter(F.col("results").isNotNull()).groupBy(F.col("results").alias("result")).agg(
+            F.count(F.lit(1)).alias("count")
+        )
     )
     total = counts.select(F.sum("count")).scalar()
     return counts.withColumn("percent", F.col("count") / total * F.lit(100.0))
@@ -206,7 +209,13 @@ def reinspection_lag(df: DataFrame) -> DataFrame:
     from inspectra.operators.joins import lookup_join
     from pyspark.sql import Window
 
-    dated = df.filter(F.col("license_number").isNotNull() & F.col("inspection_date").isNotNull())
+    # The dated rows feed two branches; they are narrowed and materialized
+    # once so the upstream plan is not computed twice.
+    dated = cut_lineage(
+        df.filter(F.col("license_number").isNotNull() & F.col("inspection_date").isNotNull()).select(
+            "inspection_id", "license_number", "inspection_date", "results"
+        )
+    )
     days = dated.select("license_number", "inspection_date").distinct()
     following = Window.partitionBy("license_number").orderBy("inspection_date")
     nexts = days.withColumn("next_inspection_date", F.lead("inspection_date").over(following))

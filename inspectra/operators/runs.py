@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.operators.analytics import is_failure
-from inspectra.session import cpu_partitions
+from inspectra.session import cpu_partitions, cut_lineage
 
 _SUMMARY = "license_number long, part int, n long, pre long, suf long, best long, inner long"
 
@@ -90,15 +90,18 @@ def repeat_failures(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     n = partitions or cpu_partitions(df.sparkSession)
     order = [F.col("license_number"), F.col("inspection_date"), F.col("inspection_id")]
-    rows = (
-        df.filter(F.col("license_number").isNotNull() & F.col("inspection_date").isNotNull())
-        .select(
+    # The narrow rows are materialized first: range partitioning samples its
+    # input in a separate pass, which would otherwise recompute the upstream plan.
+    narrow = cut_lineage(
+        df.filter(F.col("license_number").isNotNull() & F.col("inspection_date").isNotNull()).select(
             "license_number",
             "inspection_date",
             "inspection_id",
             F.coalesce(is_failure(F.col("results")), F.lit(False)).alias("failed"),
         )
-        .repartitionByRange(n, *order)
+    )
+    rows = (
+        narrow.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("part", F.spark_partition_id())
         .select("license_number", "part", "failed")

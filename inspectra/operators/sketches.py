@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inspectra.session import cut_lineage
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Keep the ``k`` largest counters after subtracting the (k+1)-th largest."""
@@ -43,7 +45,9 @@ def frequent_items(df: DataFrame, column: str, k: int = 200) -> DataFrame:
         yield pd.DataFrame({"item": total.index, "count": total.values.astype("int64")})
 
     partial = items.mapInPandas(summarize, f"item {item_type}, count bigint")
-    merged = partial.groupBy("item").agg(F.sum("count").alias("count"))
+    # At most k counters per partition: small, and materialized so that the
+    # cut below and the result read it instead of summarizing the input twice.
+    merged = cut_lineage(partial.groupBy("item").agg(F.sum("count").alias("count")))
     # The (k+1)-th largest merged counter, as a scalar subquery.
     cut = (
         merged.orderBy(F.col("count").desc())
