@@ -21,3 +21,19 @@ class FirstAttemptFails:
             open(marker, "w").close()
             raise ConnectionError(f"made-up failure for the page at {offset}")
         return self.inner.fetch_arrow(offset, limit)
+
+
+class RecordListTransport:
+    """Serves made-up records as lists of JSON-like dicts, the way a REST feed answers."""
+
+    RECORDS = [
+        {"inspection_id": "1", "dba_name": "A", "zip": 4711, "latitude": 41.5, "violations": "1. X | 2. Y"},
+        {"inspection_id": "2", "dba_name": "B", "extra_field": "ignored"},
+        {"inspection_id": "3", "results": "Pass", "location": {"latitude": "1"}},
+    ]
+
+    def __init__(self, options: dict[str, str]):
+        self.options = options
+
+    def fetch(self, offset: int, limit: int) -> list[dict]:
+        return self.RECORDS[offset : offset + limit]

@@ -150,3 +150,12 @@ def test_failed_requests_are_retried(spark, small_feed, scratch):
     options["markers"] = f"{scratch}/markers2"
     with pytest.raises(Exception):
         feed_source.fetch_feed_pages(spark, f"{scratch}/landing2", retries=0, **options).count()
+
+
+def test_record_list_transport(spark, scratch):
+    df = feed_source.fetch_feed_pages(spark, f"{scratch}/landing", transport="tests.flaky_transport:RecordListTransport", pageSize=2)
+    rows = {r.ingest_seq: r for r in df.collect()}
+    assert sorted(rows) == [0, 1, 2]
+    assert (rows[0].zip, rows[0].latitude, rows[0].violations) == ("4711", "41.5", "1. X | 2. Y")
+    assert rows[1].dba_name == "B" and rows[1].zip is None
+    assert rows[2].results == "Pass"
