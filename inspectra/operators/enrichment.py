@@ -146,3 +146,36 @@ def zip_centroid_join(summary: DataFrame, centroids: DataFrame, max_rows: int =
 def padded_zip(df: DataFrame) -> DataFrame:
     """Rows with a stored ZIP, with ``padded`` zero-filled to five characters."""
     return df.filter(F.col("zip").isNotNull()).select("inspection_id", "zip", pad_zip(F.col("zip")).alias("padded"))
+
+
+def resolve_addresses(keys: DataFrame, resolver, path: str, column: str = "address_key") -> DataFrame:
+    """Resolve address keys with a caller-supplied geocoder and save the answers.
+
+    ``resolver`` takes a list of key texts and returns, for each, a
+    ``(latitude, longitude)`` pair or ``None``. It runs inside tasks on
+    batches of distinct keys (``mapInPandas``), so requests spread over the
+    cluster and each key is asked once. The answers are written to ``path``
+    and read back before anything joins them: a task that Spark reruns can
+    never hand a different answer to a later stage. The result has the
+    cache's columns (``query``, ``latitude``, ``longitude``) and can be
+    unioned with :func:`geocode_cache` output.
+    """
+    import pandas as pd
+
+    def resolve(batches):
+        for batch in batches:
+            texts = batch["query"].tolist()
+            answers = resolver(texts)
+            if len(answers) != len(texts):
+                raise ValueError("the resolver must answer every key")
+            yield pd.DataFrame(
+                {
+                    "query": texts,
+                    "latitude": [None if a is None else float(a[0]) for a in answers],
+                    "longitude": [None if a is None else float(a[1]) for a in answers],
+                }
+            )
+
+    distinct = keys.select(F.col(column).alias("query")).filter(F.col("query").isNotNull()).distinct()
+    distinct.mapInPandas(resolve, "query string, latitude double, longitude double").write.parquet(path)
+    return keys.sparkSession.read.schema("query string, latitude double, longitude double").parquet(path)

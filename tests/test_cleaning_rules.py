@@ -214,3 +214,14 @@ def test_zip_corrections_are_opt_in(spark):
     assert clean_inspections(records, names, geo).count() == 0
     fixed = {r.inspection_id: r.zip for r in clean_inspections(records, names, geo, zip_fixes=fixes).collect()}
     assert fixed == {61: "60601"}
+
+
+def test_caller_supplied_resolver(spark, scratch):
+    from inspectra.operators.enrichment import resolve_addresses
+
+    def made_up_geocoder(keys):
+        return [(41.0, -87.0) if "HIT" in k else None for k in keys]
+
+    keys = spark.createDataFrame([("1 HIT RD",), ("1 HIT RD",), ("2 MISS RD",), (None,)], "address_key string")
+    saved = {r.query: (r.latitude, r.longitude) for r in resolve_addresses(keys, made_up_geocoder, f"{scratch}/geo").collect()}
+    assert saved == {"1 HIT RD": (41.0, -87.0), "2 MISS RD": (None, None)}
