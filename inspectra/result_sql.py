@@ -53,6 +53,8 @@ def compose(body: str, name: str | None = None, blocks: dict[str, str] | None =
         return body
     ctes = ",\n".join(f"{b} AS (\n{blocks[b]}\n)" for b in BUILDING_BLOCKS if b in needed)
     stripped = body.lstrip()
+    if stripped[:15].upper() == "WITH RECURSIVE ":
+        return f"WITH RECURSIVE {ctes},\n{stripped[15:]}"
     if stripped[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{stripped[5:]}"
     return f"WITH {ctes}\n{body}"
