@@ -44,8 +44,13 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored feed, spread over the cluster when it arrives in too few splits."""
-    return spread(table(spark, tables_dir, "inspection_feed"))
+    """The stored feed."""
+    return table(spark, tables_dir, "inspection_feed")
+
+
+def spread_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored feed for the CPU-heavy cleaning, spread when it arrives in too few splits."""
+    return spread(feed(spark, tables_dir))
 
 
 def _feed_options(tables_dir: str, page_size: int = DEFAULT_PAGE_SIZE, **extra) -> dict[str, str]:
@@ -59,12 +64,12 @@ def _feed_options(tables_dir: str, page_size: int = DEFAULT_PAGE_SIZE, **extra)
 
 def clean_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published table: typed, deduplicated, standardized and enriched (19 columns)."""
-    return clean_op(feed(spark, tables_dir), table(spark, tables_dir, "city_names"), table(spark, tables_dir, "geocode_replies"))
+    return clean_op(spread_feed(spark, tables_dir), table(spark, tables_dir, "city_names"), table(spark, tables_dir, "geocode_replies"))
 
 
 def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_inspections_detail(
-        feed(spark, tables_dir), table(spark, tables_dir, "city_names"), table(spark, tables_dir, "geocode_replies")
+        spread_feed(spark, tables_dir), table(spark, tables_dir, "city_names"), table(spark, tables_dir, "geocode_replies")
     )
 
 
@@ -149,12 +154,12 @@ def zip_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.cleaning_drop_report(feed(spark, tables_dir), table(spark, tables_dir, "city_names"))
+    return quality.cleaning_drop_report(spread_feed(spark, tables_dir), table(spark, tables_dir, "city_names"))
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     target = path or work_dir(spark, "quarantine")
-    return quality.quarantine_rejects(feed(spark, tables_dir), table(spark, tables_dir, "city_names"), target)
+    return quality.quarantine_rejects(spread_feed(spark, tables_dir), table(spark, tables_dir, "city_names"), target)
 
 
 # ---------------------------------------------------------------- matching
