@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from inspectra.plans.merge import merge_feed_slice, read_published
+from inspectra.session import cut_lineage
 
 
 def streaming_clean_append(
@@ -26,7 +27,9 @@ def streaming_clean_append(
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_feed_slice(batch, epoch, table_path, ledger_path, city_names, replies)
+        # Land the micro-batch once: the merge reads it several times and
+        # must not fetch the feed pages again for each read.
+        merge_feed_slice(cut_lineage(batch, "feed-batch"), epoch, table_path, ledger_path, city_names, replies)
 
     query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start()
     try:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.schema import FEED_FIELDS, RAW_SCHEMA
+from inspectra.session import cut_lineage
 from inspectra.sources.feed import feed_stream
 
 DEFAULT_BLOCK = 1_000_000
@@ -37,8 +38,13 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def append_new_records(batch: DataFrame, store_path: str, block: int = DEFAULT_BLOCK) -> None:
-    """Append the records of ``batch`` that the store does not hold yet."""
+    """Append the records of ``batch`` that the store does not hold yet.
+
+    The batch is landed once in the shared checkpoint folder first, so the
+    two passes below read files instead of fetching the feed pages again.
+    """
     spark = batch.sparkSession
+    batch = cut_lineage(batch, "feed-batch")
     rows = batch.withColumn("seq_block", F.floor(F.col("ingest_seq") / F.lit(block)).cast("bigint"))
     if _exists(spark, store_path):
         bounds = batch.agg(F.min("ingest_seq").alias("lo"), F.max("ingest_seq").alias("hi")).first()
