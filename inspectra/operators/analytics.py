@@ -228,3 +228,21 @@ def reinspection_lag(df: DataFrame) -> DataFrame:
         "next_inspection_date",
         F.datediff("next_inspection_date", "inspection_date").alias("days"),
     )
+
+
+def failure_rate_by_zip_year(df: DataFrame) -> DataFrame:
+    """``(zip, year, inspections, fail, fail_rate)`` per padded ZIP and inspection year.
+
+    Rows without a ZIP or a date are left out; ``fail`` counts results that,
+    trimmed and lower-cased, are ``fail``; the rate is rounded to two
+    decimals, half to even on the scaled value.
+    """
+    summary = (
+        df.filter(F.col("zip").isNotNull() & F.col("inspection_date").isNotNull())
+        .groupBy(pad_zip(F.col("zip")).alias("zip"), F.year("inspection_date").cast("int").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("inspections"),
+            F.count_if(is_failure(F.col("results"))).cast("bigint").alias("fail"),
+        )
+    )
+    return summary.withColumn("fail_rate", rounded_ratio(F.col("fail"), F.col("inspections"), 2))

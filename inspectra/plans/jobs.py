@@ -455,3 +455,8 @@ def reinspection_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licenses with runs of two or more consecutive failed inspections."""
     return runs.repeat_failures(clean_inspections(spark, tables_dir))
+
+
+def failure_rate_by_zip_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspections, failures and failure rate per padded ZIP and year among the filtered inspections."""
+    return analytics.failure_rate_by_zip_year(filter_inspections(spark, tables_dir))

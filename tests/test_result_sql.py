@@ -69,6 +69,7 @@ JOBS = {
     "violation_trend_by_year": jobs.violation_trend_by_year,
     "reinspection_lag": jobs.reinspection_lag,
     "repeat_failures": jobs.repeat_failures,
+    "failure_rate_by_zip_year": jobs.failure_rate_by_zip_year,
     "business_license_components": jobs.business_license_components,
 }
 
