@@ -125,3 +125,45 @@ def repeat_failures(df: DataFrame, partitions: int | None = None) -> DataFrame:
     return folded.select("license_number", F.col("s.best").alias("longest_run"), runs.alias("runs")).filter(
         F.col("longest_run") >= 2
     )
+
+
+def license_status_changes(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Inspections whose risk level differs from the same license's previous inspection.
+
+    Inspections with a license and a date are ordered by date, then id.
+    Output: ``(license_number, inspection_id, inspection_date, previous_risk,
+    risk)``. The rows are range-partitioned on the order, so a busy license
+    spans many partitions; the previous risk comes from a ``lag`` within
+    (license, partition), and a partition's first row of a license takes the
+    last risk of the license's previous partition, found by a ``lag`` over
+    one boundary row per (license, partition).
+    """
+    from pyspark.sql import Window
+
+    from inspectra.operators.joins import lookup_join
+
+    n = partitions or cpu_partitions(df.sparkSession)
+    order = [F.col("license_number"), F.col("inspection_date"), F.col("inspection_id")]
+    rows = cut_lineage(
+        df.filter(F.col("license_number").isNotNull() & F.col("inspection_date").isNotNull())
+        .select("license_number", "inspection_date", "inspection_id", "risk")
+        .repartitionByRange(n, *order)
+        .withColumn("part", F.spark_partition_id())
+    )
+    within = Window.partitionBy("license_number", "part").orderBy("inspection_date", "inspection_id")
+    ranked = rows.withColumns(
+        {"previous_risk": F.lag("risk").over(within), "first_in_part": F.row_number().over(within) == 1}
+    )
+    boundaries = (
+        rows.groupBy("license_number", "part")
+        .agg(F.max_by("risk", F.struct("inspection_date", "inspection_id")).alias("last_risk"))
+        .withColumn("carried", F.lag("last_risk").over(Window.partitionBy("license_number").orderBy("part")))
+        .select("license_number", "part", "carried")
+    )
+    joined = lookup_join(ranked, boundaries, ["license_number", "part"], "left", salt_from=["inspection_id"])
+    previous = F.when(F.col("first_in_part"), F.col("carried")).otherwise(F.col("previous_risk"))
+    return (
+        joined.withColumn("previous_risk", previous)
+        .filter(F.col("previous_risk").isNotNull() & ~F.col("previous_risk").eqNullSafe(F.col("risk")))
+        .select("license_number", "inspection_id", "inspection_date", "previous_risk", "risk")
+    )

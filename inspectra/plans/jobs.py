@@ -460,3 +460,8 @@ def repeat_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_rate_by_zip_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inspections, failures and failure rate per padded ZIP and year among the filtered inspections."""
     return analytics.failure_rate_by_zip_year(filter_inspections(spark, tables_dir))
+
+
+def license_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inspections where a license's risk level changed since its previous inspection."""
+    return runs.license_status_changes(clean_inspections(spark, tables_dir))

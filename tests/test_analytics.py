@@ -191,3 +191,27 @@ def test_repeat_failures_against_brute_force(spark, partitions):
     table = made_up_table(spark, [(i, "N", lic, "4711", day, res) for lic, day, i, res in rows])
     got = {r.license_number: (r.longest_run, r.runs) for r in repeat_failures(table, partitions).collect()}
     assert got == brute_runs(rows)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 17])
+def test_license_status_changes_against_brute_force(spark, partitions):
+    import datetime as dt
+
+    from inspectra.operators.runs import license_status_changes
+
+    rnd = random.Random(100 + partitions)
+    rows = []
+    for i in range(500):
+        lic = 7 if i % 4 else rnd.randint(8, 40)  # license 7 is a made-up hot facility with most rows
+        day = dt.date(2016, 1, 1) + dt.timedelta(days=rnd.randint(0, 300))
+        rows.append((i, lic, day, rnd.choice(["Risk 1 (High)", "Risk 2 (Medium)", "Risk 3 (Low)"])))
+    full = [(i, "N", "N", lic, "Restaurant", risk, "1 MAIN ST", "Lakemont", "IL", "4711", day, "Canvass", "Pass",
+             None, None, None, "restaurant", [""], []) for i, lic, day, risk in rows]
+    table = spark.createDataFrame(full, INSPECTIONS_SCHEMA)
+    got = sorted(map(tuple, license_status_changes(table, partitions).collect()))
+    want, last = [], {}
+    for i, lic, day, risk in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        if lic in last and last[lic] != risk:
+            want.append((lic, i, day, last[lic], risk))
+        last[lic] = risk
+    assert got == sorted(want)

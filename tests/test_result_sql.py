@@ -70,6 +70,7 @@ JOBS = {
     "reinspection_lag": jobs.reinspection_lag,
     "repeat_failures": jobs.repeat_failures,
     "failure_rate_by_zip_year": jobs.failure_rate_by_zip_year,
+    "license_status_changes": jobs.license_status_changes,
     "business_license_components": jobs.business_license_components,
 }
 
