@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from inspectra.llm.bpe import tokenizer_folder
 from inspectra.llm.encoding import decode_ids, encode_texts
+from inspectra.llm.exact_duplicates import exact_duplicates
+from inspectra.llm.near_duplicates import near_duplicates
 from inspectra.llm.packing import pack_sequences, token_pieces
 from inspectra.llm.tables import read_table
 from inspectra.llm.token_counts import token_counts
@@ -45,3 +47,13 @@ def pack_table(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     return pack_table(read_table(spark, folder, "documents"), tokenizers)
+
+
+def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are copies apart from white space, and which copy stays."""
+    return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nearly the same word sequences."""
+    return near_duplicates(read_table(spark, folder, "documents"))
