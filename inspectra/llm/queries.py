@@ -12,6 +12,7 @@ from inspectra.llm.encoding import decode_ids, encode_texts
 from inspectra.llm.exact_duplicates import exact_duplicates
 from inspectra.llm.near_duplicates import near_duplicates
 from inspectra.llm.packing import pack_sequences, token_pieces
+from inspectra.llm.quality import quality_verdicts
 from inspectra.llm.tables import read_table
 from inspectra.llm.token_counts import token_counts
 
@@ -57,3 +58,8 @@ def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly the same word sequences."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of every document."""
+    return quality_verdicts(read_table(spark, folder, "documents")).drop("common_words")
