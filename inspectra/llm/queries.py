@@ -13,6 +13,7 @@ from inspectra.llm.exact_duplicates import exact_duplicates
 from inspectra.llm.near_duplicates import near_duplicates
 from inspectra.llm.packing import pack_sequences, token_pieces
 from inspectra.llm.quality import quality_verdicts
+from inspectra.llm.secrets import find_secrets
 from inspectra.llm.tables import read_table
 from inspectra.llm.token_counts import token_counts
 
@@ -63,3 +64,19 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality_verdicts(read_table(spark, folder, "documents")).drop("common_words")
+
+
+def scan_documents_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the credentials in every document."""
+    found = find_secrets(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("findings", lambda x: x.kind == kind)).cast("long")
+    written = lambda x: F.concat_ws(":", x.kind, x.start.cast("string"), x.end.cast("string"))
+    listed = lambda findings: F.array_join(F.transform(findings, written), ",")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("findings", lambda x: x.kind != "model")), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
