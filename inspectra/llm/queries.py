@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from inspectra.llm.bpe import tokenizer_folder
 from inspectra.llm.encoding import decode_ids, encode_texts
 from inspectra.llm.exact_duplicates import exact_duplicates
+from inspectra.llm.html_text import main_texts
 from inspectra.llm.near_duplicates import near_duplicates
 from inspectra.llm.packing import pack_sequences, token_pieces
 from inspectra.llm.quality import quality_verdicts
 from inspectra.llm.secrets import find_secrets
 from inspectra.llm.tables import read_table
 from inspectra.llm.token_counts import token_counts
+from inspectra.llm.toxicity import fit_neighbours, toxicity_scores
 
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
@@ -80,3 +82,17 @@ def scan_documents_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("findings", lambda x: x.kind != "model")), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_texts(read_table(spark, folder, "pages"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out from the examples, to measure the scores on."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    model = fit_neighbours(docs, labels.where(~held_out))
+    scores = toxicity_scores(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
