@@ -14,6 +14,7 @@ from inspectra.llm.html_text import main_texts
 from inspectra.llm.near_duplicates import near_duplicates
 from inspectra.llm.packing import pack_sequences, token_pieces
 from inspectra.llm.quality import quality_verdicts
+from inspectra.llm.repeated_passages import remove_repeated_passages
 from inspectra.llm.secrets import find_secrets
 from inspectra.llm.tables import read_table
 from inspectra.llm.token_counts import token_counts
@@ -96,3 +97,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_neighbours(docs, labels.where(~held_out))
     scores = toxicity_scores(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def strip_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages that the corpus repeats."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept")
