@@ -24,7 +24,7 @@ from inspectra.llm.tables import keyed_texts, with_id
 from inspectra.session import cut_lineage
 
 SEED_BYTES = 64
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 3 << 19
 
 
 def _smallest_in_windows(keys: np.ndarray, width: int) -> np.ndarray:
