@@ -25,7 +25,9 @@ from inspectra.session import cut_lineage
 
 BITS = 64
 # The cost of checking one candidate against that of sending one probe.
-CANDIDATE_COST = 0.1
+CANDIDATE_COST = 0.05
+# Small tables are divided as if they had this many fingerprints, so the probes of each stay the same as a table grows.
+LEAST_COUNT = 1_000_000
 
 
 def correlated_groups(sample: np.ndarray, parts: int) -> list[list[int]]:
@@ -111,7 +113,7 @@ def similar_pairs(distinct: DataFrame, distance: int, sample_rows: int = 1024) -
     count = distinct.count()
     rows = distinct.orderBy(F.xxhash64("fingerprint")).limit(sample_rows).collect()
     sample = np.array([r.fingerprint for r in rows], np.int64).view(np.uint64)
-    groups = correlated_groups(sample, choose_parts(count, distance))
+    groups = correlated_groups(sample, choose_parts(max(count, LEAST_COUNT), distance))
     masks = np.array([sum(1 << p for p in g) for g in groups], np.uint64)
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
