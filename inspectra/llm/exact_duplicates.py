@@ -9,6 +9,7 @@ from inspectra.llm.tables import keyed_texts
 from inspectra.session import cut_lineage
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+SPLITTER_CHARACTERS = 32
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -37,11 +38,12 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     crowded = texts.groupBy("content_key").count().where(F.col("count") > share)
     crowded = cut_lineage(crowded.select("content_key", F.ceil(F.col("count") / share).alias("pieces")), "crowded")
     dealt = texts.join(F.broadcast(crowded), "content_key", "left").select(
-        "doc_id", "characters", "content", "content_key", F.coalesce(F.pmod(F.xxhash64("doc_id"), "pieces"), F.lit(-1)).alias("piece")
+        "doc_id", "characters", "content", F.left("content", F.lit(SPLITTER_CHARACTERS)).alias("beginning"), "content_key", F.coalesce(F.pmod(F.xxhash64("doc_id"), "pieces"), F.lit(-1)).alias("piece")
     )
-    same = Window.partitionBy("content", "piece")
+    # Splitters are sampled to the driver, so they hold the beginning of a content and its key, not all of it.
+    same = Window.partitionBy("beginning", "content", "content_key", "piece")
     best_first = same.orderBy(F.desc("characters"), F.asc_nulls_last("doc_id"))
-    compared = dealt.repartitionByRange("content", "piece").select(
+    compared = dealt.repartitionByRange("beginning", "content_key", "piece").select(
         "doc_id",
         "characters",
         "content_key",
