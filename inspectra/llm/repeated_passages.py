@@ -130,7 +130,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_column: str
     fields = "seed long, stretch long, id_key long, text_key long, start int, strings int"
     found = cut_lineage(texts.select("text", "id_key", "text_key").mapInArrow(divide, fields), "stretches")
     seeds = found.groupBy("seed").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1")
-    repeated = cut_lineage(found.join(seeds.drop("n"), "seed"), "repeated")
+    # Stored first, so that the join has nothing but shuffles below it and a frequent seed's rows can be split.
+    repeated = cut_lineage(found.join(cut_lineage(seeds.drop("n"), "seeds"), "seed"), "repeated")
 
     place = F.struct("id_key", "text_key", "start", "strings")
     distinct = repeated.where("mixed").groupBy("seed", "stretch").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
