@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The feed's timestamp text: two-digit fields, a valid clock time, and one to
 # six fraction digits, with nothing before or after.
-_FEED_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,6}$"
+_FEED_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{1,6}\z"
 
 
 def parse_feed_date(c: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The category rules, in priority order: a lower-cased facility type takes the
 # category of the first rule whose pattern occurs anywhere in it.
 FACILITY_RULES = [
-    ("restaurant", "restaurant|restu|restaurant bar"),
+    ("restaurant", "restaurant|restu"),
     ("daycare", "daycare|after school|children.*services|1023|combo"),
     ("school", "school|cafeteria|university|college"),
     ("grocery store", "grocery|taqueria|butcher"),
@@ -17,7 +17,7 @@ FACILITY_RULES = [
     ("ice cream", "ice cream|paleteria|frozen dessert|gelato"),
     ("tavern/bar", "tavern|bar|liquor|lounge"),
     ("mobile vendor", "mobile|push cart|vending machine"),
-    ("church", "chur|church"),
+    ("church", "chur"),
     ("event/catering", "banquet|cater|event|venue"),
     ("shared kitchen", "shared kitchen|commissary"),
     ("healthcare", "hospital|nursing|rehab|senior|care"),

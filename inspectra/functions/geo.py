@@ -26,7 +26,7 @@ def geojson_point(parsed: Column) -> Column:
     feature or the first one lacks two coordinates.
     """
     coords = F.get(parsed["features"], 0)["geometry"]["coordinates"]
-    complete = F.coalesce(F.size(coords) >= 2, F.lit(False))
+    complete = F.get(coords, 0).isNotNull() & F.get(coords, 1).isNotNull()
     return F.struct(
         F.when(complete, F.get(coords, 1)).alias("latitude"),
         F.when(complete, F.get(coords, 0)).alias("longitude"),

@@ -6,7 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
-_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_PARTS = r"^[+-]?0*([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)"
+# The longest whole number of 64 bits has 19 digits.
+_MOST_DIGITS = 19
+
+
+def _shifted(text: Column, sign: Column) -> Column:
+    """The whole part of exponent notation, by moving the decimal point over the digits."""
+    whole, fraction = F.regexp_extract(text, _PARTS, 1), F.regexp_extract(text, _PARTS, 2)
+    exponent = F.regexp_extract(text, _PARTS, 3)
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    dropped = F.length(whole) + F.length(fraction) - F.length(digits)
+    # An exponent too long to read moves the point past any digits.
+    shift = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -(2**30)).otherwise(2**30)).cast("long")
+    length = F.length(whole) + shift - dropped
+    kept = F.rpad(F.substring(digits, F.lit(1), F.least(length, F.lit(100_000_000)).cast("int")), F.least(length, F.lit(_MOST_DIGITS + 1)).cast("int"), "0")
+    moved = F.when(length > F.length(digits), kept).otherwise(F.substring(digits, F.lit(1), length.cast("int")))
+    return F.when((digits == "") | (length <= 0), F.lit(0).cast("bigint")).otherwise(
+        F.when((length <= _MOST_DIGITS), F.concat(sign, moved).try_cast("bigint"))
+    )
 
 
 def to_whole_number(c: Column) -> Column:
@@ -15,8 +34,7 @@ def to_whole_number(c: Column) -> Column:
     ``'12.7'`` gives 12, ``'-0.5'`` 0, ``'1e3'`` 1000 and ``'04711'`` 4711.
     Null, empty or non-numeric text, ``'47606-1234'`` and values outside the
     64-bit range give null. Without an exponent the integer digits are cast
-    directly, so no rounding can creep in; exponent forms go through a wide
-    decimal.
+    directly; exponent forms move the decimal point over the digits. Neither rounds.
     """
     text = c.cast("string")
     digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
@@ -24,10 +42,9 @@ def to_whole_number(c: Column) -> Column:
     plain = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(
         F.concat(sign, digits).try_cast("bigint")
     )
-    scientific = text.try_cast("decimal(38,10)").try_cast("bigint")
     return (
         F.when(~text.rlike(_DECIMAL_NUMBER), F.lit(None).cast("bigint"))
-        .when(text.rlike("[eE]"), scientific)
+        .when(text.rlike("[eE]"), _shifted(text, sign))
         .otherwise(plain)
     )
 

@@ -246,3 +246,13 @@ def failure_rate_by_zip_year(df: DataFrame) -> DataFrame:
         )
     )
     return summary.withColumn("fail_rate", rounded_ratio(F.col("fail"), F.col("inspections"), 2))
+
+
+def approx_top_violation_codes(df: DataFrame, n: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Up to ``n`` most frequent violation codes with approximate counts, highest first.
+
+    At most ``tracked`` codes are counted at a time, so memory does not grow with their number.
+    """
+    codes = df.select(F.explode("violation_num_list").alias("code"))
+    top = codes.agg(F.expr(f"approx_top_k(code, {int(n)}, {int(tracked)})").alias("top")).select(F.inline("top"))
+    return top.select(F.col("item").cast("int").alias("code"), F.col("count").cast("bigint").alias("count")).orderBy(F.desc("count"), "code")

@@ -76,8 +76,7 @@ def backfill_coordinates(
     null; the row always stays.
 
     A cache of checked size is broadcast and joined in place. A larger one is
-    joined only to the rows that need it: the rows are materialized once,
-    split, and the incomplete part is joined with salting.
+    joined with salting; rows that need nothing from it spread evenly.
     """
     table = sized(cache).select(
         F.col("query").alias("address_key"),
@@ -103,12 +102,11 @@ def backfill_coordinates(
 
     if rows <= max_broadcast_rows:
         return finish(df.join(F.broadcast(lookup), "address_key", "left"))
-    fixed = cut_lineage(df)
-    complete = fixed.filter(~coordinates_missing(fixed)).withColumns(
-        {"_geo_lat": F.lit(None).cast("double"), "_geo_lon": F.lit(None).cast("double")}
-    )
-    incomplete = salted_join(fixed.filter(coordinates_missing(fixed)), lookup, ["address_key"], "left", ["ingest_seq"])
-    return finish(complete.unionByName(incomplete))
+    # A complete row, or one without an address, gets a key of its own that no entry has.
+    own_key = F.concat(F.lit("\0"), F.col("ingest_seq").cast("string"))
+    key = F.coalesce(F.when(coordinates_missing(df), F.col("address_key")), own_key)
+    named = lookup.withColumnRenamed("address_key", "_geo_key")
+    return finish(salted_join(df.withColumn("_geo_key", key), named, ["_geo_key"], "left", ["ingest_seq"]).drop("_geo_key"))
 
 
 def geocode_requests(missing: DataFrame) -> DataFrame:

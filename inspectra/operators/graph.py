@@ -1,12 +1,9 @@
 """Businesses as connected components of licenses linked by shared names.
 
 Two licenses belong to one business when some inspections carry the same
-business name with each. The components are found by iterative min-label
-propagation over the license-name edge list: every round is two joins and
-two grouped minimums (combined on the map side, so a name shared by many
-licenses is reduced before the shuffle), and the labels are checkpointed
-each round so the lineage stays short. Rounds continue until no label
-changes; the number of rounds is bounded by the component diameter.
+business name with each. Each license is linked to the smallest one that
+shares a name with it, so a name held by many licenses gives one link per
+license, and the components of these links are the businesses.
 """
 
 from __future__ import annotations
@@ -14,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inspectra.operators.components import connected_components
 from inspectra.session import cut_lineage
 
 
@@ -29,22 +27,8 @@ def license_name_edges(df: DataFrame) -> DataFrame:
 def business_license_components(df: DataFrame) -> DataFrame:
     """``(license_number, business_id, licenses)``: the smallest license of each component and its size."""
     edges = cut_lineage(license_name_edges(df))
-    labels = cut_lineage(edges.select("license_number").distinct().withColumn("label", F.col("license_number")))
-    while True:
-        by_name = edges.join(labels, "license_number").groupBy("dba_name").agg(F.min("label").alias("label"))
-        updated = cut_lineage(
-            edges.join(by_name, "dba_name").groupBy("license_number").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "license_number")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("licenses"))
-    return labels.join(sizes, "label").select(
-        "license_number", F.col("label").alias("business_id"), "licenses"
-    )
+    first = cut_lineage(edges.groupBy("dba_name").agg(F.min("license_number").alias("first")))
+    linked = edges.join(first, "dba_name").select("license_number", "first")
+    labels = cut_lineage(connected_components(linked)).toDF("license_number", "business_id")
+    sizes = cut_lineage(labels.groupBy("business_id").agg(F.count(F.lit(1)).alias("licenses")))
+    return labels.join(sizes, "business_id").select("license_number", "business_id", "licenses")

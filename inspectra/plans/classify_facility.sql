@@ -1,6 +1,6 @@
 SELECT ingest_seq, facility_type, CASE
     WHEN facility_type IS NULL THEN 'unknown'
-    WHEN regexp_matches(lower(facility_type), 'restaurant|restu|restaurant bar') THEN 'restaurant'
+    WHEN regexp_matches(lower(facility_type), 'restaurant|restu') THEN 'restaurant'
     WHEN regexp_matches(lower(facility_type), 'daycare|after school|children.*services|1023|combo') THEN 'daycare'
     WHEN regexp_matches(lower(facility_type), 'school|cafeteria|university|college') THEN 'school'
     WHEN regexp_matches(lower(facility_type), 'grocery|taqueria|butcher') THEN 'grocery store'
@@ -9,7 +9,7 @@ SELECT ingest_seq, facility_type, CASE
     WHEN regexp_matches(lower(facility_type), 'ice cream|paleteria|frozen dessert|gelato') THEN 'ice cream'
     WHEN regexp_matches(lower(facility_type), 'tavern|bar|liquor|lounge') THEN 'tavern/bar'
     WHEN regexp_matches(lower(facility_type), 'mobile|push cart|vending machine') THEN 'mobile vendor'
-    WHEN regexp_matches(lower(facility_type), 'chur|church') THEN 'church'
+    WHEN regexp_matches(lower(facility_type), 'chur') THEN 'church'
     WHEN regexp_matches(lower(facility_type), 'banquet|cater|event|venue') THEN 'event/catering'
     WHEN regexp_matches(lower(facility_type), 'shared kitchen|commissary') THEN 'shared kitchen'
     WHEN regexp_matches(lower(facility_type), 'hospital|nursing|rehab|senior|care') THEN 'healthcare'

@@ -56,7 +56,7 @@ def first_copies(raw: DataFrame) -> DataFrame:
 def clean_rows(
     first: DataFrame,
     mapping: DataFrame | SizedFrame,
-    cache: DataFrame | SizedFrame,
+    cache: DataFrame | SizedFrame | None,
     zip_fixes: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
@@ -68,7 +68,8 @@ def clean_rows(
     keeps helper columns (``ingest_seq``, ``raw_city``, ``city_score``,
     ``raw_latitude``, ``raw_longitude``, ``address_key``, ``backfilled``).
     Lookups with more than ``max_broadcast_rows`` rows are joined by salted
-    shuffle joins instead of broadcasts.
+    shuffle joins instead of broadcasts. Without a ``cache`` the coordinates
+    are null and no address is looked up, for results that do not show them.
     """
     x = coalesce_names(first)
     x = x.filter(license_kept(F.col("license_number"))).withColumn(
@@ -82,7 +83,10 @@ def clean_rows(
         x = zip_backfill(x, zip_fixes, max_broadcast_rows)
     x = x.filter(F.col("zip").isNotNull()).withColumn("zip", stored_zip(F.col("zip")))
     x = x.withColumnsRenamed({"latitude": "raw_latitude", "longitude": "raw_longitude"})
-    x = backfill_coordinates(with_address_key(x), cache, max_broadcast_rows)
+    if cache is None:
+        x = x.withColumns({"latitude": F.lit(None).cast("double"), "longitude": F.lit(None).cast("double")})
+    else:
+        x = backfill_coordinates(with_address_key(x), cache, max_broadcast_rows)
     x = with_inspection_date(x)
     x = x.filter(result_kept(F.col("results")))
     entries = split_violations(F.col("violations"))
@@ -99,7 +103,7 @@ def clean_rows(
 def clean_inspections_detail(
     feed: DataFrame,
     city_names: DataFrame,
-    replies: DataFrame,
+    replies: DataFrame | None,
     zip_fixes: DataFrame | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -112,7 +116,8 @@ def clean_inspections_detail(
     """
     raw = raw_records(feed)
     # The two lookups are independent small jobs: materialize them concurrently.
-    mapping, cache = materialize_all([city_map(raw, city_names, threshold), geocode_cache(replies)])
+    lookups = [city_map(raw, city_names, threshold)] + ([geocode_cache(replies)] if replies is not None else [])
+    mapping, cache = (*materialize_all(lookups), None)[:2]
     out = clean_rows(first_copies(raw), mapping, cache, zip_fixes, max_broadcast_rows)
     if with_category:
         out = out.withColumn("facility_category", classify_facility(F.col("facility_type")))
@@ -127,11 +132,14 @@ def to_table_schema(df: DataFrame) -> DataFrame:
 def clean_inspections(
     feed: DataFrame,
     city_names: DataFrame,
-    replies: DataFrame,
+    replies: DataFrame | None,
     zip_fixes: DataFrame | None = None,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """The typed, deduplicated, standardized and enriched ``inspections`` rows (19 columns)."""
+    """The typed, deduplicated, standardized and enriched ``inspections`` rows (19 columns).
+
+    Without ``replies`` the coordinates are null.
+    """
     return to_table_schema(clean_inspections_detail(feed, city_names, replies, zip_fixes, threshold))
 
 

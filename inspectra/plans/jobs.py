@@ -21,7 +21,7 @@ from inspectra.functions import (
     parse_feed_date,
     to_whole_number,
 )
-from inspectra.operators import analytics, cleaning, enrichment, graph, matching, profiling, runs, sketches
+from inspectra.operators import analytics, cleaning, enrichment, graph, matching, profiling, runs
 from inspectra.operators.constraints import check_constraints as check_constraints_op
 from inspectra.operators.ranking import rank_by_fail_rate as rank_op
 from inspectra.plans import quality
@@ -62,6 +62,11 @@ def _feed_options(tables_dir: str, page_size: int = DEFAULT_PAGE_SIZE, **extra)
 # ---------------------------------------------------------------- cleaning
 
 
+def cleaned_without_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows for results that show no coordinates: no geocoder reply is read."""
+    return clean_op(spread_feed(spark, tables_dir), table(spark, tables_dir, "city_names"), None)
+
+
 def clean_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published table: typed, deduplicated, standardized and enriched (19 columns)."""
     return clean_op(spread_feed(spark, tables_dir), table(spark, tables_dir, "city_names"), table(spark, tables_dir, "geocode_replies"))
@@ -136,15 +141,15 @@ def to_number(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_inspections(spark, tables_dir).select("inspection_id", "violations_list")
+    return cleaned_without_coordinates(spark, tables_dir).select("inspection_id", "violations_list")
 
 
 def violation_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_inspections(spark, tables_dir).select("inspection_id", "violation_num_list")
+    return cleaned_without_coordinates(spark, tables_dir).select("inspection_id", "violation_num_list")
 
 
 def violation_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.violation_entries(clean_inspections(spark, tables_dir))
+    return analytics.violation_entries(cleaned_without_coordinates(spark, tables_dir))
 
 
 def zip_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,7 +244,7 @@ def geocode_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pad_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrichment.padded_zip(clean_inspections(spark, tables_dir))
+    return enrichment.padded_zip(cleaned_without_coordinates(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- report
@@ -249,8 +254,13 @@ def filter_inspections(spark: SparkSession, tables_dir: str, after: dt.date | st
     return analytics.filter_inspections(clean_inspections(spark, tables_dir), after, zip_code)
 
 
+def report_rows(spark: SparkSession, tables_dir: str, after: dt.date | str = DEFAULT_AFTER, zip_code: str = "All") -> DataFrame:
+    """The filtered rows behind the reports, without coordinates."""
+    return analytics.filter_inspections(cleaned_without_coordinates(spark, tables_dir), after, zip_code)
+
+
 def fail_rate_by_business(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.fail_rate_by_business(filter_inspections(spark, tables_dir))
+    return analytics.fail_rate_by_business(report_rows(spark, tables_dir))
 
 
 def rank_by_fail_rate(spark: SparkSession, tables_dir: str, min_total: int = 5, order: str = "highest") -> DataFrame:
@@ -262,47 +272,47 @@ def max_group_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inspections_by_year(spark: SparkSession, tables_dir: str, outcomes: Sequence[str] = DEFAULT_OUTCOMES) -> DataFrame:
-    return analytics.inspections_by_year(filter_inspections(spark, tables_dir), outcomes)
+    return analytics.inspections_by_year(report_rows(spark, tables_dir), outcomes)
 
 
 def result_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.result_distribution(filter_inspections(spark, tables_dir))
+    return analytics.result_distribution(report_rows(spark, tables_dir))
 
 
 def top_inspection_types(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return analytics.top_inspection_types(filter_inspections(spark, tables_dir), n)
+    return analytics.top_inspection_types(report_rows(spark, tables_dir), n)
 
 
 def common_violations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return analytics.common_violations(filter_inspections(spark, tables_dir), n)
+    return analytics.common_violations(report_rows(spark, tables_dir), n)
 
 
 def fail_rate_by_facility_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.fail_rate_by_facility_category(filter_inspections(spark, tables_dir))
+    return analytics.fail_rate_by_facility_category(report_rows(spark, tables_dir))
 
 
 def zip_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.zip_options(clean_inspections(spark, tables_dir))
+    return analytics.zip_options(cleaned_without_coordinates(spark, tables_dir))
 
 
 def zip_centroid_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per padded ZIP of the filtered rows: total inspections and the ZIP's centroid."""
-    totals = analytics.zip_totals(filter_inspections(spark, tables_dir))
+    totals = analytics.zip_totals(report_rows(spark, tables_dir))
     return enrichment.zip_centroid_join(totals, table(spark, tables_dir, "zip_centroids")).select(
         "zip", "total_inspections", "latitude", "longitude"
     )
 
 
 def approx_distinct_licenses_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.approx_distinct_licenses_by_zip(clean_inspections(spark, tables_dir))
+    return analytics.approx_distinct_licenses_by_zip(cleaned_without_coordinates(spark, tables_dir))
 
 
 def approx_top_violation_codes(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    return sketches.approx_top_violation_codes(clean_inspections(spark, tables_dir), n)
+    return analytics.approx_top_violation_codes(cleaned_without_coordinates(spark, tables_dir), n)
 
 
 def business_license_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.business_license_components(clean_inspections(spark, tables_dir))
+    return graph.business_license_components(cleaned_without_coordinates(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- profiling
@@ -437,31 +447,31 @@ def zip_result_map(spark: SparkSession, tables_dir: str, results: Sequence[str]
     row with a result, listed or not; the ZIP's centroid is attached and ZIPs
     without one are dropped.
     """
-    crosstab = analytics.zip_result_crosstab(filter_inspections(spark, tables_dir), results)
+    crosstab = analytics.zip_result_crosstab(report_rows(spark, tables_dir), results)
     percent = analytics.zip_result_percent(crosstab, results)
     return enrichment.zip_centroid_join(percent, table(spark, tables_dir, "zip_centroids"))
 
 
 def violation_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each violation code per year among the filtered inspections."""
-    return analytics.violation_trend_by_year(filter_inspections(spark, tables_dir))
+    return analytics.violation_trend_by_year(report_rows(spark, tables_dir))
 
 
 def reinspection_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from each failed inspection to the same license's next inspection."""
-    return analytics.reinspection_lag(clean_inspections(spark, tables_dir))
+    return analytics.reinspection_lag(cleaned_without_coordinates(spark, tables_dir))
 
 
 def repeat_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licenses with runs of two or more consecutive failed inspections."""
-    return runs.repeat_failures(clean_inspections(spark, tables_dir))
+    return runs.repeat_failures(cleaned_without_coordinates(spark, tables_dir))
 
 
 def failure_rate_by_zip_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inspections, failures and failure rate per padded ZIP and year among the filtered inspections."""
-    return analytics.failure_rate_by_zip_year(filter_inspections(spark, tables_dir))
+    return analytics.failure_rate_by_zip_year(report_rows(spark, tables_dir))
 
 
 def license_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inspections where a license's risk level changed since its previous inspection."""
-    return runs.license_status_changes(clean_inspections(spark, tables_dir))
+    return runs.license_status_changes(cleaned_without_coordinates(spark, tables_dir))

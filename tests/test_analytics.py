@@ -1,20 +1,22 @@
 """Report analytics: ranking, sketches and components against brute force; plan shape."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from inspectra.operators.analytics import (
+    approx_top_violation_codes,
     approx_distinct_licenses_by_zip,
     fail_rate_by_business,
     filter_inspections,
     inspections_by_year,
     result_distribution,
 )
+from inspectra.operators.components import connected_components
 from inspectra.operators.graph import business_license_components
 from inspectra.operators.ranking import global_rank, rank_by_fail_rate
-from inspectra.operators.sketches import frequent_items
 from inspectra.plans import jobs
 from inspectra.schema import INSPECTIONS_SCHEMA
 
@@ -71,21 +73,27 @@ def test_report_edges(spark):
     assert jobs.analytics.max_group_total(fail_rate_by_business(nothing)).first().max_total is None
 
 
-def test_frequent_items_bounds(spark):
+def test_top_codes_within_one_percent(spark):
     rnd = random.Random(3)
     items = [rnd.choice([1] * 30 + [2] * 20 + [3] * 5 + list(range(10, 400))) for _ in range(20000)]
-    df = spark.createDataFrame([(x,) for x in items], "code int").repartition(6)
-    k = 50
-    est = {r.item: r["count"] for r in frequent_items(df, "code", k).collect()}
-    exact = {}
-    for x in items:
-        exact[x] = exact.get(x, 0) + 1
-    bound = len(items) / (k + 1)
-    for code, n in exact.items():
-        if n > bound:
-            assert code in est
-        if code in est:
-            assert n - bound <= est[code] <= n
+    df = spark.createDataFrame([([x],) for x in items], "violation_num_list array<int>").repartition(6)
+    exact = Counter(items)
+    found = approx_top_violation_codes(df, 3).collect()
+    assert [r.code for r in found] == [1, 2, 3]
+    assert all(abs(r["count"] - exact[r.code]) <= 0.01 * exact[r.code] for r in found)
+
+
+def test_long_chain_is_one_component(spark):
+    """Made-up chain: each neighbouring pair of nodes is linked, in a mixed order."""
+    nodes = list(range(1000))
+    random.Random(5).shuffle(nodes)
+    edges = spark.createDataFrame(list(zip(nodes, nodes[1:])) + [(5000, 5000), (None, 3)], "a long, b long")
+    assert {(r.node, r.component) for r in connected_components(edges).collect()} == {(n, 0) for n in nodes} | {(5000, 5000)}
+
+
+def test_reports_look_up_no_addresses(spark, data_root):
+    plan = jobs.fail_rate_by_business(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "address_key" not in plan
 
 
 def test_approx_distinct_within_five_percent(spark):

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from inspectra import functions
 from inspectra.functions import (
     address_key,
     classify_facility,
@@ -85,3 +86,19 @@ def test_address_key(spark):
                                 (None, "Lakemont", "IL", "1")], "a string, c string, s string, z string")
     got = [r[0] for r in df.select(address_key(F.col("a"), F.col("c"), F.col("s"), F.col("z"))).collect()]
     assert got == ["1 W MAIN ST, Lakemont, IL 4711", "2 E ST, Lakemont, IL ", None]
+
+
+def test_numbers_and_dates_are_exact_and_whole(spark):
+    texts = {"99999999999e-11": 0, "1.99999999999e0": 1, "12\n": None, "1e3": 1000, "-2.5e1": -25, "0.00123e5": 123, "0e999": 0,
+             "1e19": None, "9223372036854775807e0": 2**63 - 1, "-15e-1": -1, "1e99999999999": None, "1e-99999999999": 0, ".5e1": 5, "120e-1": 12}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.n for r in df.select("t", functions.to_whole_number(df.t).alias("n")).collect()} == texts
+    late = spark.createDataFrame([("2020-01-02T00:00:00.000\n",)], "t string")
+    assert late.select(functions.parse_feed_date(late.t)).first()[0] is None
+
+
+def test_half_a_coordinate_pair_is_none(spark):
+    from inspectra.functions.geo import geojson_point, parse_reply
+
+    df = spark.createDataFrame([('{"features":[{"geometry":{"coordinates":[null, 41.5]}}]}',)], "body string")
+    assert tuple(df.select(geojson_point(parse_reply(df.body)).alias("p")).first().p) == (None, None)
