@@ -56,7 +56,7 @@ def token_pieces(
     return texts.mapInArrow(cut, schema)
 
 
-def pack_sequences(pieces: DataFrame, limit: int = 1024, group_rows: int = 25_000, max_steps: int = 20_000) -> DataFrame:
+def pack_sequences(pieces: DataFrame, limit: int = 1024, group_rows: int = 25_000, max_steps: int = 1_000) -> DataFrame:
     """Place pieces with a ``length`` of 1 to ``limit`` into as few sequences of ``limit`` tokens as it can.
 
     Returns ``pieces`` with ``sequence_id`` and ``offset``; the pieces of a sequence
