@@ -62,6 +62,27 @@ def read_merge_log(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path)
 
 
+def slice_epoch(raw_slice: DataFrame, ledger_path: str) -> int:
+    """The epoch to merge a slice under, from the merge log alone.
+
+    A slice whose positions are logged was merged before and keeps its epoch.
+    Any other takes the epoch after the last logged one: the log is written
+    last, so an interrupted merge is repeated under the same epoch, and a
+    stream that lost its checkpoint never reuses the epoch of an older slice.
+    """
+    covered = raw_slice.agg(
+        F.min("ingest_seq").alias("first_seq"), F.max("ingest_seq").alias("last_seq"), F.count(F.lit(1)).alias("records")
+    ).first()
+    same = F.lit(True)
+    for name, value in covered.asDict().items():
+        same = same & F.col(name).eqNullSafe(F.lit(value))
+    log = read_merge_log(raw_slice.sparkSession, ledger_path)
+    known = log.agg(F.max(F.when(same, F.col("epoch"))).alias("merged"), F.max("epoch").alias("last")).first()
+    if known["merged"] is not None:
+        return known["merged"]
+    return 0 if known["last"] is None else known["last"] + 1
+
+
 def merge_feed_slice(
     raw_slice: DataFrame,
     epoch: int,

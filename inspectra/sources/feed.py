@@ -110,6 +110,17 @@ class FeedPageReader(DataSourceReader):
         yield from read_page(self.options, partition)
 
 
+class FeedProgressError(ValueError):
+    """A stream position saved in a checkpoint is not a record count."""
+
+
+def _saved_position(saved: dict) -> int:
+    try:
+        return int(saved["next"])
+    except (KeyError, TypeError, ValueError) as error:
+        raise FeedProgressError(f"unreadable feed position {saved!r}") from error
+
+
 class FeedStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
         self.options = _lower_keys(options)
@@ -123,7 +134,7 @@ class FeedStreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> list[FeedPage]:
         page_size = int(self.options.get("pagesize", DEFAULT_PAGE_SIZE))
-        return plan_pages(int(start["next"]), int(end["next"]), page_size, open_ended=False)
+        return plan_pages(_saved_position(start), _saved_position(end), page_size, open_ended=False)
 
     def read(self, partition: FeedPage) -> Iterator:
         yield from read_page(self.options, partition)

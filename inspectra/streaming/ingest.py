@@ -11,14 +11,13 @@ was lost or damaged, therefore adds nothing twice.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.schema import FEED_FIELDS, RAW_SCHEMA
 from inspectra.session import cut_lineage
 from inspectra.sources.feed import feed_stream
+from inspectra.sources.transport import feed_total, make_transport
 
 DEFAULT_BLOCK = 1_000_000
 _STORE_DDL = ", ".join(["ingest_seq bigint"] + [f"{c} string" for c in FEED_FIELDS] + ["seq_block bigint"])
@@ -38,13 +37,8 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def append_new_records(batch: DataFrame, store_path: str, block: int = DEFAULT_BLOCK) -> None:
-    """Append the records of ``batch`` that the store does not hold yet.
-
-    The batch is landed once in the shared checkpoint folder first, so the
-    two passes below read files instead of fetching the feed pages again.
-    """
+    """Append the records of ``batch``, whose pages are already landed, that the store does not hold yet."""
     spark = batch.sparkSession
-    batch = cut_lineage(batch, "feed-batch")
     rows = batch.withColumn("seq_block", F.floor(F.col("ingest_seq") / F.lit(block)).cast("bigint"))
     if _exists(spark, store_path):
         bounds = batch.agg(F.min("ingest_seq").alias("lo"), F.max("ingest_seq").alias("hi")).first()
@@ -60,32 +54,38 @@ def append_new_records(batch: DataFrame, store_path: str, block: int = DEFAULT_B
     rows.write.mode("append").partitionBy("seq_block").parquet(store_path)
 
 
-def _checkpoint_usable(spark: SparkSession, checkpoint: str) -> bool:
-    """False when the checkpoint folder exists but its offset log cannot be read."""
-    if not _exists(spark, checkpoint):
-        return True
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    offsets = jvm.org.apache.hadoop.fs.Path(checkpoint + "/offsets")
-    fs = offsets.getFileSystem(conf)
-    if not fs.exists(offsets):
-        return True
+class StoreError(RuntimeError):
+    """Records were fetched but could not be added to the store."""
+
+
+def _drain(spark: SparkSession, store_path: str, progress: str, block: int, feed_options: dict[str, str]) -> None:
+    """Append everything the feed holds beyond the position saved in the folder ``progress``."""
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        # Landed once, so that the store's two passes read files instead of fetching the pages again.
+        landed = cut_lineage(batch, "feed-batch")
+        try:
+            append_new_records(landed, store_path, block)
+        except Exception as error:
+            raise StoreError(f"could not add records to {store_path}") from error
+
+    query = feed_stream(spark, **feed_options).writeStream.foreachBatch(store).option("checkpointLocation", progress).start()
     try:
-        for status in fs.listStatus(offsets):
-            name = status.getPath().getName()
-            if name.startswith("."):
-                continue
-            stream = fs.open(status.getPath())
-            try:
-                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                first = reader.readLine()
-            finally:
-                stream.close()
-            if first is None or not first.startswith("v"):
-                return False
-    except Exception:
-        return False
-    return True
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _newest_progress(spark: SparkSession, checkpoint: str) -> int:
+    """The highest number among the progress folders below ``checkpoint``, 0 when there is none."""
+    if not _exists(spark, checkpoint):
+        return 0
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [status.getPath().getName() for status in files]
+    return max((int(name) for name in names if name.isdecimal()), default=0)
 
 
 def resume_feed_ingest(
@@ -97,23 +97,19 @@ def resume_feed_ingest(
 ) -> DataFrame:
     """Drain the feed into the raw store, resuming from ``checkpoint``; return the store.
 
-    A checkpoint that exists but cannot be read is set aside: the stream
-    starts over from the first record under a fresh checkpoint folder next
-    to it, and the store still ends with every record once.
+    Progress lives in numbered folders below ``checkpoint``, and the newest one
+    counts. When Spark cannot resume from it, the stream starts over from the
+    first record in the next folder, later runs resume from there, and the
+    store still ends with every record once. A feed that fails, or a store that
+    cannot be written, raises its error and keeps the progress.
     """
-    location = checkpoint
-    if not _checkpoint_usable(spark, checkpoint):
-        location = f"{checkpoint}-restart-{uuid.uuid4().hex}"
-    query = (
-        feed_stream(spark, **feed_options)
-        .writeStream.foreachBatch(lambda batch, _epoch: append_new_records(batch, store_path, block))
-        .option("checkpointLocation", location)
-        .start()
-    )
+    newest = _newest_progress(spark, checkpoint)
     try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+        _drain(spark, store_path, f"{checkpoint}/{newest}", block, feed_options)
+    except Exception as error:
+        if any(cause in str(error) for cause in ("FeedPageError", StoreError.__name__)):
+            raise
+        # Raises instead if the feed does not answer or its options are wrong.
+        feed_total(make_transport(feed_options))
+        _drain(spark, store_path, f"{checkpoint}/{newest + 1}", block, feed_options)
     return read_store(spark, store_path)

@@ -41,16 +41,37 @@ def test_resume_after_stop_and_growth(spark, stored_feed, scratch):
     assert sorted(r.ingest_seq for r in full.collect()) == list(range(12))
 
 
-def test_damaged_checkpoint_starts_over_without_duplicates(spark, stored_feed, scratch):
+@pytest.mark.parametrize("damaged", ["metadata", "commits/0", "offsets/0", "offsets/0 body", "offsets/0 position"])
+def test_damaged_progress_starts_over_once(spark, stored_feed, scratch, damaged):
+    """Deliberately damaged progress files, made up for the test."""
     store, checkpoint = f"{scratch}/store", f"{scratch}/ck"
-    resume_feed_ingest(spark, store, checkpoint, transport="parquet", path=stored_feed, pageSize=3, visibleRecords=7)
-    offsets = f"{checkpoint}/offsets"
-    for name in os.listdir(offsets):
-        if not name.startswith("."):
-            with open(f"{offsets}/{name}", "w") as damaged:
-                damaged.write("garbage")  # deliberately damaged checkpoint file, made up for the test
-    result = resume_feed_ingest(spark, store, checkpoint, transport="parquet", path=stored_feed, pageSize=3)
+    options = dict(transport="parquet", path=stored_feed, pageSize=3)
+    resume_feed_ingest(spark, store, checkpoint, visibleRecords=7, **options)
+    name, _, part = damaged.partition(" ")
+    path = f"{checkpoint}/0/{name}"
+    with open(path) as file:
+        lines = file.read().split("\n")
+    kept = {"": 0, "body": 1, "position": 2}[part]
+    with open(path, "w") as file:
+        file.write("\n".join([*lines[:kept], "garbage"]))
+    checksum = f"{os.path.dirname(path)}/.{os.path.basename(path)}.crc"
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    result = resume_feed_ingest(spark, store, checkpoint, visibleRecords=10, **options)
+    assert sorted(r.ingest_seq for r in result.collect()) == list(range(10))
+    result = resume_feed_ingest(spark, store, checkpoint, **options)
     assert sorted(r.ingest_seq for r in result.collect()) == list(range(12))
+    assert sorted(os.listdir(checkpoint)) == ["0", "1"]
+    with open(f"{checkpoint}/1/offsets/1") as file:
+        assert '"next": 12' in file.read()
+
+
+def test_failed_feed_keeps_the_progress(spark, stored_feed, scratch):
+    store, checkpoint = f"{scratch}/store", f"{scratch}/ck"
+    resume_feed_ingest(spark, store, checkpoint, transport="parquet", path=stored_feed, pageSize=4, visibleRecords=5)
+    with pytest.raises(Exception, match="FeedPageError|could not count"):
+        resume_feed_ingest(spark, store, checkpoint, transport="parquet", path=f"{scratch}/absent", retries=0)
+    assert os.listdir(checkpoint) == ["0"]
 
 
 def test_daily_results_accept_any_arrival_order(spark, stored_feed, scratch):
@@ -81,6 +102,14 @@ def test_streaming_publication_equals_batch(spark, stored_feed, scratch):
     assert 1003 not in ids  # its first record is out of state; the later copy must not add it
 
 
+def test_publication_after_a_lost_checkpoint_adds_nothing_twice(spark, stored_feed, scratch):
+    city_names, geo = vocabulary(spark), replies(spark, [])
+    for checkpoint, visible in (("a", 4), ("a", 9), ("b", 9), ("b", 12)):
+        stream = feed_stream(spark, transport="parquet", path=stored_feed, pageSize=5, visibleRecords=visible)
+        table = streaming_clean_append(stream, city_names, geo, f"{scratch}/t", f"{scratch}/l", f"{scratch}/{checkpoint}")
+    assert store_rows(table) == store_rows(clean_inspections(spark.read.parquet(stored_feed), city_names, geo))
+
+
 def test_merge_replay_is_idempotent(spark, stored_feed, scratch):
     city_names, geo = vocabulary(spark), replies(spark, [])
     raw = spark.read.parquet(stored_feed)
