@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -147,12 +148,10 @@ def _arrow_schema(schema) -> pa.Schema:
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of all tokens on end, with each id's start and length."""
+def _token_bytes(path: str) -> pa.BinaryArray:
+    """The bytes of every token, at the place of its id."""
     tokens = {rank: token for token, rank in read_ranks(path).items()}
-    ordered = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
-    lengths = np.array([len(t) for t in ordered])
-    return np.frombuffer(b"".join(ordered), np.uint8), np.cumsum(lengths) - lengths, lengths
+    return pa.array([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pa.binary())
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -163,17 +162,16 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, begins, sizes = _token_bytes(ranks_file)
+        token_bytes = _token_bytes(ranks_file)
         for rows in row_slices(batches, "ids"):
             column = rows.column("ids").fill_null([])
-            ids = column.flatten().to_numpy(zero_copy_only=False)
-            counts = np.diff(column.offsets.to_numpy())
-            lengths = sizes[ids]
-            ends = np.cumsum(lengths)
-            total = int(ends[-1]) if len(ends) else 0
-            joined = data[np.repeat(begins[ids] - (ends - lengths), lengths) + np.arange(total)]
-            offsets = np.append(0, ends)[np.append(0, np.cumsum(counts))].astype(np.int32)
-            decoded = pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
+            # Arrow stores the taken tokens one after another, which is the decoded text.
+            tokens = token_bytes.take(column.flatten())
+            ends = np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False), dtype=np.int32)
+            bounds = np.append(0, np.cumsum(np.diff(column.offsets.to_numpy())))
+            offsets = np.append(np.int32(0), ends)[bounds]
+            joined = tokens.buffers()[2] or pa.py_buffer(b"")
+            decoded = pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, pa.py_buffer(offsets), joined])
             yield pa.record_batch([*rows.columns, decoded], [*rows.schema.names, "decoded"])
 
     schema = with_id(encoded, "ids array<int>, decoded binary")
