@@ -3,66 +3,41 @@
 A window partitioned by license would send every inspection of a license to
 one task, and one facility may hold a large share of all rows. Instead the
 rows are range-partitioned on (license, date, id), so a busy license spans
-many partitions, and sorted within each partition. Every partition reduces
-each license segment it holds to a small summary (length, leading and
-trailing failure runs, longest run, runs of two or more strictly inside).
-Summaries combine associatively, so the few summaries of a license (at most
-one per partition it spans) are merged in partition order by a fold.
+many partitions, and windows run within (license, partition). Every such
+segment is reduced to a small summary (length, leading and trailing failure
+runs, longest run, runs of two or more strictly inside). Summaries combine
+associatively, so the few summaries of a license (at most one per partition
+it spans) are merged in partition order by a fold.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra.operators.analytics import is_failure
+from inspectra.operators.joins import lookup_join
 from inspectra.session import cpu_partitions, cut_lineage
 
-_SUMMARY = "license_number long, part int, n long, pre long, suf long, best long, inner long"
 
+def _segment_summaries(rows: DataFrame) -> DataFrame:
+    """One summary per (license, partition) of rows with ``failed``, in the order of date and id.
 
-def _segment_summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Summaries of the license segments of one sorted partition (vectorized over its rows)."""
-    frames = [b for b in batches if not b.empty]
-    if not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    lic = rows["license_number"].to_numpy()
-    failed = rows["failed"].to_numpy(dtype=bool)
-    count = len(rows)
-    index = np.arange(count)
-    new_segment = np.r_[True, lic[1:] != lic[:-1]]
-    last_of_segment = np.r_[new_segment[1:], True]
-    seg_id = np.cumsum(new_segment) - 1
-    seg_first = index[new_segment]
-    seg_last = index[last_of_segment]
-    # Failure runs never cross a segment boundary.
-    run_starts = index[failed & (new_segment | ~np.r_[False, failed[:-1]])]
-    run_ends = index[failed & (last_of_segment | ~np.r_[failed[1:], False])]
-    runs = pd.DataFrame({"seg": seg_id[run_starts], "start": run_starts, "length": run_ends - run_starts + 1})
-    runs["at_start"] = runs["start"] == seg_first[runs["seg"]]
-    runs["at_end"] = runs["start"] + runs["length"] - 1 == seg_last[runs["seg"]]
-    runs["inner"] = (~runs["at_start"] & ~runs["at_end"] & (runs["length"] >= 2)).astype("int64")
-    runs["pre"] = np.where(runs["at_start"], runs["length"], 0)
-    runs["suf"] = np.where(runs["at_end"], runs["length"], 0)
-    per_seg = runs.groupby("seg").agg(
-        pre=("pre", "max"), suf=("suf", "max"), best=("length", "max"), inner=("inner", "sum")
+    The failures between two other inspections share the number of others
+    before them, so that number tells the runs of a segment apart.
+    """
+    in_order = Window.partitionBy("license_number", "part").orderBy("inspection_date", "inspection_id")
+    numbered = rows.withColumn("others", F.count_if(~F.col("failed")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = numbered.groupBy("license_number", "part", "others").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("length")
     )
-    out = pd.DataFrame(
-        {
-            "license_number": lic[seg_first].astype("int64"),
-            "part": np.full(len(seg_first), int(rows["part"].iloc[0]), dtype="int32"),
-            "n": (seg_last - seg_first + 1).astype("int64"),
-        }
+    leading = F.coalesce(F.max(F.when(F.col("others") == 0, F.col("length"))), F.lit(0))
+    trailing = F.max_by("length", "others")
+    later = F.count_if((F.col("others") > 0) & (F.col("length") >= 2))
+    inner = F.when(F.max("others") > 0, later - (trailing >= 2).cast("long")).otherwise(0)
+    return runs.groupBy("license_number", "part").agg(
+        F.sum("n").alias("n"), leading.alias("pre"), trailing.alias("suf"), F.max("length").alias("best"), inner.alias("inner")
     )
-    out = out.join(per_seg, how="left").fillna(0)
-    for column in ("pre", "suf", "best", "inner"):
-        out[column] = out[column].astype("int64")
-    yield out[["license_number", "part", "n", "pre", "suf", "best", "inner"]]
 
 
 def _merge(a: Column, b: Column) -> Column:
@@ -100,13 +75,8 @@ def repeat_failures(df: DataFrame, partitions: int | None = None) -> DataFrame:
             F.coalesce(is_failure(F.col("results")), F.lit(False)).alias("failed"),
         )
     )
-    rows = (
-        narrow.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("part", F.spark_partition_id())
-        .select("license_number", "part", "failed")
-    )
-    segments = rows.mapInPandas(_segment_summaries, _SUMMARY)
+    rows = narrow.repartitionByRange(n, *order).withColumn("part", F.spark_partition_id())
+    segments = _segment_summaries(rows)
     ordered = segments.groupBy("license_number").agg(
         F.sort_array(F.collect_list(F.struct("part", "n", "pre", "suf", "best", "inner"))).alias("segs")
     )
@@ -138,18 +108,16 @@ def license_status_changes(df: DataFrame, partitions: int | None = None) -> Data
     last risk of the license's previous partition, found by a ``lag`` over
     one boundary row per (license, partition).
     """
-    from pyspark.sql import Window
-
-    from inspectra.operators.joins import lookup_join
-
     n = partitions or cpu_partitions(df.sparkSession)
     order = [F.col("license_number"), F.col("inspection_date"), F.col("inspection_id")]
-    rows = cut_lineage(
-        df.filter(F.col("license_number").isNotNull() & F.col("inspection_date").isNotNull())
-        .select("license_number", "inspection_date", "inspection_id", "risk")
-        .repartitionByRange(n, *order)
-        .withColumn("part", F.spark_partition_id())
+    # Written before range partitioning, which samples its input in a pass of its
+    # own, and again after it, so that both uses below see the same partitions.
+    narrow = cut_lineage(
+        df.filter(F.col("license_number").isNotNull() & F.col("inspection_date").isNotNull()).select(
+            "license_number", "inspection_date", "inspection_id", "risk"
+        )
     )
+    rows = cut_lineage(narrow.repartitionByRange(n, *order).withColumn("part", F.spark_partition_id()))
     within = Window.partitionBy("license_number", "part").orderBy("inspection_date", "inspection_id")
     ranked = rows.withColumns(
         {"previous_risk": F.lag("risk").over(within), "first_in_part": F.row_number().over(within) == 1}
