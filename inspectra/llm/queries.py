@@ -19,6 +19,7 @@ from inspectra.llm.secrets import find_secrets
 from inspectra.llm.tables import read_table
 from inspectra.llm.token_counts import token_counts
 from inspectra.llm.toxicity import fit_neighbours, toxicity_scores
+from inspectra.session import cut_lineage
 
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
@@ -27,7 +28,9 @@ SEQUENCE_END_ID = 2
 def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token ids of every document, decoded again, as digests for comparing runs and libraries."""
     ranks = os.path.join(tokenizer_folder(tokenizers), "byte_bpe_multi_50k.tiktoken")
-    decoded = decode_ids(encode_texts(read_table(spark, folder, "documents"), ranks), ranks)
+    # Stored before decoding, so that no executor runs the workers of both steps at a time.
+    encoded = cut_lineage(encode_texts(read_table(spark, folder, "documents"), ranks), "token-ids")
+    decoded = decode_ids(encoded, ranks)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
