@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The part of a GeoJSON feature collection the lookup reads.
-GEOJSON_SCHEMA = "features array<struct<geometry: struct<coordinates: array<double>>>>"
+# The parts of a GeoJSON feature collection that the lookup reads; features are kept as text until one is needed.
+COLLECTION_SCHEMA = "array<struct<features: array<string>>>"
+FEATURE_SCHEMA = "geometry struct<coordinates: array<double>>"
 
 
 def parse_reply(body: Column) -> Column:
-    """The parsed reply; invalid JSON gives a struct whose ``features`` is null."""
-    return F.from_json(body, GEOJSON_SCHEMA)
+    """The parsed reply, or null unless the whole text is one JSON object.
+
+    The parser stops after the first value; as the only element of a list, an
+    object that other text follows is an error.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), COLLECTION_SCHEMA)
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def reply_is_usable(http_status: Column, parsed: Column) -> Column:
@@ -25,7 +31,7 @@ def geojson_point(parsed: Column) -> Column:
     GeoJSON stores ``[longitude, latitude]``; both are null when there is no
     feature or the first one lacks two coordinates.
     """
-    coords = F.get(parsed["features"], 0)["geometry"]["coordinates"]
+    coords = F.from_json(F.get(parsed["features"], 0), FEATURE_SCHEMA)["geometry"]["coordinates"]
     complete = F.get(coords, 0).isNotNull() & F.get(coords, 1).isNotNull()
     return F.struct(
         F.when(complete, F.get(coords, 1)).alias("latitude"),

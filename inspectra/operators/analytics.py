@@ -248,7 +248,7 @@ def failure_rate_by_zip_year(df: DataFrame) -> DataFrame:
     return summary.withColumn("fail_rate", rounded_ratio(F.col("fail"), F.col("inspections"), 2))
 
 
-def approx_top_violation_codes(df: DataFrame, n: int = 20, tracked: int = 10_000) -> DataFrame:
+def approx_top_violation_codes(df: DataFrame, n: int = 100, tracked: int = 10_000) -> DataFrame:
     """Up to ``n`` most frequent violation codes with approximate counts, highest first.
 
     At most ``tracked`` codes are counted at a time, so memory does not grow with their number.

@@ -103,7 +103,7 @@ def clean_rows(
 def clean_inspections_detail(
     feed: DataFrame,
     city_names: DataFrame,
-    replies: DataFrame | None,
+    replies: DataFrame | SizedFrame | None,
     zip_fixes: DataFrame | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
@@ -113,10 +113,11 @@ def clean_inspections_detail(
 
     ``with_category`` adds ``facility_category``, the keyword-rule category
     of the raw facility type (opt-in; the published table does not carry it).
+    ``replies`` are raw geocoder replies, or the sized cache already reduced from them.
     """
     raw = raw_records(feed)
     # The two lookups are independent small jobs: materialize them concurrently.
-    lookups = [city_map(raw, city_names, threshold)] + ([geocode_cache(replies)] if replies is not None else [])
+    lookups = [city_map(raw, city_names, threshold)] + ([replies if isinstance(replies, SizedFrame) else geocode_cache(replies)] if replies is not None else [])
     mapping, cache = (*materialize_all(lookups), None)[:2]
     out = clean_rows(first_copies(raw), mapping, cache, zip_fixes, max_broadcast_rows)
     if with_category:

@@ -21,16 +21,20 @@ from inspectra.functions import (
     parse_feed_date,
     to_whole_number,
 )
-from inspectra.operators import analytics, cleaning, enrichment, graph, matching, profiling, runs
+from inspectra.operators import analytics, businesses, cleaning, enrichment, graph, matching, profiling, runs
 from inspectra.operators.constraints import check_constraints as check_constraints_op
+from inspectra.operators.history import inspection_versions as versions_op
+from inspectra.operators.joins import SizedFrame, sized
 from inspectra.operators.ranking import rank_by_fail_rate as rank_op
 from inspectra.plans import quality
 from inspectra.plans.clean import clean_inspections as clean_op
 from inspectra.plans.clean import clean_inspections_detail, first_copies, raw_records
+from inspectra.plans.dashboard import dashboard_reports as dashboard_op
 from inspectra.schema import DEFAULT_OUTCOMES, FEED_FIELDS, REQUIRED_FIELDS
 from inspectra.session import spread, work_dir
 from inspectra.sources import catalog, files
 from inspectra.sources.feed import DEFAULT_PAGE_SIZE, feed_stream, fetch_feed_pages as fetch_op
+from inspectra.streaming.business_status import stream_business_status as stream_status_op
 from inspectra.streaming.clean_append import streaming_clean_append as stream_clean_op
 from inspectra.streaming.daily_results import stream_daily_results as stream_daily_op
 from inspectra.streaming.ingest import resume_feed_ingest as resume_op
@@ -72,9 +76,10 @@ def clean_inspections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_op(spread_feed(spark, tables_dir), table(spark, tables_dir, "city_names"), table(spark, tables_dir, "geocode_replies"))
 
 
-def _detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _detail(spark: SparkSession, tables_dir: str, cache: SizedFrame | None = None) -> DataFrame:
+    """Cleaned rows with helper columns; ``cache`` is the reduced geocoder cache, if it is at hand."""
     return clean_inspections_detail(
-        spread_feed(spark, tables_dir), table(spark, tables_dir, "city_names"), table(spark, tables_dir, "geocode_replies")
+        spread_feed(spark, tables_dir), table(spark, tables_dir, "city_names"), cache or table(spark, tables_dir, "geocode_replies")
     )
 
 
@@ -198,8 +203,8 @@ def missing_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detail.filter(enrichment.coordinates_missing(detail)).select("inspection_id", "raw_latitude", "raw_longitude")
 
 
-def geocode_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    detail = _detail(spark, tables_dir)
+def geocode_requests(spark: SparkSession, tables_dir: str, cache: SizedFrame | None = None) -> DataFrame:
+    detail = _detail(spark, tables_dir, cache)
     return enrichment.geocode_requests(detail.filter(enrichment.coordinates_missing(detail)))
 
 
@@ -208,7 +213,8 @@ def geocode_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geocode_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrichment.geocode_lookup(geocode_requests(spark, tables_dir), geocode_cache(spark, tables_dir))
+    cache = sized(geocode_cache(spark, tables_dir))
+    return enrichment.geocode_lookup(geocode_requests(spark, tables_dir, cache), cache.df)
 
 
 def backfill_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,13 +228,14 @@ def geocode_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     key (null keys form one group), the per-key groups meet the reply cache,
     and the groups fold into a single row.
     """
-    detail = _detail(spark, tables_dir)
+    replies = sized(geocode_cache(spark, tables_dir))
+    detail = _detail(spark, tables_dir, replies)
     incomplete = detail.filter(enrichment.coordinates_missing(detail))
     per_key = incomplete.groupBy("address_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("resolved"),
     )
-    cache = geocode_cache(spark, tables_dir).select(
+    cache = replies.df.select(
         F.col("query").alias("address_key"),
         (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("found"),
     )
@@ -254,50 +261,58 @@ def filter_inspections(spark: SparkSession, tables_dir: str, after: dt.date | st
     return analytics.filter_inspections(clean_inspections(spark, tables_dir), after, zip_code)
 
 
-def report_rows(spark: SparkSession, tables_dir: str, after: dt.date | str = DEFAULT_AFTER, zip_code: str = "All") -> DataFrame:
-    """The filtered rows behind the reports, without coordinates."""
-    return analytics.filter_inspections(cleaned_without_coordinates(spark, tables_dir), after, zip_code)
+def report_rows(
+    spark: SparkSession, tables_dir: str, after: dt.date | str = DEFAULT_AFTER, zip_code: str = "All", inspections: str | None = None
+) -> DataFrame:
+    """The selected rows behind the reports.
+
+    ``inspections`` names a published table to read instead of cleaning the
+    feed again; the date and ZIP filters then reach its scan. Every report
+    below passes its ``selection`` (``after``, ``zip_code``, ``inspections``) on to this.
+    """
+    rows = spark.table(inspections) if inspections else cleaned_without_coordinates(spark, tables_dir)
+    return analytics.filter_inspections(rows, after, zip_code)
 
 
-def fail_rate_by_business(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.fail_rate_by_business(report_rows(spark, tables_dir))
+def fail_rate_by_business(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
+    return analytics.fail_rate_by_business(report_rows(spark, tables_dir, **selection))
 
 
-def rank_by_fail_rate(spark: SparkSession, tables_dir: str, min_total: int = 5, order: str = "highest") -> DataFrame:
-    return rank_op(fail_rate_by_business(spark, tables_dir), min_total, order)
+def rank_by_fail_rate(spark: SparkSession, tables_dir: str, min_total: int = 5, order: str = "highest", **selection) -> DataFrame:
+    return rank_op(fail_rate_by_business(spark, tables_dir, **selection), min_total, order)
 
 
-def max_group_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.max_group_total(fail_rate_by_business(spark, tables_dir))
+def max_group_total(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
+    return analytics.max_group_total(fail_rate_by_business(spark, tables_dir, **selection))
 
 
-def inspections_by_year(spark: SparkSession, tables_dir: str, outcomes: Sequence[str] = DEFAULT_OUTCOMES) -> DataFrame:
-    return analytics.inspections_by_year(report_rows(spark, tables_dir), outcomes)
+def inspections_by_year(spark: SparkSession, tables_dir: str, outcomes: Sequence[str] = DEFAULT_OUTCOMES, **selection) -> DataFrame:
+    return analytics.inspections_by_year(report_rows(spark, tables_dir, **selection), outcomes)
 
 
-def result_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.result_distribution(report_rows(spark, tables_dir))
+def result_distribution(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
+    return analytics.result_distribution(report_rows(spark, tables_dir, **selection))
 
 
-def top_inspection_types(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return analytics.top_inspection_types(report_rows(spark, tables_dir), n)
+def top_inspection_types(spark: SparkSession, tables_dir: str, n: int = 10, **selection) -> DataFrame:
+    return analytics.top_inspection_types(report_rows(spark, tables_dir, **selection), n)
 
 
-def common_violations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    return analytics.common_violations(report_rows(spark, tables_dir), n)
+def common_violations(spark: SparkSession, tables_dir: str, n: int = 10, **selection) -> DataFrame:
+    return analytics.common_violations(report_rows(spark, tables_dir, **selection), n)
 
 
-def fail_rate_by_facility_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.fail_rate_by_facility_category(report_rows(spark, tables_dir))
+def fail_rate_by_facility_category(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
+    return analytics.fail_rate_by_facility_category(report_rows(spark, tables_dir, **selection))
 
 
 def zip_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.zip_options(cleaned_without_coordinates(spark, tables_dir))
 
 
-def zip_centroid_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def zip_centroid_join(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Per padded ZIP of the filtered rows: total inspections and the ZIP's centroid."""
-    totals = analytics.zip_totals(report_rows(spark, tables_dir))
+    totals = analytics.zip_totals(report_rows(spark, tables_dir, **selection))
     return enrichment.zip_centroid_join(totals, table(spark, tables_dir, "zip_centroids")).select(
         "zip", "total_inspections", "latitude", "longitude"
     )
@@ -307,7 +322,7 @@ def approx_distinct_licenses_by_zip(spark: SparkSession, tables_dir: str) -> Dat
     return analytics.approx_distinct_licenses_by_zip(cleaned_without_coordinates(spark, tables_dir))
 
 
-def approx_top_violation_codes(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+def approx_top_violation_codes(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     return analytics.approx_top_violation_codes(cleaned_without_coordinates(spark, tables_dir), n)
 
 
@@ -438,8 +453,18 @@ def streaming_clean_append(spark: SparkSession, tables_dir: str, page_size: int
     )
 
 
+def stream_business_status(spark: SparkSession, tables_dir: str, page_size: int = DEFAULT_PAGE_SIZE, base: str | None = None) -> DataFrame:
+    """Each licensed business's latest inspection, kept current from the stream; the same ``base`` resumes after a stop."""
+    base = base or work_dir(spark, "business-status")
+    stream = feed_stream(spark, **_feed_options(tables_dir, page_size))
+    names, replies = table(spark, tables_dir, "city_names"), table(spark, tables_dir, "geocode_replies")
+    return stream_status_op(stream, names, replies, base, f"{base}/checkpoint")
+
+
+# ---------------------------------------------------------------- further reports
 
-def zip_result_map(spark: SparkSession, tables_dir: str, results: Sequence[str] = DEFAULT_OUTCOMES) -> DataFrame:
+
+def zip_result_map(spark: SparkSession, tables_dir: str, results: Sequence[str] = DEFAULT_OUTCOMES, **selection) -> DataFrame:
     """The table behind the ZIP map: per padded ZIP of the filtered rows, each outcome's share.
 
     One column per listed outcome holds its percent of the ZIP's rows with a
@@ -447,14 +472,14 @@ def zip_result_map(spark: SparkSession, tables_dir: str, results: Sequence[str]
     row with a result, listed or not; the ZIP's centroid is attached and ZIPs
     without one are dropped.
     """
-    crosstab = analytics.zip_result_crosstab(report_rows(spark, tables_dir), results)
+    crosstab = analytics.zip_result_crosstab(report_rows(spark, tables_dir, **selection), results)
     percent = analytics.zip_result_percent(crosstab, results)
     return enrichment.zip_centroid_join(percent, table(spark, tables_dir, "zip_centroids"))
 
 
-def violation_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def violation_trend_by_year(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Occurrences of each violation code per year among the filtered inspections."""
-    return analytics.violation_trend_by_year(report_rows(spark, tables_dir))
+    return analytics.violation_trend_by_year(report_rows(spark, tables_dir, **selection))
 
 
 def reinspection_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,11 +492,37 @@ def repeat_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.repeat_failures(cleaned_without_coordinates(spark, tables_dir))
 
 
-def failure_rate_by_zip_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+def failure_rate_by_zip_year(spark: SparkSession, tables_dir: str, **selection) -> DataFrame:
     """Inspections, failures and failure rate per padded ZIP and year among the filtered inspections."""
-    return analytics.failure_rate_by_zip_year(report_rows(spark, tables_dir))
+    return analytics.failure_rate_by_zip_year(report_rows(spark, tables_dir, **selection))
 
 
 def license_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inspections where a license's risk level changed since its previous inspection."""
     return runs.license_status_changes(cleaned_without_coordinates(spark, tables_dir))
+
+
+def dashboard_reports(spark: SparkSession, tables_dir: str, after: dt.date | str = DEFAULT_AFTER, zip_code: str = "All") -> DataFrame:
+    """Publish the inspections table, then answer all five reports of the page from it."""
+    stored = replace_inspections_table(spark, tables_dir)
+    return dashboard_op(stored, table(spark, tables_dir, "zip_centroids"), after, zip_code)
+
+
+def inspection_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that the feed delivered of each inspection, with what changed."""
+    return versions_op(feed(spark, tables_dir))
+
+
+def violation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which violation codes occur together more often than by chance."""
+    return businesses.violation_pairs(cleaned_without_coordinates(spark, tables_dir))
+
+
+def failure_risk(spark: SparkSession, tables_dir: str, cutoff: dt.date | str = businesses.DEFAULT_CUTOFF) -> DataFrame:
+    """The chance of failing of every inspection from ``cutoff`` on, from the inspections before it."""
+    return businesses.failure_risk(cleaned_without_coordinates(spark, tables_dir), cutoff)
+
+
+def failing_neighbours(spark: SparkSession, tables_dir: str, radius: float = 500.0) -> DataFrame:
+    """How many businesses near each business failed their latest inspection."""
+    return businesses.failing_neighbours(clean_inspections(spark, tables_dir), radius)

@@ -24,7 +24,7 @@ from inspectra.session import cut_lineage
 _LEDGER_DDL = "inspection_id bigint, ingest_seq bigint, published boolean, epoch bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -33,7 +33,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_ledger(spark: SparkSession, ledger_path: str, before_epoch: int | None = None) -> DataFrame:
     """Ids already decided (``inspection_id``, ``ingest_seq``, ``published``, ``epoch``)."""
-    if not _exists(spark, ledger_path):
+    if not path_exists(spark, ledger_path):
         return spark.createDataFrame([], _LEDGER_DDL)
     ledger = spark.read.schema(_LEDGER_DDL).parquet(ledger_path)
     if before_epoch is not None:
@@ -41,11 +41,14 @@ def read_ledger(spark: SparkSession, ledger_path: str, before_epoch: int | None
     return ledger
 
 
-def read_published(spark: SparkSession, table_path: str) -> DataFrame:
-    """The published rows of an incrementally maintained table, in table columns."""
-    if not _exists(spark, table_path):
+def read_published(spark: SparkSession, table_path: str, after_epoch: int | None = None) -> DataFrame:
+    """The published rows of an incrementally maintained table, or of its slices after an epoch, in table columns."""
+    if not path_exists(spark, table_path):
         return spark.createDataFrame([], inspections_ddl())
-    return spark.read.schema(inspections_ddl() + ", epoch bigint").parquet(table_path).select(*INSPECTION_COLUMNS)
+    rows = spark.read.schema(inspections_ddl() + ", epoch bigint").parquet(table_path)
+    if after_epoch is not None:
+        rows = rows.filter(F.col("epoch") > after_epoch)
+    return rows.select(*INSPECTION_COLUMNS)
 
 
 def merge_log_path(ledger_path: str) -> str:
@@ -57,7 +60,7 @@ def read_merge_log(spark: SparkSession, ledger_path: str) -> DataFrame:
     """``(epoch, first_seq, last_seq, records, published)``, one row per merged slice."""
     path = merge_log_path(ledger_path)
     ddl = "first_seq bigint, last_seq bigint, records bigint, published bigint, epoch bigint"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], ddl)
     return spark.read.schema(ddl).parquet(path)
 
