@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from inspectra.llm.exact_duplicates import exact_duplicates
 from inspectra.llm.near_duplicates import near_duplicates
-from inspectra.llm.quality import quality_verdicts
+from inspectra.llm.quality import quality_verdicts, without_lines
 from inspectra.llm.queries import pack_table
 from inspectra.llm.secrets import fit_secret_model, redacted
 from inspectra.llm.tables import read_table
@@ -23,9 +23,9 @@ from inspectra.session import cut_lineage
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with the place of each row, under a name that no column has."""
+    """``docs`` with the place of each row, under a name that no column starts with."""
     name = "row_place"
-    while name in {c.lower() for c in docs.columns}:
+    while any(c.lower().startswith(name) for c in docs.columns):
         name += "_"
     return docs.withColumn(name, F.monotonically_increasing_id()), name
 
@@ -35,14 +35,23 @@ def _ranked_id(place: str) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col(place).alias("place"))
 
 
+def _with_text(docs: DataFrame, text: Column, like: DataFrame) -> DataFrame:
+    """``docs`` with a new text and its length, in the columns of ``like``."""
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.length("text").cast(like.schema["n_chars"].dataType)).select(like.columns)
+
+
 def _keep(docs: DataFrame, place: str, kept: DataFrame) -> DataFrame:
     return docs.join(kept.toDF(place), place, "left_semi").drop(place)
 
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    docs, place = _numbered(docs)
-    return _keep(docs, place, quality_verdicts(docs, id_column=place).where("kept").select("doc_id"))
+    """Drop documents that fail the quality rules, and the lines that a host repeats from the others."""
+    numbered, place = _numbered(docs)
+    lines = f"{place}_lines"
+    kept = quality_verdicts(numbered, id_column=place).where("kept").select("doc_id", "common_lines").toDF(place, lines)
+    joined = numbered.join(kept, place)
+    return _with_text(joined, without_lines(F.col("text"), F.col(lines)), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,8 +70,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace credentials in the texts by a mark; every document stays."""
-    clean = docs.withColumn("text", redacted(F.col("text"), fit_secret_model(docs)))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return _with_text(docs, redacted(F.col("text"), fit_secret_model(docs)), docs)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from inspectra.llm.ragged import SpanHashes, flat_text, mix, row_slices, sums_per_row, word_spans
 from inspectra.llm.tables import with_id
@@ -36,7 +38,7 @@ def _repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_features(column: pa.Array) -> dict[str, pa.Array]:
-    """Counts for every text, and the key and words of each of its lines that has a word."""
+    """Counts for every text, and the key, words and number (from 0) of each of its lines that has a word."""
     data, offsets = flat_text(column)
     starts, ends = word_spans(data, offsets)
     bounds = np.searchsorted(starts, offsets)
@@ -63,10 +65,12 @@ def text_features(column: pa.Array) -> dict[str, pa.Array]:
     first_word = np.searchsorted(starts, line_start)
     line_words = np.append(first_word[1:], len(starts))[: len(first_word)] - first_word
     solid = line_words > 0
+    all_starts = line_start
     line_start, line_end, first_word, line_words = line_start[solid], line_end[solid], first_word[solid], line_words[solid]
     line_row = word_row[first_word]
     later = _repeated(mix(hashes.of(line_start, line_end) + line_row.astype(np.uint64)))[1]
     keys = SpanHashes(_plain[data]).of(starts[first_word], ends[first_word + line_words - 1]).view(np.int64)
+    numbers = np.flatnonzero(solid) - np.searchsorted(all_starts, offsets[line_row])
     line_offsets = pa.array(np.searchsorted(line_row, np.arange(len(column) + 1)), pa.int32())
 
     in_word = np.zeros(len(data) + 1, np.int8)
@@ -81,6 +85,7 @@ def text_features(column: pa.Array) -> dict[str, pa.Array]:
         "n_repeat_words": pa.array(sums_per_row(covered, bounds)),
         "line_keys": pa.ListArray.from_arrays(line_offsets, pa.array(keys)),
         "line_words": pa.ListArray.from_arrays(line_offsets, pa.array(line_words)),
+        "line_numbers": pa.ListArray.from_arrays(line_offsets, pa.array(numbers, pa.int32())),
     }
 
 
@@ -103,7 +108,8 @@ def quality_verdicts(
     equal an earlier line); ``n_repeat_words`` (words in three-word windows that occur
     twice or more in the text); ``base_failed`` (fewer than ``min_words`` words, or more
     than ``max_repeat_percent`` percent of them repeated); ``common_words`` (words in
-    common lines); ``kept``.
+    common lines); ``kept``; ``common_lines`` (the numbers of those lines, from 0, or null),
+    which :func:`without_lines` removes.
 
     A line is common if more than ``max_documents`` documents of the host hold it and
     at least half of these differ otherwise: copies of one document share all their
@@ -114,7 +120,7 @@ def quality_verdicts(
     texts = docs.select(
         F.col(id_column).alias("doc_id"), F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"), F.col(text_column).alias("text")
     )
-    schema = with_id(texts, "host string, " + ", ".join(f"{c} long" for c in COUNTS) + ", line_keys array<long>, line_words array<long>")
+    schema = with_id(texts, "host string, " + ", ".join(f"{c} long" for c in COUNTS) + ", line_keys array<long>, line_words array<long>, line_numbers array<int>")
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text"):
@@ -129,12 +135,28 @@ def quality_verdicts(
     variants = lines.groupBy("host", "line", rest.alias("rest")).count()
     common = variants.groupBy("host", "line").agg(F.count("*").alias("variants"), F.sum("count").alias("documents"))
     common = common.where((F.col("variants") > max_documents) & (2 * F.col("variants") >= F.col("documents"))).select("host", "line")
-    placed = measured.select("row", "host", F.inline(F.arrays_zip("line_keys", "line_words"))).withColumnRenamed("line_keys", "line")
+    placed = measured.select("row", "host", F.inline(F.arrays_zip("line_keys", "line_words", "line_numbers"))).withColumnRenamed("line_keys", "line")
     removed = lookup_join(placed, common, ["host", "line"], "left_semi", salt_from=["row"])
-    removed = removed.groupBy("row").agg(F.sum("line_words").alias("common_words"))
+    removed = removed.groupBy("row").agg(F.sum("line_words").alias("common_words"), F.collect_list("line_numbers").alias("common_lines"))
     judged = measured.select("row", "doc_id", *COUNTS).join(removed, "row", "left")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     common_words = F.coalesce("common_words", F.lit(0))
     return judged.select(
-        "doc_id", *COUNTS, failed.alias("base_failed"), common_words.alias("common_words"), (~failed & (2 * common_words <= F.col("n_words"))).alias("kept")
+        "doc_id", *COUNTS, failed.alias("base_failed"), common_words.alias("common_words"), (~failed & (2 * common_words <= F.col("n_words"))).alias("kept"), "common_lines"
     )
+
+
+@F.pandas_udf(StringType())
+def _drop_lines(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+    def rest(text: str | None, gone: np.ndarray | None) -> str | None:
+        if text is None or gone is None:
+            return text
+        dropped = set(gone.tolist())
+        return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in dropped)
+
+    return pd.Series([rest(*pair) for pair in zip(texts, numbers, strict=True)], dtype=object)
+
+
+def without_lines(text: Column, numbers: Column) -> Column:
+    """``text`` without the lines of these numbers (from 0); null numbers leave it as it is."""
+    return _drop_lines(text, numbers)

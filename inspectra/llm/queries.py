@@ -69,7 +69,7 @@ def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    return quality_verdicts(read_table(spark, folder, "documents")).drop("common_words")
+    return quality_verdicts(read_table(spark, folder, "documents")).drop("common_words", "common_lines")
 
 
 def scan_documents_for_secrets(spark: SparkSession, folder: str) -> DataFrame:
