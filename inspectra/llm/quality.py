@@ -111,9 +111,8 @@ def quality_verdicts(
     common lines); ``kept``; ``common_lines`` (the numbers of those lines, from 0, or null),
     which :func:`without_lines` removes.
 
-    A line is common if more than ``max_documents`` documents of the host hold it and
-    at least half of these differ otherwise: copies of one document share all their
-    lines and count once. A document stays unless it failed the base rules or more than
+    A line is common if more than ``max_documents`` different documents of the host hold
+    it: copies of one document share all their lines and count once. A document stays unless it failed the base rules or more than
     half of its words stand in common lines. Null texts count as empty, and null hosts
     as one host.
     """
@@ -128,13 +127,10 @@ def quality_verdicts(
             yield pa.record_batch([rows.column("doc_id"), rows.column("host"), *found.values()], ["doc_id", "host", *found])
 
     measured = cut_lineage(texts.mapInArrow(measure, schema).withColumn("row", F.monotonically_increasing_id()), "measured")
-    lowest = F.slice(F.array_sort(F.array_distinct("line_keys")), 1, 2)
-    lines = measured.select("host", lowest.alias("lowest"), F.explode(F.array_distinct("line_keys")).alias("line"))
-    # The lowest other line tells documents apart that share this one.
-    rest = F.when(F.col("line") == F.get("lowest", F.lit(0)), F.get("lowest", F.lit(1))).otherwise(F.get("lowest", F.lit(0)))
-    variants = lines.groupBy("host", "line", rest.alias("rest")).count()
-    common = variants.groupBy("host", "line").agg(F.count("*").alias("variants"), F.sum("count").alias("documents"))
-    common = common.where((F.col("variants") > max_documents) & (2 * F.col("variants") >= F.col("documents"))).select("host", "line")
+    # Documents with the same lines are copies and count once.
+    line_sets = measured.select("host", F.array_sort(F.array_distinct("line_keys")).alias("lines")).distinct()
+    holders = line_sets.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
+    common = holders.where(F.col("count") > max_documents).select("host", "line")
     placed = measured.select("row", "host", F.inline(F.arrays_zip("line_keys", "line_words", "line_numbers"))).withColumnRenamed("line_keys", "line")
     removed = lookup_join(placed, common, ["host", "line"], "left_semi", salt_from=["row"])
     removed = removed.groupBy("row").agg(F.sum("line_words").alias("common_words"), F.collect_list("line_numbers").alias("common_lines"))
