@@ -96,7 +96,8 @@ def quality_verdicts(
     docs: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    max_documents: int = 100,
+    common_percent: int = 20,
+    max_documents: int = 10,
     id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
@@ -111,8 +112,10 @@ def quality_verdicts(
     common lines); ``kept``; ``common_lines`` (the numbers of those lines, from 0, or null),
     which :func:`without_lines` removes.
 
-    A line is common if more than ``max_documents`` different documents of the host hold
-    it: copies of one document share all their lines and count once. A document stays unless it failed the base rules or more than
+    A line is common if more than ``common_percent`` percent of the different documents of
+    the host hold it, and more than ``max_documents`` of them: copies of one document share
+    all their lines and count once. The share makes the verdict independent of how many
+    documents a host has. A document stays unless it failed the base rules or more than
     half of its words stand in common lines. Null texts count as empty, and null hosts
     as one host.
     """
@@ -128,9 +131,11 @@ def quality_verdicts(
 
     measured = cut_lineage(texts.mapInArrow(measure, schema).withColumn("row", F.monotonically_increasing_id()), "measured")
     # Documents with the same lines are copies and count once.
-    line_sets = measured.select("host", F.array_sort(F.array_distinct("line_keys")).alias("lines")).distinct()
-    holders = line_sets.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
-    common = holders.where(F.col("count") > max_documents).select("host", "line")
+    line_sets = cut_lineage(measured.select("host", F.array_sort(F.array_distinct("line_keys")).alias("lines")).distinct(), "line-sets")
+    holders = line_sets.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count().where(F.col("count") > max_documents)
+    hosts = line_sets.groupBy("host").agg(F.count("*").alias("documents"))
+    shares = lookup_join(holders, hosts, ["host"], "inner", salt_from=["line"])
+    common = shares.where(100 * F.col("count") > common_percent * F.col("documents")).select("host", "line")
     placed = measured.select("row", "host", F.inline(F.arrays_zip("line_keys", "line_words", "line_numbers"))).withColumnRenamed("line_keys", "line")
     removed = lookup_join(placed, common, ["host", "line"], "left_semi", salt_from=["row"])
     removed = removed.groupBy("row").agg(F.sum("line_words").alias("common_words"), F.collect_list("line_numbers").alias("common_lines"))
