@@ -62,8 +62,8 @@ def pack_sequences(pieces: DataFrame, limit: int = 1024, group_rows: int = 25_00
     Returns ``pieces`` with ``sequence_id`` and ``offset``; the pieces of a sequence
     follow one another without gaps from offset 0. Pieces are dealt by hash into
     groups of about ``group_rows``, which are packed independently: at most the
-    last sequences of a group are poorly filled. ``max_steps`` bounds the search
-    for a better packing of a group, never the pieces that are packed. An empty
+    last sequences of a group are poorly filled. ``max_steps`` bounds the dead ends
+    in each search for a better packing, never the pieces that are packed. An empty
     table gives an empty result.
     """
     pieces = cut_lineage(pieces, "pieces")
@@ -81,7 +81,7 @@ def pack_sequences(pieces: DataFrame, limit: int = 1024, group_rows: int = 25_00
 
 def place(lengths: np.ndarray, limit: int, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence number and offset of every length."""
-    bins = complete_bins(Counter(lengths.tolist()), limit, max_steps)
+    bins = pack_bins(Counter(lengths.tolist()), limit, max_steps)
     waiting: dict[int, list[int]] = defaultdict(list)
     for index, length in enumerate(lengths.tolist()):
         waiting[length].append(index)
@@ -118,6 +118,53 @@ def best_fit(counts: Counter[int], limit: int) -> list[tuple[int, ...]]:
     return [tuple(b) for b in bins]
 
 
+def fewest_bins(counts: Counter[int], limit: int) -> int:
+    """A lower bound: lengths above half a bin never share one, and the others only fit into the room these leave."""
+    sizes = np.array(sorted(s for s, n in counts.items() if n), np.int64)
+    numbers = np.array([counts[s] for s in sizes.tolist()], np.int64)
+    many, total = np.append(0, np.cumsum(numbers)), np.append(0, np.cumsum(sizes * numbers))
+    half = np.searchsorted(sizes, limit // 2, side="right")
+    low = np.arange(half + 1)  # lengths from this place on count; a bin whose room is smaller than them is full
+    full = np.maximum(np.searchsorted(sizes, limit - np.append(sizes, limit)[low], side="right"), half)
+    full[half] = half
+    room = (many[full] - many[half]) * limit - (total[full] - total[half])
+    return int((many[-1] - many[half] + np.maximum(-(-(total[half] - total[low] - room) // limit), 0)).max())
+
+
+def pack_bins(counts: Counter[int], limit: int, max_steps: int, set_bins: int = 24) -> list[tuple[int, ...]]:
+    """Best fit, improved by bin completion on sets of its bins that are small enough to search.
+
+    First every set gets a like share of all bins with room, from the worst filled
+    to the best, then the worst filled ones are searched together, in larger sets
+    when a smaller one saves no bin.
+    """
+    bins = best_fit(counts, limit)
+    least = fewest_bins(counts, limit)
+    room = lambda filling: limit - sum(filling)
+
+    def search(chosen: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+        if sum(map(room, chosen)) < limit:
+            return chosen
+        better = complete_bins(Counter(length for b in chosen for length in b), limit, max_steps)
+        return better if len(better) < len(chosen) else chosen
+
+    if len(bins) > least:
+        bins.sort(key=room, reverse=True)
+        loose = sum(room(b) > 0 for b in bins)
+        sets = -(-loose // set_bins)
+        bins = [b for k in range(sets) for b in search(bins[k:loose:sets])] + bins[loose:]
+    size = set_bins
+    while len(bins) > least and size <= min(32 * set_bins, 2 * len(bins)):
+        bins.sort(key=room, reverse=True)
+        worst = bins[:size]
+        better = search(worst)
+        if len(better) < len(worst):
+            bins[:size] = better
+        else:
+            size *= 2
+    return bins
+
+
 def _fillings(counts: Counter[int], limit: int, most_waste: int, width: int = 64) -> list[tuple[int, ...]]:
     """Undominated fillings of the bin that holds the largest remaining length, least waste first."""
     sizes = sorted((s for s, n in counts.items() if n), reverse=True)
@@ -161,11 +208,11 @@ def complete_bins(counts: Counter[int], limit: int, max_steps: int) -> list[tupl
     """Bin completion: branch on the fillings around the largest length, bounded by the waste a better packing may have.
 
     The best-fit packing is the first incumbent. The search ends when the
-    incumbent meets the lower bound, or after ``max_steps`` bins.
+    incumbent meets the lower bound, or after ``max_steps`` dead ends.
     """
     best = best_fit(counts, limit)
     total = sum(size * n for size, n in counts.items())
-    least = -(-total // limit)
+    least = fewest_bins(counts, limit)
     if len(best) <= least:
         return best
     left = Counter(counts)
@@ -177,13 +224,14 @@ def complete_bins(counts: Counter[int], limit: int, max_steps: int) -> list[tupl
         filling = next(branches[-1], None)
         if filling is None:
             branches.pop()
+            steps += 1
             if path:
                 undone = path.pop()
                 left.update(undone)
                 waste -= limit - sum(undone)
             continue
-        steps += 1
         if waste + limit - sum(filling) > allowed:
+            steps += 1
             continue
         left.subtract(filling)
         path.append(filling)

@@ -3,13 +3,14 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
 from inspectra.llm.encoding import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
-from inspectra.llm.packing import pack_sequences, place, token_pieces
+from inspectra.llm.packing import best_fit, pack_sequences, place, token_pieces
 from inspectra.llm.token_counts import token_counts
 
 
@@ -55,3 +56,10 @@ def test_bin_completion_beats_best_fit():
     sequence, _ = place(lengths, 10, 1000)
     assert len(set(sequence)) == 6
     assert np.bincount(sequence, lengths).max() <= 10
+
+
+def test_bin_completion_improves_large_groups():
+    lengths = np.repeat([522, 276, 266, 236], [5000, 5000, 5000, 10000])
+    sequence, _ = place(lengths, 1024, 1000)
+    assert np.bincount(sequence, lengths).max() <= 1024
+    assert len(set(sequence)) <= 7600 < 9000 < len(best_fit(Counter(lengths.tolist()), 1024))
