@@ -5,7 +5,8 @@ it, so equal strings belong to equal seeds. A document is thus divided into
 stretches of neighbouring strings with one seed. Stretches whose seed occurs once
 hold nothing repeated, and where all stretches of a seed are equal everything is.
 The other stretches go, without copies, to the shard of their seed, where a suffix
-array finds the strings that start in more than one place.
+array finds the strings that start in more than one place. Where a seed has more
+text around it than a shard holds, its strings are dealt and counted one by one.
 """
 
 from __future__ import annotations
@@ -108,7 +109,33 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _counted_strings(sources: DataFrame, length: int) -> DataFrame:
+    """The runs of repeated strings in the listed stretches of texts, from a count of every string's hash."""
+
+    def hash_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_slices(batches, "text"):
+            data, offsets = flat_text(rows.column("text"))
+            hashes = SpanHashes(data)
+            lists = rows.column("stretches")
+            parts = lists.flatten()
+            begin = np.repeat(offsets[:-1], np.diff(lists.offsets.to_numpy())) + parts.field("start").to_numpy()
+            strings = parts.field("strings").to_numpy().astype(np.int64)
+            part = np.repeat(np.arange(len(strings)), strings)
+            at = np.arange(len(part)) - np.repeat(np.cumsum(strings) - strings, strings)
+            keys = hashes.of(begin[part] + at, begin[part] + at + length).view(np.int64)
+            columns = [parts.field(c).take(pa.array(part)) for c in ("seed", "stretch", "copies")]
+            yield pa.record_batch([*columns, pa.array(at, pa.int32()), pa.array(keys)], ["seed", "stretch", "copies", "at", "string"])
+
+    # Both sides are stored first, so that the rows of a frequent string can be split in the join.
+    strings = cut_lineage(sources.mapInArrow(hash_strings, "seed long, stretch long, copies long, at int, string long"), "strings")
+    repeated = cut_lineage(strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string"), "repeated-strings")
+    found = strings.join(repeated, "string", "left_semi").groupBy("seed", "stretch").agg(F.array_sort(F.collect_list("at")).alias("at"))
+    after = F.transform("at", lambda x: x + 1)
+    runs = F.arrays_zip(F.array_except("at", after).alias("first"), F.array_except(after, F.col("at")).alias("last"))
+    return found.select("seed", "stretch", F.explode(runs).alias("run")).select("seed", "stretch", F.col("run")["first"].alias("first"), F.col("run")["last"].alias("last"))
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text", seed_limit: int = SHARD_BYTES) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts anywhere else in the corpus.
 
     One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
@@ -116,7 +143,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_column: str
     Strings never cross documents, may overlap, and are judged on the input; all
     their copies go, the first included. Null texts count as empty, and texts
     shorter than ``length`` lose nothing. Rows that are equal in id and text are
-    copies of each other.
+    copies of each other. Seeds with more than ``seed_limit`` bytes around them are
+    not put into one shard; the result does not depend on it.
     """
     texts = keyed_texts(docs, id_column, text_column).withColumns({"id_key": F.xxhash64("doc_id"), "text_key": F.xxhash64("text")})
 
@@ -129,15 +157,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_column: str
 
     fields = "seed long, stretch long, id_key long, text_key long, start int, strings int"
     found = cut_lineage(texts.select("text", "id_key", "text_key").mapInArrow(divide, fields), "stretches")
-    seeds = found.groupBy("seed").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1")
+    seeds = found.groupBy("seed").agg(F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed"), (F.sum(F.col("strings") + length) > seed_limit).alias("frequent"))
+    seeds = seeds.where("n > 1")
     # Stored first, so that the join has nothing but shuffles below it and a frequent seed's rows can be split.
     repeated = cut_lineage(found.join(cut_lineage(seeds.drop("n"), "seeds"), "seed"), "repeated")
 
     place = F.struct("id_key", "text_key", "start", "strings")
-    distinct = repeated.where("mixed").groupBy("seed", "stretch").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
-    wanted = distinct.groupBy("place.id_key", "place.text_key").agg(
-        F.collect_list(F.struct("seed", "stretch", "copies", "place.start", "place.strings")).alias("stretches")
-    )
+
+    def sources(chosen: DataFrame) -> DataFrame:
+        """The texts that hold the chosen stretches, each stretch in one of them."""
+        distinct = chosen.groupBy("seed", "stretch").agg(F.count("*").alias("copies"), F.min(place).alias("place"))
+        wanted = distinct.groupBy("place.id_key", "place.text_key").agg(
+            F.collect_list(F.struct("seed", "stretch", "copies", "place.start", "place.strings")).alias("stretches")
+        )
+        # Repeated rows have one text: either serves.
+        return texts.select("text", "id_key", "text_key").join(wanted, ["id_key", "text_key"]).select("text", "stretches")
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text"):
@@ -151,9 +185,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_column: str
             yield pa.record_batch([*(parts.field(c) for c in ("seed", "stretch", "copies", "strings")), content], fetched)
 
     fetched = ["seed", "stretch", "copies", "strings", "content"]
-    # Repeated rows have one text: either serves.
-    sources = texts.select("text", "id_key", "text_key").join(wanted, ["id_key", "text_key"]).select("text", "stretches")
-    contents = sources.mapInArrow(fetch, "seed long, stretch long, copies long, strings int, content binary")
+    contents = sources(repeated.where("mixed AND NOT frequent")).mapInArrow(fetch, "seed long, stretch long, copies long, strings int, content binary")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
@@ -169,6 +201,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_column: str
 
     shards = contents.repartition("seed").sortWithinPartitions("seed")
     marked = shards.mapInArrow(compare, "seed long, stretch long, first int, last int").distinct()
+    marked = marked.unionByName(_counted_strings(sources(repeated.where("mixed AND frequent")), length))
     partly = repeated.where("mixed").join(marked, ["seed", "stretch"])
     begin, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + length - 1
     spans = partly.select("id_key", "text_key", begin.alias("begin"), end.alias("end")).unionByName(

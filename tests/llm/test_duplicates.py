@@ -5,11 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from inspectra.llm.exact_duplicates import exact_duplicates
 from inspectra.llm.fingerprints import simhash
 from inspectra.llm.near_duplicates import near_duplicates
-from inspectra.llm.repeated_passages import remove_repeated_passages
+from inspectra.llm.repeated_passages import SHARD_BYTES, remove_repeated_passages
 from inspectra.llm.suffix_array import suffix_array
 
 
@@ -50,7 +51,8 @@ def test_suffix_array_equals_plain_sorting():
         assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_passages(spark, odd_docs):
+@pytest.mark.parametrize("seed_limit", [0, SHARD_BYTES])
+def test_repeated_passages(spark, odd_docs, seed_limit):
     rnd = random.Random(4)
     shared = "".join(rnd.choices("abcdefgh ", k=700))
     own = ["".join(rnd.choices("abcdefgh ", k=900)) for _ in range(6)]
@@ -62,5 +64,5 @@ def test_repeated_passages(spark, odd_docs):
     for doc_id, text in texts:
         gone = {k + j for k in range(len(text) - 399) if seen[text[k : k + 400]] > 1 for j in range(400)}
         want.append((doc_id, len(gone), bytes(b for k, b in enumerate(text) if k not in gone)))
-    found = [(r.doc_id, r.n_removed, bytes(r.kept)) for r in remove_repeated_passages(docs).collect()]
+    found = [(r.doc_id, r.n_removed, bytes(r.kept)) for r in remove_repeated_passages(docs, seed_limit=seed_limit).collect()]
     assert sorted(found, key=str) == sorted(want, key=str)
