@@ -29,6 +29,10 @@ ASIDE_WORDS = frozenset(
     "subscription tags toolbar topbar widget widgets".split()
 )
 ARTICLE_TAGS = frozenset(["article", "main"])
+# A name that begins so tells what the page has around it, as in "has-sidebar".
+LAYOUT_WORDS = frozenset("has no with without".split())
+# An element with at least this share of the running text of a page is around the article, not beside it.
+WRAPPER_SHARE = 0.9
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -48,16 +52,23 @@ def _step(tag: str, attributes: str) -> tuple[str, bool]:
         return tag, tag in ASIDE_TAGS
     values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     names = values.get("class", "").split()
-    words = {w.lower() for value in values.values() for w in _WORDS.findall(value)}
+    parts = [[w.lower() for w in _WORDS.findall(name)] for value in values.values() for name in value.split()]
+    words = {w for part in parts if part and part[0] not in LAYOUT_WORDS for w in part}
     step = f"{tag}.{re.sub('[0-9]+', '0', names[0])}" if names else tag
     aside = tag in ASIDE_TAGS or (bool(words & ASIDE_WORDS) and tag not in ("html", "body", *ARTICLE_TAGS))
     return step.replace(">", ""), aside
 
 
 def read_blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order, character references decoded and white space folded."""
+    """The text blocks of a page in order, character references decoded and white space folded.
+
+    What is marked as beside the article is not if it holds the first main element
+    (or else the first article element), or nearly all text of a page without them.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, aside
+    stack: list[tuple[str, str, frozenset[int]]] = [("", "", frozenset())]  # tag, path, marked elements around it
+    marks: list[frozenset[int]] = []  # the marked elements around each block
+    articles: dict[str, frozenset[int]] = {}  # those around the first article and the first main element
     parts: list[str] = []
     linked, in_link = 0, 0
 
@@ -66,7 +77,8 @@ def read_blocks(page: str) -> list[Block]:
         text = " ".join("".join(parts).split())
         if text:
             at = next((s for s in reversed(stack) if s[0] not in INLINE), stack[0])
-            blocks.append(Block(at[1], text, linked, at[2]))
+            blocks.append(Block(at[1], text, linked, False))
+            marks.append(at[2])
         parts.clear()
         linked = 0
 
@@ -112,11 +124,24 @@ def read_blocks(page: str) -> list[Block]:
                 close({"a"}, frozenset(["p", "div", "td", "li"]))
             step, aside = _step(tag, token["attributes"])
             _, path, outer = stack[-1]
-            inherited = outer or aside and not (tag == "header" and any(s[0] in ARTICLE_TAGS for s in stack))
+            if tag in ARTICLE_TAGS:
+                articles.setdefault(tag, outer)
+            marked = aside and not (tag == "header" and any(s[0] in ARTICLE_TAGS for s in stack))
+            inherited = outer | {token.start()} if marked else outer
             stack.append((tag, path if tag in INLINE else f"{path}>{step}", inherited))
             in_link += tag == "a"
     add(page[at:])
     flush()
+    wrappers = articles.get("main", articles.get("article"))
+    if wrappers is None:
+        running: dict[int, int] = defaultdict(int)
+        for block, around in zip(blocks, marks, strict=True):
+            for mark in around:
+                running[mark] += len(block.text) - block.linked
+        total = sum(len(b.text) - b.linked for b in blocks)
+        wrappers = frozenset(m for m, size in running.items() if size >= WRAPPER_SHARE * total > 0)
+    for block, around in zip(blocks, marks, strict=True):
+        block.aside = bool(around - wrappers)
     return blocks
 
 
