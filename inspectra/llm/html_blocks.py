@@ -150,20 +150,30 @@ def best_container(blocks: list[Block]) -> str:
 
     A block counts for the element around it, and half for the next one out, less
     what is linked. If the best container stands in an article or main element,
-    that element is taken.
+    that element is taken. Otherwise its parents are, below the body, while each
+    adds running text: an article may be split over several sections.
     """
+    weight = lambda block: max(len(block.text) - 2 * block.linked, 0)
     scores: dict[str, float] = defaultdict(float)
     for block in blocks:
         if not block.aside:
-            weight = max(len(block.text) - 2 * block.linked, 0)
             parent = block.path.rpartition(">")[0]
-            scores[parent] += weight
-            scores[parent.rpartition(">")[0]] += weight / 2
+            scores[parent] += weight(block)
+            scores[parent.rpartition(">")[0]] += weight(block) / 2
     best = max(scores, key=lambda p: (scores[p], p), default="")
     steps = best.split(">")
     for k in range(1, len(steps)):
         if steps[k].split(".")[0] in ARTICLE_TAGS:
             return ">".join(steps[: k + 1])
+
+    def inside(path: str) -> int:
+        return sum(weight(b) for b in blocks if not b.aside and f"{b.path}>".startswith(f"{path}>"))
+
+    while len(steps := best.split(">")) > 2 and steps[-2].split(".")[0] not in ("", "html", "body"):
+        parent = ">".join(steps[:-1])
+        if inside(parent) <= inside(best):
+            break
+        best = parent
     return best
 
 
