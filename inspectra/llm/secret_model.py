@@ -125,7 +125,7 @@ def train(rows: np.ndarray, labels: np.ndarray, least_recall: float = 0.95, epoc
     model.offset = float(weights[3][0])
     _calibrate(model, model.raw(rows[held]), labels[held])
     scores = np.sort(model.probability(rows[held])[labels[held] == 1])
-    model.threshold = float(max(scores[int((1 - least_recall) * len(scores))], 0.5)) if len(scores) else 0.5
+    model.threshold = float(scores[int((1 - least_recall) * len(scores))]) if len(scores) else 0.5
     return model
 
 

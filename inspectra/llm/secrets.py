@@ -22,6 +22,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 LEAST_ASSIGNED = 8
+TOKEN_PREFIX = re.compile(r"gh[opsur]_|github_pat_|glpat-|[spr]k_(live|test)_|sk-|xox[abeprs]-|AIza|npm_|hf_|eyJ")
+CHANGE = re.compile(r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])")
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -37,6 +39,11 @@ def _candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
     return [m.span() for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in known)]
 
 
+def _may_be_secret(value: str) -> bool:
+    """Whether a string has a known token prefix, or changes between small letters, capitals and digits as random ones do."""
+    return bool(TOKEN_PREFIX.match(value)) or 4 * len(CHANGE.findall(value)) >= len(value)
+
+
 def all_secrets(texts: list[str | None], model: SecretModel) -> list[list[tuple[int, int, int]]]:
     """The credentials of every text; the model scores every candidate with its surroundings."""
     found = [known_secrets(text or "") for text in texts]
@@ -56,7 +63,7 @@ def fit_secret_model(docs: DataFrame, text_column: str = "text", sample_rows: in
     """Train on labelled findings: made-up credentials and look-alikes, and strings from at most ``sample_rows`` texts.
 
     In the sampled texts, what a known form matches is a secret and other long
-    strings are not. The sample is the rows with the smallest hashes, so it is
+    strings are not, except those that look random or like a token: they teach nothing. The sample is the rows with the smallest hashes, so it is
     the same on every run.
     """
     examples = made_up_findings(made_up)
@@ -66,7 +73,8 @@ def fit_secret_model(docs: DataFrame, text_column: str = "text", sample_rows: in
             near, labels = [], []
             for text in rows.column("text").to_pylist():
                 known = known_secrets(text)
-                for spans, is_secret in (([(a, b) for a, _, b in known], 1), (_candidates(text, known), 0)):
+                harmless = [(a, b) for a, b in _candidates(text, known) if not _may_be_secret(text[a:b])]
+                for spans, is_secret in (([(a, b) for a, _, b in known], 1), (harmless, 0)):
                     for start, end in spans[:20]:
                         near.append(windows(text, start, end)[0].tobytes())
                         labels.append(is_secret)
