@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.llm.bpe import tokenizer_folder
+from inspectra.llm.conversation_trie import conversation_trie
 from inspectra.llm.encoding import decode_ids, encode_texts
 from inspectra.llm.exact_duplicates import exact_duplicates
 from inspectra.llm.html_text import main_texts
 from inspectra.llm.near_duplicates import near_duplicates
+from inspectra.llm.nearest_vectors import nearest_vectors
 from inspectra.llm.packing import pack_sequences, token_pieces
 from inspectra.llm.quality import quality_verdicts
 from inspectra.llm.repeated_passages import remove_repeated_passages
@@ -23,6 +28,10 @@ from inspectra.session import cut_lineage
 
 SEQUENCE_TOKENS = 1024
 SEQUENCE_END_ID = 2
+# Every so many-th vector is searched for.
+QUERY_STEP = 100
+# Ids of so wide a range are written into one text before they are digested.
+DIGESTED_IDS = 10_000
 
 
 def encode_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -105,3 +114,57 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def strip_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left without passages that the corpus repeats."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).drop("kept")
+
+
+def find_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of a fixed hundredth of the ids, among all vectors."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % QUERY_STEP == 0))
+
+
+def end_digests(ends: DataFrame) -> DataFrame:
+    """The SHA-256 of the ids (ascending, comma-joined) of the conversations that end at each node.
+
+    Ids are first written out by ranges, and a node's texts then go through one digest in a stream, so a node where a
+    third of all conversations end never has all its ids in memory.
+    """
+    pieces = ends.groupBy("node_conv_id", "depth", F.floor(F.col("conv_id") / DIGESTED_IDS).alias("range")).agg(
+        F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")
+    )
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node, state = None, None
+        for batch in batches:
+            done = []
+            for *own, _, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if own == node:
+                    state.update(b",")
+                else:
+                    if node:
+                        done.append((*node, state.hexdigest()))
+                    node, state = own, sha256()
+                state.update(ids.encode())
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in done], schema)
+        if node:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, (*node, state.hexdigest()), strict=True))], schema)
+
+    names = ["conv_id", "depth", "ends_sha256"]
+    schema = pa.schema(zip(names, [pa.int64(), pa.int64(), pa.string()], strict=True))
+    in_order = pieces.repartition("node_conv_id", "depth").sortWithinPartitions("node_conv_id", "depth", "range")
+    return in_order.mapInArrow(digest, "conv_id long, depth long, ends_sha256 string")
+
+
+def describe_conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations have, with its place in the tree and what sharing it saves."""
+    trie = conversation_trie(turns, conversations)
+    joined = trie.nodes.join(end_digests(trie.ends), ["conv_id", "depth"], "left")
+    return joined.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"),
+    )
