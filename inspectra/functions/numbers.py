@@ -7,25 +7,8 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_PARTS = r"^[+-]?0*([0-9]*)\.?([0-9]*)[eE]([+-]?[0-9]+)"
-# The longest whole number of 64 bits has 19 digits.
-_MOST_DIGITS = 19
-
-
-def _shifted(text: Column, sign: Column) -> Column:
-    """The whole part of exponent notation, by moving the decimal point over the digits."""
-    whole, fraction = F.regexp_extract(text, _PARTS, 1), F.regexp_extract(text, _PARTS, 2)
-    exponent = F.regexp_extract(text, _PARTS, 3)
-    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
-    dropped = F.length(whole) + F.length(fraction) - F.length(digits)
-    # An exponent too long to read moves the point past any digits.
-    shift = F.coalesce(exponent.try_cast("int"), F.when(exponent.startswith("-"), -(2**30)).otherwise(2**30)).cast("long")
-    length = F.length(whole) + shift - dropped
-    kept = F.rpad(F.substring(digits, F.lit(1), F.least(length, F.lit(100_000_000)).cast("int")), F.least(length, F.lit(_MOST_DIGITS + 1)).cast("int"), "0")
-    moved = F.when(length > F.length(digits), kept).otherwise(F.substring(digits, F.lit(1), length.cast("int")))
-    return F.when((digits == "") | (length <= 0), F.lit(0).cast("bigint")).otherwise(
-        F.when((length <= _MOST_DIGITS), F.concat(sign, moved).try_cast("bigint"))
-    )
+# More digits than the longest whole number of 64 bits has.
+_TOO_MANY_DIGITS = 20
 
 
 def to_whole_number(c: Column) -> Column:
@@ -33,20 +16,21 @@ def to_whole_number(c: Column) -> Column:
 
     ``'12.7'`` gives 12, ``'-0.5'`` 0, ``'1e3'`` 1000 and ``'04711'`` 4711.
     Null, empty or non-numeric text, ``'47606-1234'`` and values outside the
-    64-bit range give null. Without an exponent the integer digits are cast
-    directly; exponent forms move the decimal point over the digits. Neither rounds.
+    64-bit range give null. Nothing is rounded: the digits before the decimal
+    point are cast as they are, and an exponent moves the point by cutting the
+    digits or filling them up with zeros. Every part is computed once, which keeps the
+    generated code short enough to compile where several columns are parsed.
     """
     text = c.cast("string")
-    digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    plain = F.when(digits == "", F.lit(0).cast("bigint")).otherwise(
-        F.concat(sign, digits).try_cast("bigint")
-    )
-    return (
-        F.when(~text.rlike(_DECIMAL_NUMBER), F.lit(None).cast("bigint"))
-        .when(text.rlike("[eE]"), _shifted(text, sign))
-        .otherwise(plain)
-    )
+    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
+    exponent = F.regexp_extract(text, r"[eE](.*)", 1).try_cast("double")
+    # Past all digits of the text only the number of zeros grows, and so many are too many unless all digits are 0.
+    places = F.greatest(F.least(F.length(whole) + exponent, F.length(text) + F.lit(_TOO_MANY_DIGITS)), F.lit(0)).cast("int")
+    moved = F.rpad(F.regexp_replace(text, r"[eE].*|[^0-9]", ""), places, "0")
+    digits = F.when(text.rlike("[eE]"), moved).otherwise(whole)
+    # The leading 0 stands for numbers without digits before the point.
+    signed = F.concat(F.when(text.startswith("-"), F.lit("-0")).otherwise(F.lit("0")), digits)
+    return F.when(text.rlike(_DECIMAL_NUMBER), signed.try_cast("bigint"))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int = 2, percent: bool = False) -> Column:
