@@ -34,6 +34,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def newest_number(spark: SparkSession, folder: str) -> int | None:
+    """The highest of the whole numbers that name files or folders in ``folder``; None if there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+    return max((int(name) for name in names if name.isdecimal()), default=None)
+
+
 def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Materialize ``df`` as Parquet in the shared checkpoint folder and read it back.
 

@@ -9,14 +9,18 @@ records that arrive while the job runs are not cut off.
 
 ``spark.readStream.format("inspection_feed_pages")`` exposes the same feed
 as a stream whose offset is the number of records consumed; the query's
-checkpoint records it, so a restarted stream resumes where it stopped.
+checkpoint records it, so a restarted stream resumes where it stopped. One
+micro-batch takes at most ``batchPages`` pages, so a long backlog is worked off
+in steps that are each saved.
 
 Options: ``transport`` (``parquet`` or ``http``), ``path`` or ``url``,
-``pageSize`` (default 290342), ``maxRecords`` (an exact cap), ``retries``.
+``pageSize`` (default 290342), ``maxRecords`` (an exact cap, batch reads only), ``retries``,
+``batchPages`` (default 100, streams only).
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from inspectra.schema import RAW_SCHEMA
+from inspectra.session import newest_number
 from inspectra.sources.transport import FeedPageError, feed_total, fetch_with_retry, make_transport
 
 DEFAULT_PAGE_SIZE = 290_342
+DEFAULT_BATCH_PAGES = 100
 SOURCE_NAME = "inspection_feed_pages"
 
 
@@ -122,19 +128,30 @@ def _saved_position(saved: dict) -> int:
 
 
 class FeedStreamReader(DataSourceStreamReader):
+    """Reads on from the last planned position, a bounded number of pages at a time.
+
+    Spark does not tell where a resumed query stands when it asks how far to read, so the option
+    ``startAt`` does. Without it the first micro-batch takes all there is.
+    """
+
     def __init__(self, options: dict[str, str]):
         self.options = _lower_keys(options)
+        self._planned = int(self.options["startat"]) if "startat" in self.options else None
 
     def initialOffset(self) -> dict:
         return {"next": 0}
 
     def latestOffset(self) -> dict:
-        retries = int(self.options.get("retries", "3"))
-        return {"next": feed_total(make_transport(self.options), retries)}
+        total = feed_total(make_transport(self.options), int(self.options.get("retries", "3")))
+        if self._planned is None:
+            return {"next": total}
+        page_size = int(self.options.get("pagesize", DEFAULT_PAGE_SIZE))
+        return {"next": min(total, self._planned + page_size * int(self.options.get("batchpages", DEFAULT_BATCH_PAGES)))}
 
     def partitions(self, start: dict, end: dict) -> list[FeedPage]:
         page_size = int(self.options.get("pagesize", DEFAULT_PAGE_SIZE))
-        return plan_pages(_saved_position(start), _saved_position(end), page_size, open_ended=False)
+        self._planned = _saved_position(end)
+        return plan_pages(_saved_position(start), self._planned, page_size, open_ended=False)
 
     def read(self, partition: FeedPage) -> Iterator:
         yield from read_page(self.options, partition)
@@ -179,7 +196,27 @@ def fetch_feed_pages(spark: SparkSession, landing_dir: str, **options: str) -> D
     return spark.read.schema(RAW_SCHEMA).json(landing_dir)
 
 
-def feed_stream(spark: SparkSession, **options: str) -> DataFrame:
-    """The feed as a streaming DataFrame of raw records in feed order."""
+def stream_position(spark: SparkSession, checkpoint: str) -> int | None:
+    """The record count up to which the query of ``checkpoint`` has planned its reading; None if that is unreadable."""
+    newest = newest_number(spark, f"{checkpoint}/offsets")
+    if newest is None:
+        return 0
+    try:
+        saved = spark.read.text(f"{checkpoint}/offsets/{newest}", wholetext=True).first()
+        return _saved_position(json.loads(saved.value.splitlines()[-1]))
+    except Exception:
+        # Spark reads the same file when the query starts, and reports what is wrong with it.
+        return None
+
+
+def feed_stream(spark: SparkSession, checkpoint: str | None = None, **options: str) -> DataFrame:
+    """The feed as a streaming DataFrame of raw records in feed order.
+
+    With the ``checkpoint`` folder of the query that will read it, a backlog is read in steps of ``batchPages``
+    pages; without it, the first micro-batch takes all of it.
+    """
     register(spark)
+    position = None if checkpoint is None else stream_position(spark, checkpoint)
+    if position is not None:
+        options["startAt"] = position
     return spark.readStream.format(SOURCE_NAME).options(**{k: str(v) for k, v in options.items()}).load()

@@ -1,7 +1,9 @@
 """Resumable raw ingest: the feed stream appended to a raw store, each record once.
 
 The stream's offset is the number of feed records consumed and lives in the
-query checkpoint, so a stopped job resumes where it left off. The store is
+query checkpoint, so a stopped job resumes where it left off. A backlog is
+taken in steps of a bounded number of pages, and a stop loses at most the step
+at work. The store is
 Parquet partitioned by ``seq_block`` (``ingest_seq`` divided by a block
 size). Each micro-batch first drops the records the store already holds,
 reading only the blocks the batch touches, and then appends the rest; a
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.schema import FEED_FIELDS, RAW_SCHEMA
-from inspectra.session import cut_lineage
+from inspectra.session import cut_lineage, newest_number
 from inspectra.sources.feed import feed_stream
 from inspectra.sources.transport import feed_total, make_transport
 
@@ -69,7 +71,7 @@ def _drain(spark: SparkSession, store_path: str, progress: str, block: int, feed
         except Exception as error:
             raise StoreError(f"could not add records to {store_path}") from error
 
-    query = feed_stream(spark, **feed_options).writeStream.foreachBatch(store).option("checkpointLocation", progress).start()
+    query = feed_stream(spark, progress, **feed_options).writeStream.foreachBatch(store).option("checkpointLocation", progress).start()
     try:
         query.processAllAvailable()
     finally:
@@ -78,16 +80,6 @@ def _drain(spark: SparkSession, store_path: str, progress: str, block: int, feed
         raise query.exception()
 
 
-def _newest_progress(spark: SparkSession, checkpoint: str) -> int:
-    """The highest number among the progress folders below ``checkpoint``, 0 when there is none."""
-    if not _exists(spark, checkpoint):
-        return 0
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
-    names = [status.getPath().getName() for status in files]
-    return max((int(name) for name in names if name.isdecimal()), default=0)
-
-
 def resume_feed_ingest(
     spark: SparkSession,
     store_path: str,
@@ -103,7 +95,7 @@ def resume_feed_ingest(
     store still ends with every record once. A feed that fails, or a store that
     cannot be written, raises its error and keeps the progress.
     """
-    newest = _newest_progress(spark, checkpoint)
+    newest = newest_number(spark, checkpoint) or 0
     try:
         _drain(spark, store_path, f"{checkpoint}/{newest}", block, feed_options)
     except Exception as error:

@@ -23,6 +23,19 @@ class FirstAttemptFails:
         return self.inner.fetch_arrow(offset, limit)
 
 
+class BreaksOff(ParquetFeedTransport):
+    """Answers for pages before the record ``breaksAt`` only."""
+
+    def __init__(self, options: dict[str, str]):
+        super().__init__(options["path"])
+        self.end = int(options["breaksat"])
+
+    def fetch_arrow(self, offset: int, limit: int):
+        if offset >= self.end:
+            raise ConnectionError(f"made-up failure for the page at {offset}")
+        return super().fetch_arrow(offset, limit)
+
+
 class RecordListTransport:
     """Serves made-up records as lists of JSON-like dicts, the way a REST feed answers."""
 

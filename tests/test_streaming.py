@@ -9,7 +9,7 @@ from inspectra.plans.clean import clean_inspections
 from inspectra.plans.merge import merge_feed_slice, read_merge_log, read_published
 from inspectra.sources.feed import feed_stream
 from inspectra.streaming.daily_results import stream_daily_results
-from inspectra.streaming.ingest import resume_feed_ingest
+from inspectra.streaming.ingest import read_store, resume_feed_ingest
 from inspectra.streaming.clean_append import streaming_clean_append
 from tests.feed_rows import feed, replies, vocabulary
 
@@ -66,6 +66,17 @@ def test_damaged_progress_starts_over_once(spark, stored_feed, scratch, damaged)
         assert '"next": 12' in file.read()
 
 
+def test_backlog_is_taken_in_saved_steps(spark, stored_feed, scratch):
+    store, checkpoint = f"{scratch}/store", f"{scratch}/ck"
+    options = dict(transport="parquet", path=stored_feed, pageSize=2, batchPages=2)
+    with pytest.raises(Exception, match="made-up failure"):
+        resume_feed_ingest(spark, store, checkpoint, retries=0, breaksAt=6, **{**options, "transport": "tests.flaky_transport:BreaksOff"})
+    assert sorted(r.ingest_seq for r in read_store(spark, store).collect()) == [0, 1, 2, 3]
+    full = resume_feed_ingest(spark, store, checkpoint, **options)
+    assert sorted(r.ingest_seq for r in full.collect()) == list(range(12))
+    assert sorted(n for n in os.listdir(f"{checkpoint}/0/offsets") if n.isdecimal()) == ["0", "1", "2"]
+
+
 def test_failed_feed_keeps_the_progress(spark, stored_feed, scratch):
     store, checkpoint = f"{scratch}/store", f"{scratch}/ck"
     resume_feed_ingest(spark, store, checkpoint, transport="parquet", path=stored_feed, pageSize=4, visibleRecords=5)
