@@ -24,8 +24,11 @@ MAX_BITPARALLEL_LENGTH = 62
 
 
 def normalize_raw_city(c: Column) -> Column:
-    """Upper-case, then lower-case, then strip outer white space (as the matcher compares them)."""
-    return strip_whitespace(F.lower(F.upper(c)))
+    """Upper-case, then lower-case, then strip outer white space (as the matcher compares them).
+
+    Upper-casing turns ``ß`` into ``SS``. Spark drops it where ``lower`` follows directly, hence the empty text between them.
+    """
+    return strip_whitespace(F.lower(F.concat(F.upper(c), F.lit(""))))
 
 
 def normalize_canonical(c: Column) -> Column:

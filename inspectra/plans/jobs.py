@@ -19,6 +19,7 @@ from inspectra.functions import (
     classify_facility,
     normalize_facility,
     parse_feed_date,
+    rounded_ratio,
     to_whole_number,
 )
 from inspectra.operators import analytics, businesses, cleaning, enrichment, graph, matching, profiling, runs
@@ -26,12 +27,13 @@ from inspectra.operators.constraints import check_constraints as check_constrain
 from inspectra.operators.history import inspection_versions as versions_op
 from inspectra.operators.joins import SizedFrame, sized
 from inspectra.operators.ranking import rank_by_fail_rate as rank_op
+from inspectra.operators.similar_names import similar_names, standard_names
 from inspectra.plans import quality
 from inspectra.plans.clean import clean_inspections as clean_op
 from inspectra.plans.clean import clean_inspections_detail, first_copies, raw_records
 from inspectra.plans.dashboard import dashboard_reports as dashboard_op
 from inspectra.schema import DEFAULT_OUTCOMES, FEED_FIELDS, REQUIRED_FIELDS
-from inspectra.session import spread, work_dir
+from inspectra.session import cut_lineage, spread, work_dir
 from inspectra.sources import catalog, files
 from inspectra.sources.feed import DEFAULT_PAGE_SIZE, feed_stream, fetch_feed_pages as fetch_op
 from inspectra.streaming.business_status import stream_business_status as stream_status_op
@@ -436,13 +438,13 @@ def etl_refresh(spark: SparkSession, tables_dir: str, name: str = "inspections",
 
 def stream_daily_results(spark: SparkSession, tables_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     base = work_dir(spark, "daily-results")
-    stream = feed_stream(spark, **_feed_options(tables_dir, page_size))
+    stream = feed_stream(spark, f"{base}/checkpoint", **_feed_options(tables_dir, page_size))
     return stream_daily_op(stream, f"{base}/result", f"{base}/checkpoint")
 
 
 def streaming_clean_append(spark: SparkSession, tables_dir: str, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     base = work_dir(spark, "clean-stream")
-    stream = feed_stream(spark, **_feed_options(tables_dir, page_size))
+    stream = feed_stream(spark, f"{base}/checkpoint", **_feed_options(tables_dir, page_size))
     return stream_clean_op(
         stream,
         table(spark, tables_dir, "city_names"),
@@ -456,7 +458,7 @@ def streaming_clean_append(spark: SparkSession, tables_dir: str, page_size: int
 def stream_business_status(spark: SparkSession, tables_dir: str, page_size: int = DEFAULT_PAGE_SIZE, base: str | None = None) -> DataFrame:
     """Each licensed business's latest inspection, kept current from the stream; the same ``base`` resumes after a stop."""
     base = base or work_dir(spark, "business-status")
-    stream = feed_stream(spark, **_feed_options(tables_dir, page_size))
+    stream = feed_stream(spark, f"{base}/checkpoint", **_feed_options(tables_dir, page_size))
     names, replies = table(spark, tables_dir, "city_names"), table(spark, tables_dir, "geocode_replies")
     return stream_status_op(stream, names, replies, base, f"{base}/checkpoint")
 
@@ -526,3 +528,23 @@ def failure_risk(spark: SparkSession, tables_dir: str, cutoff: dt.date | str = b
 def failing_neighbours(spark: SparkSession, tables_dir: str, radius: float = 500.0) -> DataFrame:
     """How many businesses near each business failed their latest inspection."""
     return businesses.failing_neighbours(clean_inspections(spark, tables_dir), radius)
+
+
+def similar_business_names(spark: SparkSession, tables_dir: str, threshold: float = 80.0) -> DataFrame:
+    """Pairs of business names that may be spellings of one another, with the inspections under each."""
+    rows = cleaned_without_coordinates(spark, tables_dir).where("dba_name IS NOT NULL")
+    totals = cut_lineage(rows.groupBy(F.col("dba_name").alias("name")).agg(F.count("*").alias("total")), "names")
+    pairs = similar_names(totals, threshold)
+    return pairs.join(totals.toDF("name_a", "total_a"), "name_a").join(totals.toDF("name_b", "total_b"), "name_b").select(
+        "name_a", "name_b", "score", "total_a", "total_b"
+    )
+
+
+def rank_merged_businesses(spark: SparkSession, tables_dir: str, threshold: float = 90.0, min_total: int = 5, **selection) -> DataFrame:
+    """The ranking by failure rate with similar spellings of a name counted as one business."""
+    summary = cut_lineage(fail_rate_by_business(spark, tables_dir, **selection), "summary")
+    standards = standard_names(summary.select(F.col("dba_name").alias("name"), "total"), threshold)
+    merged = summary.join(standards.toDF("dba_name", "standard"), "dba_name").groupBy(F.col("standard").alias("dba_name")).agg(
+        F.array_sort(F.collect_list("dba_name")).alias("spellings"), F.sum("total").alias("total"), F.sum("fail").alias("fail")
+    )
+    return rank_op(merged.withColumn("fail_rate", rounded_ratio(F.col("fail"), F.col("total"), 2)), min_total)
