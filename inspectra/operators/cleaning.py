@@ -31,18 +31,19 @@ def coerce_id(df: DataFrame, column: str = "inspection_id", output: str = "id")
     return df.withColumn(output, to_whole_number(F.col(column))).filter(F.col(output).isNotNull())
 
 
-def first_records(df: DataFrame, key: str = "id", order: str = "ingest_seq") -> DataFrame:
-    """Keep, for each ``key``, the row with the smallest ``order`` value.
+def first_records(df: DataFrame, key: Column, name: str = "id", order: str = "ingest_seq") -> DataFrame:
+    """Keep, for each non-null ``key``, the row with the smallest ``order`` value, and add the key as ``name``.
 
     The first ``order`` value per key is found by an aggregation that combines
     on the map side, so a key holding a third of all rows is reduced before
-    the shuffle; the rows are then kept by a semi join on the unique ``order``
-    column, which shuffles evenly. Filters applied afterwards are pushed below
-    the semi join, so they shrink the shuffled rows without changing which
+    the shuffle; the rows are then kept by a join on the unique ``order``
+    column, which shuffles evenly. The key comes from that join, so it is computed
+    once per row. Filters applied afterwards are pushed below
+    the join, so they shrink the shuffled rows without changing which
     copy counts as first.
     """
-    firsts = df.groupBy(key).agg(F.min(order).alias(order)).select(order)
-    return df.join(firsts, order, "left_semi")
+    keyed = df.select(order, key.alias(name)).filter(F.col(name).isNotNull())
+    return df.join(keyed.groupBy(name).agg(F.min(order).alias(order)), order)
 
 
 def coalesce_names(df: DataFrame) -> DataFrame:

@@ -47,10 +47,7 @@ def raw_records(feed: DataFrame) -> DataFrame:
 
 def first_copies(raw: DataFrame) -> DataFrame:
     """Records with a type and a parsable id, first delivered copy per id, with ``id`` added."""
-    candidates = raw.filter(F.col("inspection_type").isNotNull()).withColumn(
-        "id", to_whole_number(F.col("inspection_id"))
-    ).filter(F.col("id").isNotNull())
-    return first_records(candidates, "id", "ingest_seq")
+    return first_records(raw.filter(F.col("inspection_type").isNotNull()), to_whole_number(F.col("inspection_id")))
 
 
 def clean_rows(
