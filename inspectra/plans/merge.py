@@ -4,8 +4,10 @@ Each slice of feed records (a micro-batch, or a day's new pages) is merged
 under an ``epoch`` number. An id is decided by its first record over the
 whole feed: the ledger remembers every id already decided (published or
 dropped), so later copies never add or replace a row. Writes go to the
-slice's own ``epoch`` partition with dynamic partition overwrite, so
+slice's own ``epoch`` partition, so
 replaying a slice after a failure rewrites it instead of duplicating it.
+Decided ids are looked up in bitmaps beside the ledger, of which a small slice
+reads only the few that its own ids fall into.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.operators.enrichment import geocode_cache
-from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, materialize, materialize_all
+from inspectra.operators.id_sets import STORE_DDL, id_bitmaps, without_known
+from inspectra.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, materialize_all
 from inspectra.operators.matching import DEFAULT_THRESHOLD, city_map
 from inspectra.plans.clean import clean_rows, first_copies, to_table_schema
 from inspectra.schema import FEED_FIELDS, INSPECTION_COLUMNS, inspections_ddl
@@ -51,6 +54,24 @@ def read_published(spark: SparkSession, table_path: str, after_epoch: int | None
     return rows.select(*INSPECTION_COLUMNS)
 
 
+def _write_decided(bitmaps: DataFrame, ledger_path: str, epoch: int) -> None:
+    """Store a slice's ids in place of all that an interrupted merge under the same epoch may have left."""
+    target = f"{ledger_path.rstrip('/')}-ids/epoch={epoch}"
+    bitmaps.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(target)
+
+
+def decided_ids(spark: SparkSession, ledger_path: str, before_epoch: int) -> DataFrame:
+    """Bitmaps of the ids decided before an epoch; they are made from the ledger where they are missing."""
+    path = f"{ledger_path.rstrip('/')}-ids"
+    if not path_exists(spark, path):
+        earlier = read_ledger(spark, ledger_path, before_epoch)
+        for (epoch,) in earlier.select("epoch").distinct().collect():
+            _write_decided(id_bitmaps(earlier.where(F.col("epoch") == epoch).select(F.col("inspection_id").alias("id"))), ledger_path, epoch)
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], STORE_DDL)
+    return spark.read.schema(STORE_DDL).parquet(path).filter(F.col("epoch") < before_epoch)
+
+
 def merge_log_path(ledger_path: str) -> str:
     """Where the per-slice merge log of a ledger lives."""
     return f"{ledger_path.rstrip('/')}-log"
@@ -103,13 +124,8 @@ def merge_feed_slice(
     """
     spark = raw_slice.sparkSession
     raw = raw_slice.select("ingest_seq", *FEED_FIELDS)
-    firsts, count = materialize(first_copies(raw))
-    ledger_ids = read_ledger(spark, ledger_path, before_epoch=epoch).select(F.col("inspection_id").alias("id"))
-    if count <= max_broadcast_rows:
-        # Only the ledger entries of this slice's ids matter: the slice's ids
-        # are broadcast into a semi join, so the ledger is scanned but never shuffled.
-        ledger_ids = ledger_ids.join(F.broadcast(firsts.select("id")), "id", "left_semi")
-    fresh = cut_lineage(firsts.join(ledger_ids, "id", "left_anti"))
+    firsts = cut_lineage(first_copies(raw), "first-copies")
+    fresh = cut_lineage(without_known(firsts, decided_ids(spark, ledger_path, epoch)), "new-ids")
     mapping, cache = materialize_all([city_map(raw, city_names, threshold), geocode_cache(replies)])
     cleaned = clean_rows(fresh, mapping, cache, max_broadcast_rows=max_broadcast_rows)
     published = to_table_schema(cleaned).withColumn("epoch", F.lit(epoch).cast("bigint"))
@@ -124,6 +140,7 @@ def merge_feed_slice(
         F.lit(epoch).cast("bigint").alias("epoch"),
     )
     ledger.write.mode("overwrite").options(**overwrite).partitionBy("epoch").parquet(ledger_path)
+    _write_decided(id_bitmaps(fresh.select("id")), ledger_path, epoch)
     rows = published.count()
     log = raw.agg(
         F.min("ingest_seq").alias("first_seq"),

@@ -1,5 +1,6 @@
 """Streams: resumable ingest, restarts, damaged checkpoints, daily counts and incremental publishing."""
 
+import glob
 import os
 
 import pytest
@@ -130,3 +131,28 @@ def test_merge_replay_is_idempotent(spark, stored_feed, scratch):
     assert store_rows(read_published(spark, f"{scratch}/t")) == store_rows(clean_inspections(raw, city_names, geo))
     log = {r.epoch: (r.first_seq, r.last_seq, r.records) for r in read_merge_log(spark, f"{scratch}/l").collect()}
     assert log == {0: (0, 5, 6), 1: (6, 11, 6)}
+
+
+def test_merge_reads_only_the_ids_near_its_own(spark, scratch):
+    city_names, geo = vocabulary(spark), replies(spark, [])
+    merge = lambda rows, epoch: merge_feed_slice(rows, epoch, f"{scratch}/t", f"{scratch}/l", city_names, geo)
+    far = 40 * 32 * 32_768
+    assert merge(feed(spark, [{"inspection_id": str(k)} for k in (5, far, far + 1)]), 0) == 3
+    stored = glob.glob(f"{scratch}/l-ids/epoch=0/part=*/*.parquet")
+    assert len(stored) == 2
+    # The bitmap of the small id is deliberately damaged; only a slice with an id near it has to read it.
+    damaged = next(path for path in stored if "part=0/" in path)
+    with open(damaged, "wb") as file:
+        file.write(b"garbage")
+    os.remove(f"{os.path.dirname(damaged)}/.{os.path.basename(damaged)}.crc")
+    assert merge(feed(spark, [{"inspection_id": str(k)} for k in (far, far + 1, far + 2)]), 1) == 1
+    with pytest.raises(Exception, match="parquet"):
+        merge(feed(spark, [{"inspection_id": "6"}]), 2)
+
+
+def test_ids_are_taken_from_a_ledger_without_bitmaps(spark, stored_feed, scratch):
+    city_names, geo = vocabulary(spark), replies(spark, [])
+    raw = spark.read.parquet(stored_feed)
+    merge_feed_slice(raw, 0, f"{scratch}/t", f"{scratch}/l", city_names, geo)
+    os.rename(f"{scratch}/l-ids", f"{scratch}/elsewhere")
+    assert merge_feed_slice(raw, 1, f"{scratch}/t", f"{scratch}/l", city_names, geo) == 0
