@@ -19,6 +19,16 @@ from inspectra.schema import DEFAULT_OUTCOMES
 from inspectra.session import cut_lineage
 
 DEFAULT_AFTER = dt.date(2012, 1, 1)
+# Where the input has this column, every row stands for so many inspections that are alike in what a report reads.
+ROWS_COLUMN = "n_rows"
+
+
+def inspection_count(df: DataFrame, condition: Column | None = None) -> Column:
+    """An aggregate: how many inspections the rows of ``df`` stand for, of those that meet the condition, if one is given."""
+    if ROWS_COLUMN not in df.columns:
+        return F.count(F.lit(1)) if condition is None else F.count_if(condition).cast("bigint")
+    counted = F.col(ROWS_COLUMN) if condition is None else F.when(condition, F.col(ROWS_COLUMN))
+    return F.coalesce(F.sum(counted), F.lit(0)).cast("bigint")
 
 
 def filter_inspections(df: DataFrame, after: dt.date | str = DEFAULT_AFTER, zip_code: str = "All") -> DataFrame:
@@ -43,8 +53,8 @@ def is_failure(results: Column) -> Column:
 def _fail_summary(df: DataFrame, key: Column, name: str) -> DataFrame:
     grouped = df.filter(key.isNotNull()).groupBy(key.alias(name))
     summary = grouped.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(is_failure(F.col("results"))).cast("bigint").alias("fail"),
+        inspection_count(df).alias("total"),
+        inspection_count(df, is_failure(F.col("results"))).alias("fail"),
     )
     return summary.withColumn("fail_rate", rounded_ratio(F.col("fail"), F.col("total"), 2))
 
@@ -75,7 +85,7 @@ def inspections_by_year(df: DataFrame, outcomes: Sequence[str] = DEFAULT_OUTCOME
     return (
         df.filter(F.col("results").isin(list(outcomes)) & F.col("inspection_date").isNotNull())
         .groupBy(F.year("inspection_date").cast("int").alias("year"))
-        .agg(F.count(F.lit(1)).alias("inspections"))
+        .agg(inspection_count(df).alias("inspections"))
     )
 
 
@@ -88,7 +98,7 @@ def result_distribution(df: DataFrame) -> DataFrame:
     """
     counts = cut_lineage(
         df.filter(F.col("results").isNotNull()).groupBy(F.col("results").alias("result")).agg(
-            F.count(F.lit(1)).alias("count")
+            inspection_count(df).alias("count")
         )
     )
     total = counts.select(F.sum("count")).scalar()
@@ -101,7 +111,7 @@ def top_inspection_types(df: DataFrame, n: int = 10) -> DataFrame:
     return (
         df.filter(F.col("inspection_type").isNotNull())
         .groupBy(trimmed.alias("inspection_type"))
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(inspection_count(df).alias("count"))
         .orderBy(F.col("count").desc(), F.col("inspection_type").asc())
         .limit(n)
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def zip_shares(rows: DataFrame, centroids: DataFrame) -> DataFrame:
     Every result found in any ZIP with a centroid is listed for each of them, 0 where it is absent.
     """
     with_result = rows.filter(F.col("zip").isNotNull() & F.col("results").isNotNull())
-    counts = with_result.groupBy(pad_zip(F.col("zip")).alias("zip"), "results").agg(F.count(F.lit(1)).alias("n"))
+    counts = with_result.groupBy(pad_zip(F.col("zip")).alias("zip"), "results").agg(analytics.inspection_count(rows).alias("n"))
     counts = cut_lineage(zip_centroid_join(counts, centroids), "zip-results")
     per_zip = counts.groupBy("zip", "latitude", "longitude").agg(
         F.sum("n").alias("total_inspections"), F.map_from_entries(F.collect_list(F.struct("results", "n"))).alias("by_result")
@@ -41,6 +41,22 @@ def zip_shares(rows: DataFrame, centroids: DataFrame) -> DataFrame:
     return _measures("map", per_zip, "zip", ["total_inspections", "latitude", "longitude"]).unionByName(shares)
 
 
+def report_page(rows_of: Callable[[str], DataFrame], centroids: DataFrame) -> DataFrame:
+    """All five reports as ``(report, item, measure, value)``; ``rows_of`` gives the inspections behind each, by its name."""
+    ranking = rank_by_fail_rate(analytics.fail_rate_by_business(rows_of("business")))
+    reports = [
+        _measures("year", analytics.inspections_by_year(rows_of("year")), "year", ["inspections"]),
+        _measures("business", ranking, "dba_name", ["total", "fail", "fail_rate", "rank"]),
+        _measures("result", analytics.result_distribution(rows_of("result")), "result", ["count", "percent"]),
+        _measures("type", analytics.top_inspection_types(rows_of("type")), "inspection_type", ["count"]),
+        zip_shares(rows_of("map"), centroids),
+    ]
+    page = reports[0]
+    for report in reports[1:]:
+        page = page.unionByName(report)
+    return page
+
+
 def dashboard_reports(
     inspections: DataFrame, centroids: DataFrame, after: dt.date | str = analytics.DEFAULT_AFTER, zip_code: str = "All"
 ) -> DataFrame:
@@ -53,15 +69,4 @@ def dashboard_reports(
     outside them. An empty selection gives no rows.
     """
     rows = analytics.filter_inspections(inspections, after, zip_code)
-    ranking = rank_by_fail_rate(analytics.fail_rate_by_business(rows))
-    reports = [
-        _measures("year", analytics.inspections_by_year(rows), "year", ["inspections"]),
-        _measures("business", ranking, "dba_name", ["total", "fail", "fail_rate", "rank"]),
-        _measures("result", analytics.result_distribution(rows), "result", ["count", "percent"]),
-        _measures("type", analytics.top_inspection_types(rows), "inspection_type", ["count"]),
-        zip_shares(rows, centroids),
-    ]
-    page = reports[0]
-    for report in reports[1:]:
-        page = page.unionByName(report)
-    return page
+    return report_page(lambda report: rows, centroids)

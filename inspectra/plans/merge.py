@@ -44,13 +44,15 @@ def read_ledger(spark: SparkSession, ledger_path: str, before_epoch: int | None
     return ledger
 
 
-def read_published(spark: SparkSession, table_path: str, after_epoch: int | None = None) -> DataFrame:
-    """The published rows of an incrementally maintained table, or of its slices after an epoch, in table columns."""
+def read_published(spark: SparkSession, table_path: str, after_epoch: int | None = None, epoch: int | None = None) -> DataFrame:
+    """The published rows of an incrementally maintained table, of its slices after an epoch, or of one slice, in table columns."""
     if not path_exists(spark, table_path):
         return spark.createDataFrame([], inspections_ddl())
     rows = spark.read.schema(inspections_ddl() + ", epoch bigint").parquet(table_path)
     if after_epoch is not None:
         rows = rows.filter(F.col("epoch") > after_epoch)
+    if epoch is not None:
+        rows = rows.filter(F.col("epoch") == epoch)
     return rows.select(*INSPECTION_COLUMNS)
 
 
