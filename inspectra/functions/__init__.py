@@ -7,7 +7,7 @@ whole-stage code generation; none of them is a Python UDF.
 from inspectra.functions.dates import parse_feed_date
 from inspectra.functions.facility import FACILITY_RULES, classify_facility
 from inspectra.functions.geo import geojson_point, reply_is_usable
-from inspectra.functions.numbers import rounded_ratio, to_whole_number
+from inspectra.functions.numbers import rounded_ratio, to_real_number, to_whole_number
 from inspectra.functions.similarity import (
     lcs_length,
     normalize_canonical,
@@ -35,6 +35,7 @@ __all__ = [
     "parse_feed_date",
     "reply_is_usable",
     "rounded_ratio",
+    "to_real_number",
     "similarity_score",
     "split_violations",
     "strip_whitespace",

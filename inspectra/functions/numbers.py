@@ -33,6 +33,12 @@ def to_whole_number(c: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), signed.try_cast("bigint"))
 
 
+def to_real_number(c: Column) -> Column:
+    """Parse the same texts as :func:`to_whole_number` as doubles, keeping the fraction; others give null."""
+    text = c.cast("string")
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def rounded_ratio(numerator: Column, denominator: Column, digits: int = 2, percent: bool = False) -> Column:
     """``numerator / denominator``, optionally times 100, rounded half to even.
 

@@ -80,6 +80,29 @@ def common_lengths(left: np.ndarray, places: np.ndarray, right: np.ndarray) -> n
     return 64 * words - np.bitwise_count(state).sum(axis=1, dtype=np.int64)
 
 
+def _letter_places(codes: np.ndarray, lengths: np.ndarray, alphabet: int) -> np.ndarray:
+    """For each text and letter code the places of the letter, as bits; the last code stands for no letter."""
+    places = np.zeros((len(lengths), alphabet + 1, -(-max(int(lengths.max(initial=0)), 1) // 64)), np.uint64)
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    np.bitwise_or.at(places, (owner, codes, place // 64), np.uint64(1) << (place % 64).astype(np.uint64))
+    return places
+
+
+def pair_scores(left: list[str], right: list[str]) -> np.ndarray:
+    """The score of each text in ``left`` with the one at the same place in ``right``; 0 where both are empty."""
+    scores = np.zeros(len(left))
+    for start in range(0, len(left), BLOCK_NAMES):
+        part = slice(start, start + BLOCK_NAMES)
+        (left_codes, left_lengths), (right_codes, right_lengths) = _letters(left[part]), _letters(right[part])
+        alphabet, codes = np.unique(np.concatenate([left_codes, right_codes]), return_inverse=True)
+        rows = _table(codes[: len(left_codes)], left_lengths, len(alphabet))
+        places = _letter_places(codes[len(left_codes) :], right_lengths, len(alphabet))
+        common = common_lengths(rows, places, np.arange(len(rows)))
+        scores[part] = 200.0 * common / np.maximum(left_lengths + right_lengths, 1)
+    return scores
+
+
 def similar_texts(left: list[str], right: list[str], threshold: float, same: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Places in ``left`` and ``right`` and scores of all pairs of at least ``threshold``, and how many pairs were scored.
 
@@ -102,10 +125,7 @@ def similar_texts(left: list[str], right: list[str], threshold: float, same: boo
         possible = np.triu(possible, 1)
     first, second = np.nonzero(possible)
     rows = _table(left_codes, left_lengths, len(alphabet))
-    places = np.zeros((len(right), len(alphabet) + 1, -(-max(int(right_lengths.max(initial=0)), 1) // 64)), np.uint64)
-    owner = np.repeat(np.arange(len(right)), right_lengths)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(right_lengths) - right_lengths, right_lengths)
-    np.bitwise_or.at(places, (owner, right_codes, place // 64), np.uint64(1) << (place % 64).astype(np.uint64))
+    places = _letter_places(right_codes, right_lengths, len(alphabet))
     scores = np.empty(len(first))
     for start in range(0, len(first), PAIRS_AT_ONCE):
         part = slice(start, start + PAIRS_AT_ONCE)

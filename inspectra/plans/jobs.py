@@ -20,12 +20,15 @@ from inspectra.functions import (
     normalize_facility,
     parse_feed_date,
     rounded_ratio,
+    to_real_number,
     to_whole_number,
 )
 from inspectra.operators import analytics, businesses, cleaning, enrichment, graph, matching, profiling, runs
 from inspectra.operators.constraints import check_constraints as check_constraints_op
 from inspectra.operators.history import inspection_versions as versions_op
-from inspectra.operators.joins import SizedFrame, sized
+from inspectra.operators.joins import SizedFrame, lookup_join, sized
+from inspectra.operators.locations import locate_missing_inspections as locate_op
+from inspectra.operators.locations import nearest_places, valid_coordinates
 from inspectra.operators.ranking import rank_by_fail_rate as rank_op
 from inspectra.operators.similar_names import similar_names, standard_names
 from inspectra.plans import quality
@@ -548,3 +551,20 @@ def rank_merged_businesses(spark: SparkSession, tables_dir: str, threshold: floa
         F.array_sort(F.collect_list("dba_name")).alias("spellings"), F.sum("total").alias("total"), F.sum("fail").alias("fail")
     )
     return rank_op(merged.withColumn("fail_rate", rounded_ratio(F.col("fail"), F.col("total"), 2)), min_total)
+
+
+def locate_missing_inspections(spark: SparkSession, tables_dir: str, threshold: float = 90.0) -> DataFrame:
+    """Coordinates for inspections that no saved reply resolved, from addresses that are spelt a little differently."""
+    cache = sized(geocode_cache(spark, tables_dir))
+    return locate_op(_detail(spark, tables_dir, cache), cache.df, threshold)
+
+
+def recover_missing_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ZIP whose centroid is nearest to each feed record that has coordinates but no ZIP."""
+    coordinates = [to_real_number(F.col(c)).alias(c) for c in ("latitude", "longitude")]
+    records = feed(spark, tables_dir).where("zip IS NULL").select("ingest_seq", *coordinates)
+    records = records.where(valid_coordinates(F.col("latitude"), F.col("longitude")))
+    nearest = nearest_places(records, table(spark, tables_dir, "zip_centroids").withColumnRenamed("zip", "name"))
+    return lookup_join(records, nearest, ["latitude", "longitude"], salt_from=["ingest_seq"]).select(
+        "ingest_seq", F.col("name").alias("zip"), "distance_km"
+    )
