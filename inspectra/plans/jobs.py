@@ -25,6 +25,8 @@ from inspectra.functions import (
 )
 from inspectra.operators import analytics, businesses, cleaning, enrichment, graph, matching, profiling, runs
 from inspectra.operators.constraints import check_constraints as check_constraints_op
+from inspectra.operators.dependencies import column_dependencies as dependencies_op
+from inspectra.operators.drift import daily_value_counts, value_drift
 from inspectra.operators.history import inspection_versions as versions_op
 from inspectra.operators.joins import SizedFrame, lookup_join, sized
 from inspectra.operators.locations import locate_missing_inspections as locate_op
@@ -568,3 +570,21 @@ def recover_missing_zips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup_join(records, nearest, ["latitude", "longitude"], salt_from=["ingest_seq"]).select(
         "ingest_seq", F.col("name").alias("zip"), "distance_km"
     )
+
+
+def feed_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the raw values of each day's feed records differ from those of all earlier days."""
+    return value_drift(daily_value_counts(feed(spark, tables_dir), [name for name in FEED_FIELDS if name != "inspection_id"]))
+
+
+BUSINESS_FACTS = ("dba_name", "license_number", "facility_type", "risk", "address", "city", "zip")
+
+
+def column_dependencies(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = BUSINESS_FACTS, share: float = 0.01, path: str | None = None
+) -> DataFrame:
+    """Which facts about a business nearly always determine another; the inspections that break this are written to ``path``."""
+    rows = cleaned_without_coordinates(spark, tables_dir).select("inspection_id", *columns)
+    rules, breaking = dependencies_op(cut_lineage(rows, "facts"), columns, share)
+    breaking.select("inspection_id", "determinants", "dependent", "value", "usual").write.parquet(path or work_dir(spark, "broken-rules"))
+    return rules
