@@ -11,12 +11,17 @@ checkpoint folder, so no lineage grows and no edge reaches Spark's driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from inspectra.session import cut_lineage
 
 
+def _state(pairs: DataFrame) -> Row:
+    """What tells one set of pairs from another."""
+    return pairs.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (two columns of one type); a component is its smallest node.
 
@@ -28,16 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.col(a).isNotNull() & F.col(b).isNotNull()
     )
     pairs = cut_lineage(pairs.distinct(), "edges")
-    before = None
+    # Loops and smallest ends that are joined already need no round but the one that shows it.
+    before = _state(pairs)
     while True:
         both = pairs.select("high", "low").union(pairs.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
         wide = both.where("other >= node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
-        wide = cut_lineage(wide, "edges")
         lowest = wide.groupBy("high").agg(F.min("low").alias("least"))
         near = wide.join(lowest, "high").select(F.explode(F.array("low", "high")).alias("high"), F.col("least").alias("low"))
         pairs = cut_lineage(near.distinct(), "edges")
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        state = _state(pairs)
         if state == before:
             break
         before = state

@@ -27,8 +27,8 @@ def license_name_edges(df: DataFrame) -> DataFrame:
 def business_license_components(df: DataFrame) -> DataFrame:
     """``(license_number, business_id, licenses)``: the smallest license of each component and its size."""
     edges = cut_lineage(license_name_edges(df))
-    first = cut_lineage(edges.groupBy("dba_name").agg(F.min("license_number").alias("first")))
+    first = edges.groupBy("dba_name").agg(F.min("license_number").alias("first"))
     linked = edges.join(first, "dba_name").select("license_number", "first")
     labels = cut_lineage(connected_components(linked)).toDF("license_number", "business_id")
-    sizes = cut_lineage(labels.groupBy("business_id").agg(F.count(F.lit(1)).alias("licenses")))
+    sizes = labels.groupBy("business_id").agg(F.count(F.lit(1)).alias("licenses"))
     return labels.join(sizes, "business_id").select("license_number", "business_id", "licenses")
