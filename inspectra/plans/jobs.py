@@ -27,11 +27,15 @@ from inspectra.operators import analytics, businesses, cleaning, enrichment, gra
 from inspectra.operators.constraints import check_constraints as check_constraints_op
 from inspectra.operators.dependencies import column_dependencies as dependencies_op
 from inspectra.operators.drift import daily_value_counts, value_drift
+from inspectra.operators.episodes import violation_episodes as episodes_op
 from inspectra.operators.history import inspection_versions as versions_op
 from inspectra.operators.joins import SizedFrame, lookup_join, sized
 from inspectra.operators.locations import locate_missing_inspections as locate_op
 from inspectra.operators.locations import nearest_places, valid_coordinates
+from inspectra.operators.outbreaks import failure_outbreaks as outbreaks_op
 from inspectra.operators.ranking import rank_by_fail_rate as rank_op
+from inspectra.operators.rounds import reinspection_rounds as rounds_op
+from inspectra.operators.search import search_entries, write_word_index
 from inspectra.operators.similar_names import similar_names, standard_names
 from inspectra.plans import quality
 from inspectra.plans.clean import clean_inspections as clean_op
@@ -588,3 +592,25 @@ def column_dependencies(
     rules, breaking = dependencies_op(cut_lineage(rows, "facts"), columns, share)
     breaking.select("inspection_id", "determinants", "dependent", "value", "usual").write.parquet(path or work_dir(spark, "broken-rules"))
     return rules
+
+
+def violation_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each violation at a business went unrepaired."""
+    return episodes_op(cleaned_without_coordinates(spark, tables_dir))
+
+
+def search_violations(spark: SparkSession, tables_dir: str, words: str = "droppings near sink", path: str | None = None) -> DataFrame:
+    """Index all violation entries in ``path``, then find those that match a few words best."""
+    index = path or work_dir(spark, "word-index")
+    write_word_index(violation_entries(spark, tables_dir), index)
+    return search_entries(spark, index, words)
+
+
+def failure_outbreaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when failed inspections were most concentrated."""
+    return outbreaks_op(cleaned_without_coordinates(spark, tables_dir), table(spark, tables_dir, "zip_centroids"))
+
+
+def reinspection_rounds(spark: SparkSession, tables_dir: str, size: int = 12) -> DataFrame:
+    """Rounds in which inspectors revisit every business whose latest inspection failed."""
+    return rounds_op(clean_inspections(spark, tables_dir), size)
