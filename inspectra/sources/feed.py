@@ -4,7 +4,7 @@
 page and fetches the pages on the executors, each with retries; a page that
 keeps failing fails its task and so the job, so a partial feed is never
 returned as success. ``ingest_seq`` is the page offset plus the position in
-the page. The last partition keeps reading until a short or empty page, so
+the page, unless the transport delivers stored numbers. The last partition keeps reading until a short or empty page, so
 records that arrive while the job runs are not cut off.
 
 ``spark.readStream.format("inspection_feed_pages")`` exposes the same feed
@@ -34,6 +34,8 @@ from inspectra.sources.transport import FeedPageError, feed_total, fetch_with_re
 DEFAULT_PAGE_SIZE = 290_342
 DEFAULT_BATCH_PAGES = 100
 SOURCE_NAME = "inspection_feed_pages"
+# Pages go to Spark in pieces, since it holds each piece in memory whole.
+PIECE_RECORDS = 10_000
 
 
 @dataclass
@@ -62,10 +64,12 @@ def plan_pages(start: int, end: int, page_size: int, open_ended: bool) -> list[F
 
 
 def _with_positions(table, offset: int):
-    """Prepend ``ingest_seq`` (offset plus position in the page) to a page's Arrow table."""
+    """Prepend ``ingest_seq`` to a page's Arrow table that lacks it: offset plus position in the page."""
     import numpy as np
     import pyarrow as pa
 
+    if "ingest_seq" in table.column_names:
+        return table
     seq = pa.array(np.arange(offset, offset + table.num_rows, dtype="int64"))
     return table.add_column(0, pa.field("ingest_seq", pa.int64(), nullable=False), seq)
 
@@ -86,7 +90,7 @@ def read_page(options: dict[str, str], page: FeedPage) -> Iterator:
                 f"page at offset {offset} returned {got} of {limit} planned records; the feed changed while read"
             )
         if got:
-            yield from _with_positions(table, offset).to_batches()
+            yield from _with_positions(table, offset).to_batches(max_chunksize=PIECE_RECORDS)
         if not page.last or got < limit:
             return
         offset += limit

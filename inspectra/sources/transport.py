@@ -7,8 +7,8 @@ from the executors, one page per task. Two transports ship:
 * :class:`HttpFeedTransport` for a SODA-style REST endpoint
   (``$limit``/``$offset``/``$order`` query parameters, JSON array replies);
 * :class:`ParquetFeedTransport`, which serves pages out of a stored feed
-  table (whose ``ingest_seq`` holds each record's position), for replays and
-  tests without a network.
+  table in the order of its ``ingest_seq``, for replays and tests without a
+  network. The records keep their stored numbers, which may have gaps.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ class FeedPageError(RuntimeError):
 
 
 class ParquetFeedTransport:
-    """Serve feed pages from a stored feed table ordered by ``ingest_seq``."""
+    """Serve feed pages from a stored feed table ordered by ``ingest_seq``.
+
+    A page is counted in records, so gaps between the stored numbers neither shorten nor empty it.
+    """
 
     def __init__(self, path: str, visible_records: int | None = None):
         self.path = path
@@ -41,26 +44,43 @@ class ParquetFeedTransport:
         return stored if self.visible_records is None else min(stored, self.visible_records)
 
     def fetch_arrow(self, offset: int, limit: int):
-        """The page as an Arrow table of the feed fields, in feed order."""
-        import pyarrow as pa
+        """The page as an Arrow table of ``ingest_seq`` and the feed fields, in feed order."""
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
-        end = offset + limit
-        if self.visible_records is not None:
-            end = min(end, self.visible_records)
-        if end <= offset:
-            return pa.table({f: pa.array([], pa.string()) for f in FEED_FIELDS})
         dataset = ds.dataset(self.path, format="parquet")
+        stored = dataset.count_rows()
+        served = stored if self.visible_records is None else min(stored, self.visible_records)
+        start, end = min(offset, served), min(offset + limit, served)
         seq = pc.field("ingest_seq")
-        table = dataset.to_table(columns=["ingest_seq", *FEED_FIELDS], filter=(seq >= offset) & (seq < end))
-        return table.sort_by("ingest_seq").select(FEED_FIELDS)
+        page = (seq >= _number_after(dataset, start)) & (seq < _number_after(dataset, end)) if start < end else pc.scalar(False)
+        table = dataset.to_table(columns=["ingest_seq", *FEED_FIELDS], filter=page)
+        numbers = table["ingest_seq"].to_numpy()
+        return table if (numbers[1:] > numbers[:-1]).all() else table.sort_by("ingest_seq")
 
     def fetch(self, offset: int, limit: int) -> list[dict[str, Any]]:
-        rows = self.fetch_arrow(offset, limit).to_pylist()
+        rows = self.fetch_arrow(offset, limit).select(FEED_FIELDS).to_pylist()
         return [{k: v for k, v in row.items() if v is not None} for row in rows]
 
 
+def _number_after(dataset, records: int) -> int:
+    """A number that exactly so many ``records`` of a stored feed have a smaller ``ingest_seq`` than.
+
+    Without gaps it is the number of records itself. Otherwise it is searched by halves; file statistics settle most
+    of the counts, and the others read that one column of the files around the number.
+    """
+    import pyarrow.dataset as ds
+
+    low, high, number = -(2**63), 2**63 - 1, records
+    while low < high:
+        before = dataset.count_rows(filter=ds.field("ingest_seq") < number)
+        if before == records:
+            return number
+        low, high = (number + 1, high) if before < records else (low, number)
+        number = (low + high) // 2
+    return low
+
+
 class HttpFeedTransport:
     """Fetch pages from a SODA-style endpoint with a stable sort order."""
 
@@ -105,7 +125,7 @@ def make_transport(options: dict[str, str]):
 
 
 def page_as_arrow(transport, offset: int, limit: int):
-    """One page as an Arrow table of the sixteen feed fields as text."""
+    """One page as an Arrow table of the sixteen feed fields as text, after ``ingest_seq`` if the transport knows it."""
     import pyarrow as pa
 
     if hasattr(transport, "fetch_arrow"):
@@ -117,7 +137,9 @@ def page_as_arrow(transport, offset: int, limit: int):
         table = pa.table(
             {f: pa.array([None if r.get(f) is None else str(r.get(f)) for r in records], pa.string()) for f in FEED_FIELDS}
         )
-    return table.select(FEED_FIELDS).cast(pa.schema([(f, pa.string()) for f in FEED_FIELDS]))
+    numbered = [("ingest_seq", pa.int64())] if "ingest_seq" in table.column_names else []
+    schema = pa.schema([*numbered, *[(f, pa.string()) for f in FEED_FIELDS]])
+    return table.select(schema.names).cast(schema)
 
 
 def fetch_with_retry(transport, offset: int, limit: int, retries: int = 3, backoff: float = 0.5, arrow: bool = False):

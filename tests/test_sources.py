@@ -35,6 +35,20 @@ def test_pages_cover_the_feed(spark, small_feed, scratch, page_size):
     assert [r.inspection_id for r in df.orderBy("ingest_seq").collect()] == ["0", "1", "2", "3", "4"]
 
 
+@pytest.mark.parametrize("page_size", [2, 3, 9])
+def test_stored_numbers_may_have_gaps(spark, scratch, page_size):
+    path, numbers = f"{scratch}/gaps.parquet", [3, 4, 5, 2_000_000_000_000, 2_000_000_000_001, 2_000_000_000_007]
+    shifted = F.element_at(F.array(*map(F.lit, numbers)), F.col("ingest_seq").cast("int") + 1).cast("bigint")
+    rows = feed(spark, [{"inspection_id": str(i)} for i in range(6)]).withColumn("ingest_seq", shifted)
+    # Two files whose numbers interleave, and are not in order.
+    rows.repartition(2, "ingest_seq").sortWithinPartitions(F.desc("ingest_seq")).write.parquet(path)
+    options = dict(transport="parquet", path=path, pageSize=page_size)
+    df = feed_source.fetch_feed_pages(spark, f"{scratch}/landing", **options)
+    assert [(r.ingest_seq, r.inspection_id) for r in df.orderBy("ingest_seq").collect()] == [(n, str(i)) for i, n in enumerate(numbers)]
+    capped = feed_source.fetch_feed_pages(spark, f"{scratch}/capped", maxRecords=4, **options)
+    assert sorted(r.ingest_seq for r in capped.collect()) == numbers[:4]
+
+
 def test_cap_is_exact_inside_a_page(spark, small_feed, scratch):
     landing = f"{scratch}/capped"
     df = feed_source.fetch_feed_pages(spark, landing, transport="parquet", path=small_feed, pageSize=2, maxRecords=3)
