@@ -42,6 +42,15 @@ def test_resume_after_stop_and_growth(spark, stored_feed, scratch):
     assert sorted(r.ingest_seq for r in full.collect()) == list(range(12))
 
 
+def test_streams_read_on_after_a_gap_in_the_numbers(spark, stored_feed, scratch):
+    rows = spark.read.parquet(stored_feed).withColumn("ingest_seq", F.expr("ingest_seq + IF(ingest_seq < 5, 0, 5000000000)"))
+    rows.write.parquet(f"{scratch}/gaps.parquet")
+    options = dict(transport="parquet", path=f"{scratch}/gaps.parquet", pageSize=3, batchPages=1)
+    for visible in (4, 12):
+        store = resume_feed_ingest(spark, f"{scratch}/store", f"{scratch}/ck", visibleRecords=visible, **options)
+    assert store_rows(store) == store_rows(rows.select(store.columns))
+
+
 @pytest.mark.parametrize("damaged", ["metadata", "commits/0", "offsets/0", "offsets/0 body", "offsets/0 position"])
 def test_damaged_progress_starts_over_once(spark, stored_feed, scratch, damaged):
     """Deliberately damaged progress files, made up for the test."""
