@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from inspectra.plans import jobs
 from inspectra.plans.clean import clean_inspections
 from inspectra.plans.merge import merge_feed_slice, read_merge_log, read_published
 from inspectra.sources.feed import feed_stream
@@ -51,6 +52,17 @@ def test_streams_read_on_after_a_gap_in_the_numbers(spark, stored_feed, scratch)
     assert store_rows(store) == store_rows(rows.select(store.columns))
 
 
+@pytest.mark.parametrize("job", ["stream_daily_results"])
+def test_jobs_take_all_records_around_a_gap(spark, stored_feed, scratch, job):
+    rows = spark.read.parquet(stored_feed)
+    for name, gap in (("whole", 0), ("gaps", 7_000_000_000)):
+        rows.withColumn("ingest_seq", F.expr(f"ingest_seq + IF(ingest_seq < 5, 0, {gap})")).write.parquet(f"{scratch}/{name}/inspection_feed.parquet")
+        vocabulary(spark).write.parquet(f"{scratch}/{name}/city_names.parquet")
+        replies(spark, []).write.parquet(f"{scratch}/{name}/geocode_replies.parquet")
+    found = [sorted(map(str, getattr(jobs, job)(spark, f"{scratch}/{name}", page_size=4).collect())) for name in ("whole", "gaps")]
+    assert found[0] == found[1] != []
+
+
 @pytest.mark.parametrize("damaged", ["metadata", "commits/0", "offsets/0", "offsets/0 body", "offsets/0 position"])
 def test_damaged_progress_starts_over_once(spark, stored_feed, scratch, damaged):
     """Deliberately damaged progress files, made up for the test."""
