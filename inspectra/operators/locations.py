@@ -16,6 +16,8 @@ from inspectra.session import cpu_partitions, cut_lineage
 EARTH_RADIUS_KM = 6371.0
 # The first cubes are about 12 km wide. The earth, taken as a ball of radius 1, fits into cubes of width 2.
 FIRST_CUBE, LAST_CUBE = 2.0**-9, 2.0
+# So many places at most are compared with a point at a time, on average.
+PLACES_AT_ONCE = 512
 # Street, town and the rest of an address; the last two commas part them.
 _ADDRESS = r"(?s)^(.*),([^,]*),([^,]*)$"
 
@@ -107,21 +109,31 @@ def nearest_places(points: DataFrame, places: DataFrame) -> DataFrame:
     Points and places lie on a ball in a grid of cubes, and a point meets the places of its own and the adjoining cubes.
     If one is closer than a cube is wide, no other place can be closer. The points without such
     a place go on to cubes twice as wide. Neither the poles nor the date line are special on a ball.
+    The places around a cube come to a point as lists, so that its distances need no rows of their own.
     """
     valid = valid_coordinates(F.col("latitude"), F.col("longitude"))
     waiting = cut_lineage(_on_ball(points.select("latitude", "longitude").where(valid).distinct()), "points")
     targets = cut_lineage(_on_ball(places.where(valid), "name"), "places")
     targets = targets.select("name", *[F.col(c).alias(f"place_{c}") for c in ("latitude", "longitude", *"xyz")])
+    lists = -(-targets.count() // PLACES_AT_ONCE)
+    axes = [f"cube_{axis}" for axis in "xyz"]
+
+    def half_line(place: Column) -> Column:
+        """Half the straight line from the row's point to a place."""
+        angles = [F.radians(place[f"place_{c}"]) - F.radians(c) for c in ("latitude", "longitude")]
+        square = F.pow(F.sin(angles[0] / 2), 2) + F.cos(F.radians("latitude")) * F.cos(F.radians(place["place_latitude"])) * F.pow(F.sin(angles[1] / 2), 2)
+        return F.least(F.sqrt(square), F.lit(1.0))
+
     found, width = None, FIRST_CUBE
     while not (waiting.isEmpty() or targets.isEmpty()):
-        near = targets
+        near = targets.withColumn("list", F.pmod(F.xxhash64("name"), F.lit(lists)))
         for axis in "xyz":
             cube = F.floor(F.col(f"place_{axis}") / width)
             near = near.withColumn(f"cube_{axis}", F.explode(F.sequence(cube - 1, cube + 1)))
-        met = waiting.select("*", *[F.floor(F.col(axis) / width).alias(f"cube_{axis}") for axis in "xyz"]).join(near, [f"cube_{axis}" for axis in "xyz"])
-        angles = [F.radians(f"place_{c}") - F.radians(c) for c in ("latitude", "longitude")]
-        half = F.pow(F.sin(angles[0] / 2), 2) + F.cos(F.radians("latitude")) * F.cos(F.radians("place_latitude")) * F.pow(F.sin(angles[1] / 2), 2)
-        nearest = met.groupBy("latitude", "longitude").agg(F.min(F.struct(F.least(F.sqrt(half), F.lit(1.0)).alias("half"), "name")).alias("best"))
+        near = near.groupBy(*axes, "list").agg(F.collect_list(F.struct("name", "place_latitude", "place_longitude")).alias("places"))
+        met = waiting.select("*", *[F.floor(F.col(axis) / width).alias(f"cube_{axis}") for axis in "xyz"]).join(near, axes)
+        best = F.array_min(F.transform("places", lambda place: F.struct(half_line(place).alias("half"), place["name"].alias("name"))))
+        nearest = met.select("latitude", "longitude", best.alias("best")).groupBy("latitude", "longitude").agg(F.min("best").alias("best"))
         # The straight line to a place is twice ``half``.
         sure = nearest.where((2 * F.col("best.half") < width) | F.lit(width >= LAST_CUBE))
         sure = cut_lineage(sure.select("latitude", "longitude", "best.name", (2 * EARTH_RADIUS_KM * F.asin("best.half")).alias("distance_km")), "nearest")

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from inspectra.operators import locations
 from inspectra.operators.locations import locate_missing_inspections, match_addresses, nearest_places
 from tests.test_similar_names import score
 
@@ -57,7 +58,9 @@ def distance(a, b):
     return 2 * 6371.0 * math.asin(min(math.sqrt(half), 1.0))
 
 
-def test_nearest_places_equal_comparison_with_all(spark):
+@pytest.mark.parametrize("at_once", [512, 5])
+def test_nearest_places_equal_comparison_with_all(spark, monkeypatch, at_once):
+    monkeypatch.setattr(locations, "PLACES_AT_ONCE", at_once)
     rnd = random.Random(6)
     places = [(f"{k:02d}", rnd.uniform(41, 43), rnd.uniform(-89, -87)) for k in range(40)]
     places += [("date line", 10.0, 179.9), ("pole", 89.9, 0.0), ("b", 41.5, -88.5), ("a", 41.5, -88.5), ("none", None, 1.0), ("far", 91.0, 0.0)]
