@@ -26,13 +26,18 @@ def _part(word: Column) -> Column:
 def write_word_index(entries: DataFrame, path: str) -> None:
     """Index ``entries`` (``inspection_id``, ``position``, ``entry``) in a new folder; entries without a word are left out.
 
-    The folder holds the entries with their number of words, and per word the entries that have it and how often.
+    Each entry has its own ``inspection_id`` and ``position``. The folder holds the entries with their number of words, and
+    per word the entries that have it and how often.
     Each word's places are sorted together, so that a search skips the rest of its part too.
     """
-    counted = entries.select("inspection_id", "position", "entry", entry_words(F.col("entry")).alias("words")).where(F.size("words") > 0)
-    counted.select("inspection_id", "position", "entry", F.size("words").alias("n_words")).write.parquet(f"{path}/entries")
-    places = counted.select("inspection_id", "position", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-    places = places.groupBy("word", "inspection_id", "position", "n_words").agg(F.count("*").alias("times")).withColumn("part", _part(F.col("word")))
+    counted = entries.select("inspection_id", "position", "entry", F.size(entry_words(F.col("entry"))).alias("n_words")).where("n_words > 0")
+    counted.write.parquet(f"{path}/entries")
+    # The stored entries are read again, which costs less than making them twice; their words are counted in place.
+    stored = entries.sparkSession.read.schema(counted.schema).parquet(f"{path}/entries")
+    words = stored.select("inspection_id", "position", "n_words", entry_words(F.col("entry")).alias("words"))
+    times = lambda word: (F.col("n_words") - F.size(F.array_remove("words", word))).cast("bigint")
+    counts = F.transform(F.array_distinct("words"), lambda word: F.struct(word.alias("word"), times(word).alias("times")))
+    places = words.select("inspection_id", "position", "n_words", F.inline(counts)).withColumn("part", _part(F.col("word")))
     # Spread by word and entry, since the entries of a frequent word are too many for one task.
     spread = places.repartition("part", F.pmod(F.xxhash64("inspection_id"), F.lit(8)))
     spread.sortWithinPartitions("part", "word").write.partitionBy("part").parquet(f"{path}/words")

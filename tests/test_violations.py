@@ -40,6 +40,21 @@ def test_episodes_equal_scanning_each_license(spark):
     assert violation_episodes(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_entries_are_made_once_for_an_index(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    entries = spark.createDataFrame([(k, 0, "near sink near") for k in range(7)], "inspection_id long, position int, entry string")
+    write_word_index(entries.mapInArrow(count, entries.schema), f"{scratch}/index")
+    assert made.value == 7
+    stored = spark.read.parquet(f"{scratch}/index/words").where("word = 'near'").collect()
+    assert [(r.times, r.n_words) for r in stored] == [(2, 3)] * 7
+
+
 def test_search_scores(spark, scratch):
     texts = ["3. SINK - dirty sink, near door", "Droppings NEAR the stove", "sinks", "évier near", None, " - ", "near " * 9, "droppings"]
     entries = [(k // 3, k % 3, t) for k, t in enumerate(texts)]
