@@ -112,9 +112,11 @@ def similar_texts(left: list[str], right: list[str], threshold: float, same: boo
     alphabet, codes = np.unique(np.concatenate([left_codes, right_codes]), return_inverse=True)
     left_codes, right_codes = codes[: len(left_codes)], codes[len(left_codes) :]
     total = left_lengths[:, None] + right_lengths
-    shared = np.zeros(total.shape, np.int32)
+    # No count exceeds the longest text; small numbers are compared several times faster.
+    kind = np.min_scalar_type(max(left_lengths.max(initial=0), right_lengths.max(initial=0)))
+    shared = np.zeros(total.shape, kind)
     counts = [
-        np.bincount(np.repeat(np.arange(len(n)), n) * LETTER_GROUPS + c % LETTER_GROUPS, minlength=len(n) * LETTER_GROUPS).reshape(-1, LETTER_GROUPS).T.astype(np.int32)
+        np.bincount(np.repeat(np.arange(len(n)), n) * LETTER_GROUPS + c % LETTER_GROUPS, minlength=len(n) * LETTER_GROUPS).reshape(-1, LETTER_GROUPS).T.astype(kind)
         for c, n in ((left_codes, left_lengths), (right_codes, right_lengths))
     ]
     for own, other in zip(*counts, strict=True):

@@ -54,6 +54,14 @@ def test_most_pairs_are_ruled_out_by_their_letters():
     assert scored < 0.01 * 300 * 299 / 2
 
 
+def test_letters_are_counted_in_small_numbers():
+    texts = ["a" * n for n in (2, 254, 255, 256, 300)]
+    for left, right in ((texts[:2], texts[:2]), (texts[2:4], texts[:4]), (texts[3:], texts[3:])):
+        found = zip(*similar_texts(left, right, 1.0)[:3], strict=True)
+        want = {(a, b): 200 * min(len(x), len(y)) / (len(x) + len(y)) for a, x in enumerate(left) for b, y in enumerate(right)}
+        assert {(a, b): s for a, b, s in found} == pytest.approx({k: v for k, v in want.items() if v >= 1})
+
+
 def test_threshold_must_be_a_share(spark):
     with pytest.raises(ValueError):
         similar_names(spark.createDataFrame([("a",)], "name string"), 0)
