@@ -50,6 +50,9 @@ def test_streams_read_on_after_a_gap_in_the_numbers(spark, stored_feed, scratch)
     for visible in (4, 12):
         store = resume_feed_ingest(spark, f"{scratch}/store", f"{scratch}/ck", visibleRecords=visible, **options)
     assert store_rows(store) == store_rows(rows.select(store.columns))
+    stream = feed_stream(spark, f"{scratch}/ck2", **options)
+    table = streaming_clean_append(stream, vocabulary(spark), replies(spark, []), f"{scratch}/t", f"{scratch}/l", f"{scratch}/ck2")
+    assert store_rows(table) == store_rows(clean_inspections(rows, vocabulary(spark), replies(spark, [])))
 
 
 @pytest.mark.parametrize("job", ["stream_daily_results"])
