@@ -55,7 +55,7 @@ def test_streams_read_on_after_a_gap_in_the_numbers(spark, stored_feed, scratch)
     assert store_rows(table) == store_rows(clean_inspections(rows, vocabulary(spark), replies(spark, [])))
 
 
-@pytest.mark.parametrize("job", ["etl_refresh", "stream_daily_results"])
+@pytest.mark.parametrize("job", ["etl_refresh", "stream_daily_results", "stream_business_status"])
 def test_jobs_take_all_records_around_a_gap(spark, stored_feed, scratch, job):
     rows = spark.read.parquet(stored_feed)
     for name, gap in (("whole", 0), ("gaps", 7_000_000_000)):
