@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.functions import strip_whitespace
-from inspectra.operators.joins import lookup_join
 from inspectra.operators.ranking import global_rank
 from inspectra.session import cut_lineage
 
@@ -22,27 +21,30 @@ def violation_episodes(df: DataFrame) -> DataFrame:
     Visits without an inspection, and rows without a license or date, do not count.
 
     All inspections get one numbering by license, date and id, so that neighbours in time have neighbouring numbers. A
-    run starts where the number before has not got the code, and ends where the next has not. Starts and ends, numbered in
-    the same order, pair up. No step needs all inspections of one license in one task, however many it has.
+    run starts where the inspection before has not got the code, and ends where the next has not, which is found before
+    inspections are divided into their codes. Starts and ends, numbered in the same order, pair up. No step needs all inspections of one license in one task, however many it has.
     """
     inspected = F.lower(strip_whitespace(F.col("results"))).isin(*INSPECTED_RESULTS)
     dated = df.where(inspected & F.col("license_number").isNotNull() & F.col("inspection_date").isNotNull())
     codes = F.array_distinct(F.filter("violation_num_list", lambda code: code.isNotNull())).alias("codes")
     order = [F.col(c).asc() for c in ("license_number", "inspection_date", "inspection_id")]
     visits = cut_lineage(global_rank(dated.select("license_number", "inspection_date", "inspection_id", codes), order, "place"), "visits")
-    seen = cut_lineage(visits.select("license_number", "inspection_date", "place", F.explode("codes").alias("code")), "seen-codes")
-
-    def edges(step: int, date: str, place: str) -> DataFrame:
-        """The inspections whose neighbour in the direction of ``step`` lacks the code, numbered by license, code and time."""
-        neighbours = seen.select("license_number", "code", (F.col("place") - step).alias("place"))
-        edge = seen.join(neighbours, ["license_number", "code", "place"], "left_anti")
-        numbered = global_rank(edge, [F.col(c).asc() for c in ("license_number", "code", "place")], "number")
-        return numbered.select("license_number", "code", "number", F.col("inspection_date").alias(date), F.col("place").alias(place))
-
-    runs = cut_lineage(edges(-1, "first_seen", "start").join(edges(1, "last_seen", "end").drop("license_number", "code"), "number"), "runs")
+    before = visits.select("license_number", (F.col("place") + 1).alias("place"), F.col("codes").alias("codes_before"))
+    after = visits.select("license_number", (F.col("place") - 1).alias("place"), F.col("codes").alias("codes_after"), F.col("inspection_date").alias("cleared"))
+    beside = visits.join(before, ["license_number", "place"], "left").join(after, ["license_number", "place"], "left")
+    lacking = lambda other: F.array_except("codes", F.coalesce(other, F.array().cast("array<int>"))).alias(other.replace("codes_", "none_"))
+    edges = cut_lineage(beside.select("license_number", "inspection_date", "place", "cleared", lacking("codes_before"), lacking("codes_after")), "edges")
+
+    def numbered(codes: str, *columns: Column) -> DataFrame:
+        """The inspections at one end of a run, numbered by license, code and time."""
+        found = edges.select("license_number", F.explode(codes).alias("code"), *columns)
+        return global_rank(found, [F.col("license_number").asc(), F.col("code").asc(), found[found.columns[2]].asc()], "number")
+
+    starts = numbered("none_before", F.col("place").alias("start"), F.col("inspection_date").alias("first_seen"))
+    ends = numbered("none_after", F.col("place").alias("end"), F.col("inspection_date").alias("last_seen"), F.col("cleared"))
+    runs = cut_lineage(starts.join(ends.drop("license_number", "code"), "number"), "runs")
     first = runs.groupBy("license_number", "code").agg(F.min("number").alias("first_number"))
-    after = visits.select("license_number", (F.col("place") - 1).alias("end"), F.col("inspection_date").alias("cleared"))
-    followed = lookup_join(runs.join(after, ["license_number", "end"], "left"), first, ["license_number", "code"], salt_from=["number"])
+    followed = runs.join(first, ["license_number", "code"])
     return followed.select(
         "license_number",
         "code",

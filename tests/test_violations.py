@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from inspectra.operators import joins
 from inspectra.operators.episodes import violation_episodes
 from inspectra.operators.search import search_entries, write_word_index
 
@@ -40,6 +41,14 @@ def test_episodes_equal_scanning_each_license(spark):
     assert violation_episodes(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_episodes_copy_no_rows_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(joins, "sized", lambda df: joins.SizedFrame(df, 10_000_000))
+    rows = [(k, k % 3, dt.date(2024, 1, 1 + k), "Fail", [3]) for k in range(9)]
+    found = violation_episodes(spark.createDataFrame(rows, SCHEMA))
+    assert found.count() == 3
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_entries_are_made_once_for_an_index(spark, scratch):
     made = spark.sparkContext.accumulator(0)
 
