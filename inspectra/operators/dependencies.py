@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.operators.joins import lookup_join
-from inspectra.session import cut_lineage
+from inspectra.session import cut_lineage, spread
 
+# A task counts so many distinct rows at most on average, since it holds their values by every set of columns in memory.
+ROWS_AT_ONCE = 25_000
 MOST_DETERMINANTS = 2
 _RULE = "determinants string, dependent string"
 
@@ -32,6 +34,7 @@ def _groups(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     serves all rules between its columns.
     """
     distinct = cut_lineage(df.groupBy(*columns).agg(F.count("*").alias("n")), "distinct-rows")
+    distinct = spread(distinct, -(-distinct.count() // ROWS_AT_ONCE) or 1)
     sets = [s for size in range(1, MOST_DETERMINANTS + 2) for s in combinations(columns, size)]
     number = lambda kept: sum(2**k for k, name in enumerate(reversed(columns)) if name not in kept)
     rules = [(number(s), ",".join(c for c in s if c != dependent), dependent) for s in sets for dependent in s]

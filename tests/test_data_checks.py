@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from inspectra.operators import dependencies
 from inspectra.operators.dependencies import column_dependencies
 from inspectra.operators.drift import daily_value_counts, value_drift
 
@@ -48,6 +49,16 @@ def test_rules_equal_plain_counting(spark, share):
     assert {(r.id, r.determinants, r.dependent, r.usual) for r in breaking.collect()} == want_broken
 
 
+def test_distinct_rows_are_counted_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "ROWS_AT_ONCE", 10)
+    rows = spark.createDataFrame([(k, k // 2, str(k // 4)) for k in range(200)], "id long, a long, b string").coalesce(1)
+    shares = []
+    monkeypatch.setattr(dependencies, "spread", lambda df, least: shares.append(least) or df.repartition(least))
+    rules, breaking = column_dependencies(rows, ["a", "b"], 0.0)
+    assert [tuple(r) for r in rules.collect()] == [("a", "b", 200, 0)] and breaking.count() == 0
+    assert shares == [10]
+
+
 def test_no_rules_without_rows(spark):
     rules, breaking = column_dependencies(spark.createDataFrame([], "a long, b string"), ["a", "b"])
     assert rules.count() == 0 and breaking.count() == 0
