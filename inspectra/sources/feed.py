@@ -29,13 +29,11 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 
 from inspectra.schema import RAW_SCHEMA
 from inspectra.session import newest_number
-from inspectra.sources.transport import FeedPageError, feed_total, fetch_with_retry, make_transport
+from inspectra.sources.transport import PIECE_RECORDS, FeedPageError, feed_total, fetch_with_retry, make_transport
 
 DEFAULT_PAGE_SIZE = 290_342
 DEFAULT_BATCH_PAGES = 100
 SOURCE_NAME = "inspection_feed_pages"
-# Pages go to Spark in pieces, since it holds each piece in memory whole.
-PIECE_RECORDS = 10_000
 
 
 @dataclass
@@ -90,6 +88,7 @@ def read_page(options: dict[str, str], page: FeedPage) -> Iterator:
                 f"page at offset {offset} returned {got} of {limit} planned records; the feed changed while read"
             )
         if got:
+            # In pieces, since Spark holds each of them in memory whole.
             yield from _with_positions(table, offset).to_batches(max_chunksize=PIECE_RECORDS)
         if not page.last or got < limit:
             return

@@ -22,6 +22,11 @@ from typing import Any
 from inspectra.schema import FEED_FIELDS
 
 
+# Pages are decoded and handed on in pieces of so many records, and files are read so many bytes of a column at a time.
+PIECE_RECORDS = 10_000
+BUFFER_BYTES = 1 << 20
+
+
 class FeedPageError(RuntimeError):
     """A page could not be fetched after all retries; the ingest must fail."""
 
@@ -45,16 +50,14 @@ class ParquetFeedTransport:
 
     def fetch_arrow(self, offset: int, limit: int):
         """The page as an Arrow table of ``ingest_seq`` and the feed fields, in feed order."""
-        import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
         dataset = ds.dataset(self.path, format="parquet")
         stored = dataset.count_rows()
         served = stored if self.visible_records is None else min(stored, self.visible_records)
         start, end = min(offset, served), min(offset + limit, served)
-        seq = pc.field("ingest_seq")
-        page = (seq >= _number_after(dataset, start)) & (seq < _number_after(dataset, end)) if start < end else pc.scalar(False)
-        table = dataset.to_table(columns=["ingest_seq", *FEED_FIELDS], filter=page)
+        first, stop = (_number_after(dataset, start), _number_after(dataset, end)) if start < end else (0, 0)
+        table = _records_between(dataset, first, stop)
         numbers = table["ingest_seq"].to_numpy()
         return table if (numbers[1:] > numbers[:-1]).all() else table.sort_by("ingest_seq")
 
@@ -81,6 +84,39 @@ def _number_after(dataset, records: int) -> int:
     return low
 
 
+def _records_between(dataset, first: int, stop: int):
+    """The records of a stored feed whose ``ingest_seq`` is at least ``first`` and below ``stop``, as an Arrow table.
+
+    Files are decoded a piece at a time, and only up to the last such record. A scan of the dataset would hold every
+    row group it touches whole, and a large feed may be stored in a single one.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.dataset as ds
+    import pyarrow.parquet as pq
+
+    schema = pa.schema([dataset.schema.field(name) for name in ("ingest_seq", *FEED_FIELDS)])
+    inside = (ds.field("ingest_seq") >= first) & (ds.field("ingest_seq") < stop)
+    pieces = [schema.empty_table()]
+    for fragment in dataset.get_fragments(filter=inside) if first < stop else ():
+        missing = fragment.count_rows(filter=inside)
+        if not missing:
+            continue
+        groups = [group.id for group in fragment.subset(inside).row_groups]
+        with fragment.open() as stored:
+            file = pq.ParquetFile(stored, buffer_size=BUFFER_BYTES, pre_buffer=False)
+            held = pa.schema([field for field in schema if field.name in file.schema_arrow.names])
+            for batch in file.iter_batches(PIECE_RECORDS, row_groups=groups, columns=held.names, use_threads=False):
+                numbers = batch["ingest_seq"]
+                found = batch.filter(pc.and_(pc.greater_equal(numbers, first), pc.less(numbers, stop)))
+                if found.num_rows:
+                    pieces.append(pa.Table.from_batches([found]).select(held.names).cast(held))
+                    missing -= found.num_rows
+                if not missing:
+                    break
+    return pa.concat_tables(pieces, promote_options="default")
+
+
 class HttpFeedTransport:
     """Fetch pages from a SODA-style endpoint with a stable sort order."""
 

@@ -2,7 +2,11 @@
 
 import datetime as dt
 import os
+import subprocess
+import sys
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,3 +177,20 @@ def test_record_list_transport(spark, scratch):
     assert (rows[0].zip, rows[0].latitude, rows[0].violations) == ("4711", "41.5", "1. X | 2. Y")
     assert rows[1].dba_name == "B" and rows[1].zip is None
     assert rows[2].results == "Pass"
+
+
+def test_a_page_does_not_take_the_memory_of_its_whole_row_group(tmp_path):
+    # Random text, made up for the test.
+    texts = [os.urandom(250).hex() for _ in range(150_000)]
+    columns = {name: pa.array(texts if name == "violations" else [None] * len(texts), pa.string()) for name in FEED_FIELDS}
+    pq.write_table(pa.table({"ingest_seq": range(len(texts)), **columns}), tmp_path / "feed.parquet", row_group_size=len(texts))
+    # A process of its own, since Arrow's peak counts from the start.
+    read = (
+        "import sys, pyarrow; from inspectra.sources.transport import ParquetFeedTransport;"
+        "page = ParquetFeedTransport(sys.argv[1]).fetch_arrow(100_000, 100);"
+        "print(pyarrow.default_memory_pool().max_memory(), *page['violations'].to_pylist())"
+    )
+    run = [sys.executable, "-c", read, str(tmp_path / "feed.parquet")]
+    peak, *found = subprocess.run(run, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}, capture_output=True, text=True, check=True).stdout.split()
+    assert found == texts[100_000:100_100]
+    assert int(peak) < 40e6  # the row group holds 75 MB of text
