@@ -27,8 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
-from inspectra.schema import RAW_SCHEMA
-from inspectra.session import newest_number
+from inspectra.schema import FEED_FIELDS, RAW_SCHEMA
+from inspectra.session import newest_number, work_dir
 from inspectra.sources.transport import PIECE_RECORDS, FeedPageError, feed_total, fetch_with_retry, make_transport
 
 DEFAULT_PAGE_SIZE = 290_342
@@ -183,6 +183,34 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(FeedPageSource)
 
 
+def _opens(path: str) -> bool:
+    """Whether page readers can open a stored feed."""
+    import pyarrow.dataset as ds
+
+    try:
+        ds.dataset(path, format="parquet")
+    except (OSError, ValueError):
+        return False
+    return True
+
+
+def within_reach(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
+    """The feed options, with a stored feed that only Spark can open replaced by a copy.
+
+    Pages are read without Spark, which opens more kinds of stores. The copy lies in the shared checkpoint folder, in
+    feed order, so that a page touches few files; it holds no more than the first ``maxRecords`` records.
+    """
+    given = _lower_keys(options)
+    if given.get("transport", "parquet") != "parquet" or _opens(given["path"]):
+        return options
+    records = spark.read.parquet(given["path"]).select("ingest_seq", *FEED_FIELDS)
+    if "maxrecords" in given:
+        records = records.orderBy("ingest_seq").limit(int(given["maxrecords"]))
+    given["path"] = work_dir(spark, "stored-feed")
+    records.repartitionByRange("ingest_seq").sortWithinPartitions("ingest_seq").write.parquet(given["path"])
+    return given
+
+
 def feed_pages(spark: SparkSession, **options: str) -> DataFrame:
     """The feed as a batch DataFrame of raw records (not landed)."""
     register(spark)
@@ -219,6 +247,7 @@ def feed_stream(spark: SparkSession, checkpoint: str | None = None, **options: s
     pages; without it, the first micro-batch takes all of it.
     """
     register(spark)
+    options = within_reach(spark, options)
     position = None if checkpoint is None else stream_position(spark, checkpoint)
     if position is not None:
         options["startAt"] = position

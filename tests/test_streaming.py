@@ -66,6 +66,23 @@ def test_jobs_take_all_records_around_a_gap(spark, stored_feed, scratch, job):
     assert found[0] == found[1] != []
 
 
+@pytest.fixture()
+def spark_only_store(spark, stored_feed, scratch):
+    """The folder of tables under a path that Spark's readers can open and others cannot."""
+    spark.read.parquet(stored_feed).write.parquet(f"{scratch}/tables/inspection_feed.parquet")
+    vocabulary(spark).write.parquet(f"{scratch}/tables/city_names.parquet")
+    replies(spark, []).write.parquet(f"{scratch}/tables/geocode_replies.parquet")
+    mount = os.path.basename(scratch).replace("_", "-")
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./in", f"file://{scratch}/tables")
+    return f"viewfs://{mount}/in"
+
+
+@pytest.mark.parametrize("job", ["stream_business_status"])
+def test_jobs_read_pages_from_a_store_that_only_spark_opens(spark, spark_only_store, scratch, job):
+    found = [sorted(map(str, getattr(jobs, job)(spark, at, page_size=4).collect())) for at in (f"{scratch}/tables", spark_only_store)]
+    assert found[0] == found[1] != []
+
+
 @pytest.mark.parametrize("damaged", ["metadata", "commits/0", "offsets/0", "offsets/0 body", "offsets/0 position"])
 def test_damaged_progress_starts_over_once(spark, stored_feed, scratch, damaged):
     """Deliberately damaged progress files, made up for the test."""
