@@ -24,6 +24,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
@@ -203,7 +204,11 @@ def within_reach(spark: SparkSession, options: dict[str, str]) -> dict[str, str]
     given = _lower_keys(options)
     if given.get("transport", "parquet") != "parquet" or _opens(given["path"]):
         return options
-    records = spark.read.parquet(given["path"]).select("ingest_seq", *FEED_FIELDS)
+    try:
+        records = spark.read.parquet(given["path"]).select("ingest_seq", *FEED_FIELDS)
+    except AnalysisException:
+        # There is no feed to copy: the page readers report what is wrong.
+        return options
     if "maxrecords" in given:
         records = records.orderBy("ingest_seq").limit(int(given["maxrecords"]))
     given["path"] = work_dir(spark, "stored-feed")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from inspectra.schema import FEED_FIELDS, RAW_SCHEMA
 from inspectra.session import cut_lineage, newest_number
-from inspectra.sources.feed import feed_stream
+from inspectra.sources.feed import feed_stream, within_reach
 from inspectra.sources.transport import feed_total, make_transport
 
 DEFAULT_BLOCK = 1_000_000
@@ -95,6 +95,7 @@ def resume_feed_ingest(
     store still ends with every record once. A feed that fails, or a store that
     cannot be written, raises its error and keeps the progress.
     """
+    feed_options = within_reach(spark, feed_options)
     newest = newest_number(spark, checkpoint) or 0
     try:
         _drain(spark, store_path, f"{checkpoint}/{newest}", block, feed_options)
