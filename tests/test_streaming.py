@@ -77,7 +77,7 @@ def spark_only_store(spark, stored_feed, scratch):
     return f"viewfs://{mount}/in"
 
 
-@pytest.mark.parametrize("job", ["stream_business_status", "stream_daily_results", "resume_feed_ingest"])
+@pytest.mark.parametrize("job", ["stream_business_status", "stream_daily_results", "resume_feed_ingest", "etl_refresh", "ingest_cap"])
 def test_jobs_read_pages_from_a_store_that_only_spark_opens(spark, spark_only_store, scratch, job):
     found = [sorted(map(str, getattr(jobs, job)(spark, at, page_size=4).collect())) for at in (f"{scratch}/tables", spark_only_store)]
     assert found[0] == found[1] != []
